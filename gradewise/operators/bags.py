@@ -1,0 +1,67 @@
+"""Sorted bags (lists with repeats) built from pre-aggregated runs.
+
+A report list such as "every score of a name, ascending, repeats kept" is
+built in two steps:
+
+1. ``groupBy(keys + items).count()``: identical items collapse map-side into
+   one *run* ``(items..., n)``, so a group made of many copies of one value
+   shuffles one row per task instead of every copy.
+2. ``groupBy(keys)`` collects the runs and sorts them; items are distinct
+   within a key, so the count never decides the order.
+
+The full list is produced only at the end, by repeating each run ``n`` times
+(:func:`expand_runs`), and the text layouts render runs directly
+(:func:`render_runs`) without materialising the repeated list at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RUNS = "_runs"
+RUN_COUNT = "n"
+
+
+def count_runs(df: DataFrame, keys: Sequence[str], items: Sequence[str]) -> DataFrame:
+    """One row per distinct ``(keys, items)`` with ``n``, the number of rows."""
+    return df.groupBy(*keys, *items).agg(F.count(F.lit(1)).alias(RUN_COUNT))
+
+
+def sorted_runs(items: Sequence[str]) -> Column:
+    """Aggregate: the group's runs as an ascending array of ``struct(items..., n)``."""
+    return F.array_sort(F.collect_list(F.struct(*items, RUN_COUNT))).alias(RUNS)
+
+
+def collect_runs(
+    df: DataFrame, keys: Sequence[str], items: Sequence[str], *extra: Column
+) -> DataFrame:
+    """Group ``df`` by ``keys`` into sorted runs of ``items``, plus any extra aggregates."""
+    return count_runs(df, keys, items).groupBy(*keys).agg(sorted_runs(items), *extra)
+
+
+def expand_runs(items: Sequence[str], runs: str = RUNS) -> Column:
+    """The full ascending list: each run's item repeated ``n`` times.
+
+    A single item gives an array of that type; several give an array of
+    structs with the item names as fields.
+    """
+
+    def item(run: Column) -> Column:
+        if len(items) == 1:
+            return run[items[0]]
+        return F.struct(*[run[name].alias(name) for name in items])
+
+    return F.flatten(F.transform(F.col(runs), lambda run: F.array_repeat(item(run), run[RUN_COUNT].cast("int"))))
+
+
+def render_runs(text: Callable[[Column], Column], runs: str = RUNS) -> Column:
+    """Concatenate ``text(run)`` repeated ``n`` times for every run, in order."""
+    return F.array_join(F.transform(F.col(runs), lambda run: F.repeat(text(run), run[RUN_COUNT].cast("int"))), "")
+
+
+def run_rows(runs: str = RUNS) -> Column:
+    """Aggregate over runs: the number of underlying rows."""
+    return F.aggregate(F.col(runs), F.lit(0).cast("long"), lambda acc, run: acc + run[RUN_COUNT])
