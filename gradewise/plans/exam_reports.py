@@ -106,7 +106,7 @@ def exam_results_reports_text(spark: SparkSession, tables_dir: str) -> DataFrame
     """All six reports over the typed table as tagged text records (report, key, value).
 
     The six branches read the same scan; write them with
-    :func:`gradewise.plans.text_reports.write_reports`.
+    :func:`gradewise.plans.text_reports.write_tagged_reports`.
     """
     g = read_exam_results(spark, tables_dir)
     parts = [render.tagged(name, fn(g)) for name, fn in render.REPORT_TEXT.items()]
@@ -114,3 +114,146 @@ def exam_results_reports_text(spark: SparkSession, tables_dir: str) -> DataFrame
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --- reference SQL -------------------------------------------------------------
+# Plain SQL statements of what each exact query returns, over a table named
+# exam_results. The tests run them in DuckDB and compare the results.
+
+COURSE_STATS_SQL = """
+SELECT course, max(score) AS max_score, min(score) AS min_score,
+       CAST(CAST(sum(score) AS BIGINT) // count(*) AS DOUBLE) AS avg_score
+FROM exam_results WHERE course IS NOT NULL AND score IS NOT NULL
+GROUP BY course
+"""
+
+COURSE_STATS_EXACT_MEAN_SQL = """
+SELECT course, max(score) AS max_score, min(score) AS min_score,
+       CAST(sum(score) AS DOUBLE) / count(*) AS avg_score
+FROM exam_results WHERE course IS NOT NULL AND score IS NOT NULL
+GROUP BY course
+"""
+
+STUDENT_TOTALS_SQL = """
+SELECT name, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(CAST(sum(score) AS BIGINT) // count(*) AS DOUBLE) AS avg_score,
+       list(score ORDER BY score) AS scores
+FROM exam_results WHERE name IS NOT NULL AND score IS NOT NULL
+GROUP BY name
+"""
+
+STUDENT_TOTALS_EXACT_MEAN_SQL = """
+SELECT name, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(sum(score) AS DOUBLE) / count(*) AS avg_score,
+       list(score ORDER BY score) AS scores
+FROM exam_results WHERE name IS NOT NULL AND score IS NOT NULL
+GROUP BY name
+"""
+
+STUDENT_RANKING_SQL = """
+WITH totals AS (
+  SELECT name, CAST(sum(score) AS BIGINT) AS total_score,
+         CAST(CAST(sum(score) AS BIGINT) // count(*) AS DOUBLE) AS avg_score
+  FROM exam_results WHERE name IS NOT NULL AND score IS NOT NULL
+  GROUP BY name)
+SELECT name, total_score, avg_score,
+       row_number() OVER (ORDER BY total_score DESC, avg_score DESC, name) AS position
+FROM totals ORDER BY position
+"""
+
+STUDENT_TRANSCRIPTS_SQL = """
+SELECT name, gender, age, list({'course': course, 'score': score} ORDER BY course, score) AS results
+FROM exam_results
+WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL
+GROUP BY name, gender, age
+"""
+
+SCORE_TIES_SQL = """
+SELECT course, score, count(*) AS n_students, list(name ORDER BY name) AS names
+FROM exam_results WHERE course IS NOT NULL AND score IS NOT NULL AND name IS NOT NULL
+GROUP BY course, score HAVING count(*) > 1
+"""
+
+SCORE_TIES_LONG_SQL = """
+WITH g AS (SELECT course, score, name FROM exam_results
+           WHERE course IS NOT NULL AND score IS NOT NULL AND name IS NOT NULL),
+     ties AS (SELECT course, score, count(*) AS n_students FROM g GROUP BY course, score HAVING count(*) > 1)
+SELECT g.course, g.score, ties.n_students, g.name
+FROM g JOIN ties ON g.course = ties.course AND g.score = ties.score
+"""
+
+GENDER_ROSTER_SQL = """
+WITH pairs AS (SELECT DISTINCT gender, name FROM exam_results WHERE gender IS NOT NULL AND name IS NOT NULL)
+SELECT gender, count(*) AS n_students, list(name ORDER BY name) AS names
+FROM pairs GROUP BY gender
+"""
+
+GENDER_ROSTER_LONG_SQL = """
+WITH pairs AS (SELECT DISTINCT gender, name FROM exam_results WHERE gender IS NOT NULL AND name IS NOT NULL),
+     counts AS (SELECT gender, count(*) AS n_students FROM pairs GROUP BY gender)
+SELECT pairs.gender, counts.n_students, pairs.name FROM pairs JOIN counts ON pairs.gender = counts.gender
+"""
+
+COURSE_ROSTER_SQL = """
+SELECT course, list({'name': name, 'score': score} ORDER BY name, score) AS results
+FROM exam_results WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL
+GROUP BY course
+"""
+
+COURSE_ROSTER_LONG_SQL = """
+SELECT course, name, score FROM exam_results
+WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL
+"""
+
+COURSE_SCORE_COUNTS_SQL = """
+SELECT course, score, count(*) AS n_rows FROM exam_results
+WHERE course IS NOT NULL AND score IS NOT NULL GROUP BY course, score
+"""
+
+AMBIGUOUS_NAMES_SQL = """
+WITH identities AS (SELECT DISTINCT name, gender, age FROM exam_results
+                    WHERE name IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL)
+SELECT name, count(*) AS n_identities, list({'gender': gender, 'age': age} ORDER BY gender, age) AS identities
+FROM identities GROUP BY name HAVING count(*) > 1
+"""
+
+DUPLICATE_RESULTS_SQL = """
+SELECT course, name, score, gender, age, count(*) AS n_copies
+FROM exam_results GROUP BY course, name, score, gender, age HAVING count(*) > 1
+"""
+
+EXAM_RESULTS_REPORTS_TEXT_SQL = """
+WITH stats AS (
+  SELECT 'course_stats' AS report, course AS key,
+         '的最高分:' || max(score) || '    最低分:' || min(score) || '    平均分:'
+           || CAST(CAST(CAST(sum(score) AS BIGINT) // count(*) AS DOUBLE) AS VARCHAR) AS value
+  FROM exam_results WHERE course IS NOT NULL AND score IS NOT NULL GROUP BY course),
+totals AS (
+  SELECT 'student_totals' AS report, name AS key,
+         '的总分:' || CAST(sum(score) AS BIGINT) || ' 平均分:'
+           || CAST(CAST(CAST(sum(score) AS BIGINT) // count(*) AS DOUBLE) AS VARCHAR)
+           || ' 该生的成绩从低到高排序是:' || string_agg(score || '  ', '' ORDER BY score) AS value
+  FROM exam_results WHERE name IS NOT NULL AND score IS NOT NULL GROUP BY name),
+transcripts AS (
+  SELECT 'student_transcripts' AS report, name || '-' || gender || '-' || age AS key,
+         string_agg(course || '-' || score || '   ', '' ORDER BY course, score) AS value
+  FROM exam_results
+  WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL
+  GROUP BY name, gender, age),
+ties AS (
+  SELECT 'score_ties' AS report, course || chr(9) || score AS key,
+         '一共有' || count(*) || '名学生,他们的名字是：' || string_agg(name || ',', '' ORDER BY name) AS value
+  FROM exam_results WHERE course IS NOT NULL AND score IS NOT NULL AND name IS NOT NULL
+  GROUP BY course, score HAVING count(*) > 1),
+genders AS (
+  SELECT 'gender_roster' AS report, gender AS key,
+         '生一共有' || count(*) || '名,他们的名字是：' || string_agg(name || ',', '' ORDER BY name) AS value
+  FROM (SELECT DISTINCT gender, name FROM exam_results WHERE gender IS NOT NULL AND name IS NOT NULL)
+  GROUP BY gender),
+rosters AS (
+  SELECT 'course_roster' AS report, course AS key,
+         chr(10) || string_agg(name || '：' || score || '   ', '' ORDER BY name, score) AS value
+  FROM exam_results WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL GROUP BY course)
+SELECT * FROM stats UNION ALL SELECT * FROM totals UNION ALL SELECT * FROM transcripts
+UNION ALL SELECT * FROM ties UNION ALL SELECT * FROM genders UNION ALL SELECT * FROM rosters
+"""
