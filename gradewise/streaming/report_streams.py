@@ -1,0 +1,224 @@
+"""Structured Streaming reports that stay current as score files land.
+
+A report over current lines cannot be kept by adding rows only: when a file
+lands again its older lines stop counting, so a course maximum can fall and
+a tie can disappear. The streams therefore keep, per landing, the landing's
+*partial aggregate* for the report (for course statistics one row per course
+in the file with max, min, sum and count), in a landing-keyed store (see
+:mod:`gradewise.plans.incremental`). After every micro-batch the result is
+re-derived from the partials of each file's current landing only, which
+retracts a re-landed file's older contribution exactly.
+
+The partials are combined map-side inside each micro-batch and are far
+smaller than the lines for the course-keyed reports; the refresh reads the
+partials, not the lines. Results are written as a new snapshot per batch
+(``result/batch=<id>``) and the newest committed snapshot is the current
+table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gradewise.functions.scores import truncated_mean
+from gradewise.operators.bags import RUN_COUNT, RUNS, expand_runs
+from gradewise.plans.incremental import LandingStore, new_batch_id
+from gradewise.plans.storage import join_path, list_children
+from gradewise.session import checkpoint_dir
+from gradewise.sources.lines import LINE_KEY, typed_fields
+
+
+@dataclass(frozen=True)
+class StreamReport:
+    """How one report is split into per-landing partials and re-combined."""
+
+    name: str
+    partial_schema: str
+    partial: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def _course_stats_partial(split: DataFrame) -> DataFrame:
+    valid = split.where((F.col("n_fields") >= 3) & F.col("score_value").isNotNull())
+    return valid.groupBy("file", "landed_at", "course").agg(
+        F.max("score_value").alias("max_score"),
+        F.min("score_value").alias("min_score"),
+        F.sum(F.col("score_value").cast("long")).alias("total"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def _course_stats_combine(parts: DataFrame) -> DataFrame:
+    combined = parts.groupBy("course").agg(
+        F.max("max_score").alias("max_score"),
+        F.min("min_score").alias("min_score"),
+        F.sum("total").alias("_total"),
+        F.sum("rows").alias("_rows"),
+    )
+    return combined.select("course", "max_score", "min_score", truncated_mean("_total", "_rows").alias("avg_score"))
+
+
+def _student_totals_partial(split: DataFrame) -> DataFrame:
+    valid = split.where((F.col("n_fields") >= 3) & F.col("score_value").isNotNull())
+    return valid.groupBy("file", "landed_at", "name", F.col("score_value").alias("score")).agg(
+        F.count(F.lit(1)).alias(RUN_COUNT)
+    )
+
+
+def _student_totals_combine(parts: DataFrame) -> DataFrame:
+    runs = parts.groupBy("name", "score").agg(F.sum(RUN_COUNT).alias(RUN_COUNT))
+    per_name = runs.groupBy("name").agg(
+        F.sum(F.col("score").cast("long") * F.col(RUN_COUNT)).alias("total_score"),
+        F.sum(RUN_COUNT).alias("_rows"),
+        F.array_sort(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
+    )
+    return per_name.select(
+        "name",
+        "total_score",
+        truncated_mean("total_score", "_rows").alias("avg_score"),
+        expand_runs(["score"]).alias("scores"),
+    )
+
+
+def _score_ties_partial(split: DataFrame) -> DataFrame:
+    return (
+        split.where(F.col("n_fields") >= 3)
+        .groupBy("file", "landed_at", "course", "score")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _score_ties_combine(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy("course", "score")
+        .agg(F.sum("n").alias("n_students"))
+        .where(F.col("n_students") > 1)
+    )
+
+
+def _gender_roster_partial(split: DataFrame) -> DataFrame:
+    return split.where(F.col("n_fields") >= 4).select("file", "landed_at", "gender", "name").distinct()
+
+
+def _gender_roster_combine(parts: DataFrame) -> DataFrame:
+    names = parts.select("gender", "name").distinct()
+    return names.groupBy("gender").agg(F.count(F.lit(1)).alias("n_students"))
+
+
+_KEY = "file STRING, landed_at TIMESTAMP, "
+
+STREAM_REPORTS = {
+    "course_stats": StreamReport(
+        "course_stats",
+        _KEY + "course STRING, max_score INT, min_score INT, total BIGINT, rows BIGINT, batch STRING",
+        _course_stats_partial,
+        _course_stats_combine,
+    ),
+    "student_totals": StreamReport(
+        "student_totals",
+        _KEY + "name STRING, score INT, n BIGINT, batch STRING",
+        _student_totals_partial,
+        _student_totals_combine,
+    ),
+    "score_ties": StreamReport(
+        "score_ties",
+        _KEY + "course STRING, score STRING, n BIGINT, batch STRING",
+        _score_ties_partial,
+        _score_ties_combine,
+    ),
+    "gender_roster": StreamReport(
+        "gender_roster",
+        _KEY + "gender STRING, name STRING, batch STRING",
+        _gender_roster_partial,
+        _gender_roster_combine,
+    ),
+}
+
+
+class ReportStore(LandingStore):
+    """Per-landing partials of one report, and the result snapshots."""
+
+    def __init__(self, spark: SparkSession, root: str, report: StreamReport):
+        super().__init__(spark, root, report.partial_schema)
+        self.report = report
+
+    @property
+    def result_path(self) -> str:
+        return join_path(self.root, "result")
+
+    @property
+    def result_log_path(self) -> str:
+        return join_path(self.root, "results")
+
+    def apply(self, lines: DataFrame, batch: str) -> None:
+        """Add the partials of the new landings in ``lines`` and refresh the result."""
+        checkpoint_dir(self.spark)
+        pending = self.pending(lines.select("file", "landed_at")).checkpoint(eager=True)
+        if pending.isEmpty():
+            if self._result_is_stale():
+                self.refresh(batch)
+            return
+        taken = lines.join(pending, ["file", "landed_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+        partial = self.report.partial(typed_fields(taken))
+        partial.write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
+        self.commit(pending, batch)
+        self.refresh(batch)
+
+    def refresh(self, batch: str) -> None:
+        """Write the result over the current partials as snapshot ``batch``, then log it."""
+        parts = self.visible(self.rows_path, self.rows_schema)
+        self.report.combine(parts).write.mode("errorifexists").parquet(join_path(self.result_path, f"batch={batch}"))
+        self.spark.createDataFrame([(batch,)], "batch STRING").write.mode("append").parquet(self.result_log_path)
+
+    def _result_is_stale(self) -> bool:
+        """True when a committed batch has no result snapshot yet (a refresh was cut short)."""
+        committed = self.ledger().agg(F.max("batch")).first()[0]
+        if committed is None:
+            return False
+        if not list_children(self.spark, self.result_log_path):
+            return True
+        shown = self.spark.read.parquet(self.result_log_path).agg(F.max("batch")).first()[0]
+        return shown < committed
+
+    def result(self) -> DataFrame:
+        """The newest committed result snapshot (empty before the first batch)."""
+        if not list_children(self.spark, self.result_log_path):
+            return self.report.combine(self.spark.createDataFrame([], self.rows_schema))
+        latest = self.spark.read.parquet(self.result_log_path).agg(F.max("batch")).first()[0]
+        return self.spark.read.parquet(join_path(self.result_path, f"batch={latest}"))
+
+
+def start_report_stream(
+    lines: DataFrame,
+    report: str,
+    store_root: str,
+    checkpoint_location: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a stream keeping ``report`` current over the score lines of ``lines``.
+
+    ``report`` is one of course_stats, student_totals, score_ties and
+    gender_roster. Read the current result with :func:`report_result`.
+    """
+    store = ReportStore(lines.sparkSession, store_root, STREAM_REPORTS[report])
+    writer = (
+        lines.writeStream.foreachBatch(lambda df, epoch: store.apply(df, new_batch_id(epoch)))
+        .option("checkpointLocation", checkpoint_location)
+        .queryName(f"{report}_stream_{abs(hash(store_root)) % 10**8}")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def report_result(spark: SparkSession, report: str, store_root: str) -> DataFrame:
+    """The current result table of a report stream."""
+    return ReportStore(spark, store_root, STREAM_REPORTS[report]).result()
