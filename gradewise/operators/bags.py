@@ -32,7 +32,7 @@ def count_runs(df: DataFrame, keys: Sequence[str], items: Sequence[str]) -> Data
 
 def sorted_runs(items: Sequence[str]) -> Column:
     """Aggregate: the group's runs as an ascending array of ``struct(items..., n)``."""
-    return F.array_sort(F.collect_list(F.struct(*items, RUN_COUNT))).alias(RUNS)
+    return F.sort_array(F.collect_list(F.struct(*items, RUN_COUNT))).alias(RUNS)
 
 
 def collect_runs(

@@ -138,7 +138,8 @@ def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
     relanded = sequence.where(F.col("previous_landed_at").isNotNull()).select("file").distinct()
     own = (
         lines.join(relanded, "file", "left_semi")
-        .dropDuplicates(["file", "landed_at", "offset"])
+        .select("file", "landed_at", "offset", "line")
+        .distinct()
         .groupBy("file", "landed_at", "line")
         .agg(F.count(F.lit(1)).alias("n"))
     )

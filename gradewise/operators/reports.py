@@ -94,7 +94,7 @@ def student_score_runs(g: DataFrame) -> DataFrame:
     return count_runs(g, ["name"], ["score"]).groupBy("name").agg(
         F.sum(F.col("score").cast("long") * F.col(RUN_COUNT)).alias("total_score"),
         F.sum(RUN_COUNT).alias("_rows"),
-        F.array_sort(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
+        F.sort_array(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
     )
 
 
@@ -191,7 +191,7 @@ def score_tie_runs(g: DataFrame) -> DataFrame:
     g = complete_rows(g, REPORT_COLUMNS["score_ties"])
     runs = count_runs(g, ["course", "score"], ["name"]).groupBy("course", "score").agg(
         F.sum(RUN_COUNT).alias("n_students"),
-        F.array_sort(F.collect_list(F.struct("name", RUN_COUNT))).alias(RUNS),
+        F.sort_array(F.collect_list(F.struct("name", RUN_COUNT))).alias(RUNS),
     )
     return runs.where(F.col("n_students") > 1)
 
@@ -234,7 +234,7 @@ def gender_roster(g: DataFrame) -> DataFrame:
     Columns: gender, n_students BIGINT, names ARRAY<STRING>. Names are made
     distinct on (gender, name) first, which spreads the work over all tasks.
     """
-    names = _gender_names(g).groupBy("gender").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    names = _gender_names(g).groupBy("gender").agg(F.sort_array(F.collect_list("name")).alias("names"))
     return names.select("gender", F.size("names").cast("long").alias("n_students"), "names")
 
 

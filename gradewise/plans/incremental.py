@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from gradewise.plans.ingest import IngestCounts, quarantined_rows, typed_rows
 from gradewise.plans.storage import join_path, list_children
 from gradewise.session import checkpoint_dir
-from gradewise.sources.lines import LINE_KEY, typed_fields
+from gradewise.sources.lines import typed_fields
 
 LEDGER_SCHEMA = "file STRING, landed_at TIMESTAMP, batch STRING"
 TYPED_SCHEMA = (
@@ -126,7 +126,7 @@ class ScoreTableStore(LandingStore):
         if pending.isEmpty():
             return IngestCounts(read=0, written=0, quarantined=0)
         batch = batch or new_batch_id()
-        taken = lines.join(pending, ["file", "landed_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+        taken = lines.join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line").distinct()
         split = typed_fields(taken).checkpoint(eager=True)
         counts = split.agg(
             F.count(F.lit(1)).alias("read"),

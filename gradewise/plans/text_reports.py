@@ -68,8 +68,16 @@ def line_report(split: DataFrame, report: str, on_invalid: str = "drop") -> Data
 
 
 def current_split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current lines with their five text fields, field count and parsed score."""
-    return typed_fields(current_lines(read_score_lines(spark, tables_dir)))
+    """Current lines with their five text fields, field count and parsed score.
+
+    The lines are observed (``current_lines`` metric: the number of current
+    lines read). Filters are not pushed below an observation, so the reports
+    built on these lines keep their own field-count filters above it and
+    share one scan and one de-duplication exchange when run together.
+    """
+    current = current_lines(read_score_lines(spark, tables_dir))
+    observed = current.observe("current_lines", F.count(F.lit(1)).alias("lines"))
+    return typed_fields(observed)
 
 
 def course_stats_report(spark: SparkSession, tables_dir: str, on_invalid: str = "drop") -> DataFrame:
@@ -115,7 +123,7 @@ def all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six line reports, invalid scores dropped, as one tagged DataFrame.
 
     The six branches share the scan and the de-duplication exchange, which
-    Spark computes once and reuses.
+    Spark computes once and reuses (see :func:`current_split_lines`).
     """
     return tagged_reports(current_split_lines(spark, tables_dir), "drop")
 

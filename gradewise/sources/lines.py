@@ -34,9 +34,14 @@ def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
     without lines empties its file), else from ``lines``. The semi join runs
     before the de-duplication so old copies never reach that shuffle; adaptive
     execution broadcasts the per-file table when its measured size allows.
+
+    Rows equal in ``(file, landed_at, offset)`` are copies of one line, so a
+    plain ``distinct`` over the four columns removes redeliveries: a hash
+    aggregate on keys alone, combined map-side, with no sort.
     """
     latest = latest_landings(landings if landings is not None else lines)
-    return lines.join(latest, ["file", "landed_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+    current = lines.join(latest, ["file", "landed_at"], "left_semi")
+    return current.select("file", "landed_at", "offset", "line").distinct()
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

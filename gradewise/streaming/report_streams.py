@@ -30,7 +30,7 @@ from gradewise.operators.bags import RUN_COUNT, RUNS, expand_runs
 from gradewise.plans.incremental import LandingStore, new_batch_id
 from gradewise.plans.storage import join_path, list_children
 from gradewise.session import checkpoint_dir
-from gradewise.sources.lines import LINE_KEY, typed_fields
+from gradewise.sources.lines import typed_fields
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def _student_totals_combine(parts: DataFrame) -> DataFrame:
     per_name = runs.groupBy("name").agg(
         F.sum(F.col("score").cast("long") * F.col(RUN_COUNT)).alias("total_score"),
         F.sum(RUN_COUNT).alias("_rows"),
-        F.array_sort(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
+        F.sort_array(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
     )
     return per_name.select(
         "name",
@@ -163,7 +163,7 @@ class ReportStore(LandingStore):
             if self._result_is_stale():
                 self.refresh(batch)
             return
-        taken = lines.join(pending, ["file", "landed_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+        taken = lines.join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line").distinct()
         partial = self.report.partial(typed_fields(taken))
         partial.write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
         self.commit(pending, batch)
