@@ -42,7 +42,7 @@ QUERIES = {
         name: getattr(line_checks, name)
         for name in (
             "split_score_lines", "invalid_score_lines", "short_line_rejects", "report_acceptance_counts",
-            "duplicate_lines", "line_quality_by_file", "relanding_changes",
+            "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality",
         )
     },
     **{

@@ -160,3 +160,45 @@ def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
         )
     )
 
+
+
+
+def uploader_line_quality(lines: DataFrame, landings: DataFrame) -> DataFrame:
+    """Per uploader account: files, current lines, and how many are blank, short or badly scored.
+
+    A file counts for the uploader of its latest landing; ``uploader`` is
+    null when the landing log does not know it. Columns: uploader, n_files,
+    n_lines, n_blank, n_short, n_bad_score, n_complete and problem_share,
+    the share of lines that are short or have a bad score (a line that is
+    both counts once; null for an uploader without lines).
+
+    Lines are first counted per file (combined map-side, one row per file),
+    then joined to one owner row per file and summed per uploader.
+    """
+    latest = landings.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
+    owners = (
+        landings.join(latest, ["file", "landed_at"], "left_semi")
+        .groupBy("file")
+        .agg(F.min("uploader").alias("uploader"))
+    )
+    split = with_fields(current_lines(lines, landings))
+    valid = is_valid_score(F.col("score"))
+    short = (F.col("line") != "") & (F.col("n_fields") < 5)
+    bad = (F.col("n_fields") >= 3) & ~valid
+    cols = ["n_lines", "n_blank", "n_short", "n_bad_score", "n_complete", "_problems"]
+    per_file = split.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("line") == "", 1)).alias("n_blank"),
+        F.count(F.when(short, 1)).alias("n_short"),
+        F.count(F.when(bad, 1)).alias("n_bad_score"),
+        F.count(F.when((F.col("n_fields") >= 5) & valid, 1)).alias("n_complete"),
+        F.count(F.when(short | bad, 1)).alias("_problems"),
+    )
+    per_uploader = (
+        owners.join(per_file, "file", "left")
+        .fillna(0, subset=cols)
+        .groupBy("uploader")
+        .agg(F.count(F.lit(1)).alias("n_files"), *[F.sum(c).alias(c) for c in cols])
+    )
+    share = F.when(F.col("n_lines") > 0, F.col("_problems") / F.col("n_lines"))
+    return per_uploader.select("uploader", "n_files", *cols[:-1], share.alias("problem_share"))

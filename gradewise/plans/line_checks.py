@@ -48,6 +48,11 @@ def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.line_quality_by_file(read_score_lines(spark, tables_dir), read_landed_files(spark, tables_dir))
 
 
+def uploader_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploader, counts of the current lines of the files they landed last; reads landed_files too."""
+    return quality.uploader_line_quality(read_score_lines(spark, tables_dir), read_landed_files(spark, tables_dir))
+
+
 def relanding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts added or removed by each re-landing of a file; reads landed_files too."""
     return quality.relanding_changes(read_score_lines(spark, tables_dir), read_landed_files(spark, tables_dir))
@@ -165,3 +170,38 @@ SELECT file, landed_at, previous_landed_at, line,
        CASE WHEN delta > 0 THEN 'added' ELSE 'removed' END AS change, abs(delta) AS n
 FROM diff WHERE delta <> 0
 """
+
+UPLOADER_LINE_QUALITY_SQL = """
+WITH latest AS (SELECT file, max(landed_at) AS landed_at FROM landed_files GROUP BY file),
+owners AS (
+  SELECT lf.file, min(lf.uploader) AS uploader
+  FROM landed_files lf JOIN latest l ON lf.file = l.file AND lf.landed_at = l.landed_at
+  GROUP BY lf.file),
+cur AS (
+  SELECT DISTINCT s.file, s.landed_at, s."offset", s.line
+  FROM score_lines s JOIN latest l ON s.file = l.file AND s.landed_at = l.landed_at),
+split AS (
+  SELECT *, CASE WHEN rtrim(line, ',') = '' AND line <> '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM cur),
+fields AS (
+  SELECT file, line, len(f) AS n_fields,
+         regexp_full_match(coalesce(f[3], ''), '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL AS valid
+  FROM split),
+per_file AS (
+  SELECT owners.file, owners.uploader,
+         count(fields.line) AS n_lines,
+         count(*) FILTER (WHERE fields.line = '') AS n_blank,
+         count(*) FILTER (WHERE fields.line <> '' AND fields.n_fields < 5) AS n_short,
+         count(*) FILTER (WHERE fields.n_fields >= 3 AND NOT fields.valid) AS n_bad_score,
+         count(*) FILTER (WHERE fields.n_fields >= 5 AND fields.valid) AS n_complete,
+         count(*) FILTER (WHERE (fields.line <> '' AND fields.n_fields < 5)
+                             OR (fields.n_fields >= 3 AND NOT fields.valid)) AS problems
+  FROM owners LEFT JOIN fields ON owners.file = fields.file
+  GROUP BY owners.file, owners.uploader)
+SELECT uploader, count(*) AS n_files, CAST(sum(n_lines) AS BIGINT) AS n_lines, CAST(sum(n_blank) AS BIGINT) AS n_blank,
+       CAST(sum(n_short) AS BIGINT) AS n_short, CAST(sum(n_bad_score) AS BIGINT) AS n_bad_score,
+       CAST(sum(n_complete) AS BIGINT) AS n_complete,
+       CASE WHEN sum(n_lines) > 0 THEN sum(problems) / sum(n_lines) END AS problem_share
+FROM per_file GROUP BY uploader
+"""

@@ -31,6 +31,7 @@ CASES = [
     (line_checks, "duplicate_lines"),
     (line_checks, "line_quality_by_file"),
     (line_checks, "relanding_changes"),
+    (line_checks, "uploader_line_quality"),
     (text_reports, "course_stats_report"),
     (text_reports, "student_totals_report"),
     (text_reports, "student_transcripts_report"),
