@@ -4,7 +4,9 @@ On a cluster the session comes from the platform; :func:`recommended_conf`
 lists the settings worth having there. Adaptive execution matters most: it
 coalesces small shuffle partitions, splits skewed ones (one course or file
 may hold a large share of all lines), and turns a sort-merge join into a
-broadcast join only after measuring the small side at run time.
+broadcast join only after measuring the small side at run time. Forcing the
+skew split lets a skewed join be split even when a later aggregate would
+otherwise reuse its partitioning, at the price of one more shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.ui.enabled": "false",

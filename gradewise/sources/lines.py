@@ -31,17 +31,20 @@ def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
     """Lines of each file's latest landing, one row per ``(file, landed_at, offset)``.
 
     The latest landing comes from ``landings`` when given (so a newest landing
-    without lines empties its file), else from ``lines``. The semi join runs
-    before the de-duplication so old copies never reach that shuffle; adaptive
-    execution broadcasts the per-file table when its measured size allows.
+    without lines empties its file), else from ``lines``.
 
     Rows equal in ``(file, landed_at, offset)`` are copies of one line, so a
     plain ``distinct`` over the four columns removes redeliveries: a hash
-    aggregate on keys alone, combined map-side, with no sort.
+    aggregate on keys alone, combined map-side, shuffled on the whole line
+    key so even a file holding a large share of all lines spreads over every
+    task. The semi join with the per-file latest landing comes after it:
+    adaptive execution broadcasts that table when its measured size allows,
+    and otherwise runs a sort-merge join whose skewed partitions it may
+    split, since nothing downstream relies on the join's partitioning.
     """
     latest = latest_landings(landings if landings is not None else lines)
-    current = lines.join(latest, ["file", "landed_at"], "left_semi")
-    return current.select("file", "landed_at", "offset", "line").distinct()
+    unique = lines.select("file", "landed_at", "offset", "line").distinct()
+    return unique.join(latest, ["file", "landed_at"], "left_semi")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
