@@ -161,8 +161,6 @@ def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
     )
 
 
-
-
 def uploader_line_quality(lines: DataFrame, landings: DataFrame) -> DataFrame:
     """Per uploader account: files, current lines, and how many are blank, short or badly scored.
 

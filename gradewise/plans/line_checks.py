@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewise.operators import quality
+from gradewise.operators import profiles, quality
+from gradewise.plans.ingest import ingest_lines
 from gradewise.sources import lines as line_sources
 from gradewise.sources.tables import read_landed_files, read_score_lines
 
@@ -58,6 +59,12 @@ def relanding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.relanding_changes(read_score_lines(spark, tables_dir), read_landed_files(spark, tables_dir))
 
 
+
+def course_retakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of students holding two or more results in one course, in landing order."""
+    return profiles.course_retakes(ingest_lines(current_score_lines(spark, tables_dir)))
+
+
 # --- reference SQL -------------------------------------------------------------
 # Plain SQL statements of what each query returns, over tables named
 # score_lines and landed_files. The tests run them in DuckDB and compare.
@@ -205,3 +212,14 @@ SELECT uploader, count(*) AS n_files, CAST(sum(n_lines) AS BIGINT) AS n_lines, C
        CASE WHEN sum(n_lines) > 0 THEN sum(problems) / sum(n_lines) END AS problem_share
 FROM per_file GROUP BY uploader
 """
+
+COURSE_RETAKES_SQL = CURRENT_FIELDS_SQL + """,
+typed AS (
+  SELECT file, landed_at, "offset", course, name, score_value AS score, gender, age
+  FROM fields WHERE n_fields >= 5 AND score_value IS NOT NULL),
+retaken AS (
+  SELECT course, name, gender, age, count(*) AS n_results, count(DISTINCT file) AS n_files
+  FROM typed GROUP BY course, name, gender, age HAVING count(*) > 1)
+SELECT t.course, t.name, t.gender, t.age, r.n_results, r.n_files, t.landed_at, t.file, t."offset", t.score
+FROM typed t JOIN retaken r USING (course, name, gender, age)
+"""

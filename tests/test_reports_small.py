@@ -215,3 +215,40 @@ def test_sketches_within_bounds(spark):
         ok = [i for i, s in enumerate(scores, start=1) if s == p[col]]
         assert any(abs(i - q * n) <= 0.01 * n + 1 for i in ok)
     assert p["n_scores"] == n and p["p25"] <= p["p50"] <= p["p75"] <= p["p90"]
+
+
+def test_course_retakes_in_landing_order(spark):
+    from gradewise.plans.ingest import ingest_lines
+
+    later = LANDED + dt.timedelta(days=30)
+    # Made-up exam lines: Ann retakes math in a later file, Bob is entered
+    # twice in one file, and the other rows must not count as results.
+    first = lines_df(
+        spark,
+        [
+            "math,Ann,55,女,20",
+            "math,Bob,70,男,21",
+            "math,Bob,70,男,21",
+            "math,Ann,90,女,20,extra",
+            "math,Ann,60,女,",
+            "math,Ann,x,女,20",
+            "math,Ann,61,男,20",
+        ],
+        file="incoming/june.csv",
+    )
+    second = lines_df(spark, ["math,Ann,80,女,20"], file="incoming/july.csv", landed_at=later)
+    got = [normalise(r) for r in profiles.course_retakes(ingest_lines(first.unionByName(second))).collect()]
+    assert [r[:6] for r in got] == [
+        ("math", "Ann", "女", "20", 3, 2),
+        ("math", "Ann", "女", "20", 3, 2),
+        ("math", "Ann", "女", "20", 3, 2),
+        ("math", "Bob", "男", "21", 2, 1),
+        ("math", "Bob", "男", "21", 2, 1),
+    ]
+    assert [(r[7], r[9]) for r in got] == [
+        ("incoming/june.csv", 55),
+        ("incoming/june.csv", 90),
+        ("incoming/july.csv", 80),
+        ("incoming/june.csv", 70),
+        ("incoming/june.csv", 70),
+    ]
