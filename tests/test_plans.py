@@ -1,6 +1,7 @@
 """Plan shapes: pruned scans, no Python evaluation, shared exchanges, and the no-broadcast path."""
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -20,7 +21,7 @@ BATCH = [
     getattr(line_checks, n)
     for n in (
         "split_score_lines", "invalid_score_lines", "short_line_rejects", "report_acceptance_counts",
-        "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality",
+        "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality", "course_retakes",
     )
 ] + [text_reports.all_reports, ingest.ingest_grades]
 
@@ -54,7 +55,14 @@ def test_line_reports_share_one_scan_and_exchange(spark, tables_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [line_checks.duplicate_lines, line_checks.relanding_changes, text_reports.all_reports, ingest.ingest_grades]
+    "query",
+    [
+        line_checks.duplicate_lines,
+        line_checks.relanding_changes,
+        line_checks.course_retakes,
+        text_reports.all_reports,
+        ingest.ingest_grades,
+    ],
 )
 def test_same_rows_without_broadcast(spark, data_root, query):
     tables_dir = os.path.join(data_root, "odd")
@@ -74,3 +82,23 @@ def test_same_rows_without_broadcast(spark, data_root, query):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_spread_on_the_whole_line_key_before_an_unbroadcast_join(spark, data_root):
+    """Without a broadcast, the de-duplication shuffles on all four line columns
+    before the latest-landing join, so a file holding most lines is not one task."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = executed_plan(line_checks.current_score_lines(spark, os.path.join(data_root, "odd")))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    spread = re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+", plan)
+    assert spread is not None
+    assert plan.index("SortMergeJoin") < spread.start()
