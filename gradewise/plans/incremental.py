@@ -82,6 +82,26 @@ class LandingStore:
         offered = landings.select("file", "landed_at").distinct()
         return offered.join(self.ledger().select("file", "landed_at"), ["file", "landed_at"], "left_anti")
 
+    def lines_of(self, pending: DataFrame, lines: DataFrame) -> DataFrame:
+        """The distinct lines ``(file, landed_at, offset, line)`` of the ``pending`` landings.
+
+        ``pending`` should be materialised: its landing-time range is read
+        first, as exact microseconds (no time-zone conversion on the way),
+        and becomes a filter on ``lines`` that reaches the Parquet scan,
+        so a run over a table ordered or partitioned by landing time reads
+        the new part only. The semi join then keeps exactly the pending
+        landings' lines.
+        """
+        micros = F.unix_micros("landed_at")
+        first, last = pending.agg(F.min(micros), F.max(micros)).first()
+        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        recent = lines.where(F.col("landed_at").between(*bounds))
+        return (
+            recent.join(pending, ["file", "landed_at"], "left_semi")
+            .select("file", "landed_at", "offset", "line")
+            .distinct()
+        )
+
     def commit(self, landings: DataFrame, batch: str) -> None:
         """Record ``landings`` as ingested by ``batch``: the batch becomes visible."""
         landings.select("file", "landed_at", F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(
@@ -126,8 +146,7 @@ class ScoreTableStore(LandingStore):
         if pending.isEmpty():
             return IngestCounts(read=0, written=0, quarantined=0)
         batch = batch or new_batch_id()
-        taken = lines.join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line").distinct()
-        split = typed_fields(taken).checkpoint(eager=True)
+        split = typed_fields(self.lines_of(pending, lines)).checkpoint(eager=True)
         counts = split.agg(
             F.count(F.lit(1)).alias("read"),
             F.count(F.when((F.col("n_fields") >= 3) & F.col("score_value").isNull(), 1)).alias("quarantined"),

@@ -163,8 +163,7 @@ class ReportStore(LandingStore):
             if self._result_is_stale():
                 self.refresh(batch)
             return
-        taken = lines.join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line").distinct()
-        partial = self.report.partial(typed_fields(taken))
+        partial = self.report.partial(typed_fields(self.lines_of(pending, lines)))
         partial.write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
         self.commit(pending, batch)
         self.refresh(batch)

@@ -126,3 +126,21 @@ def test_incremental_store_reruns(spark, scratch, tables_dir):
     expected = sorted((r["file"], r["offset"], r["score"]) for r in ingest.ingest_grades(spark, tables_dir).collect())
     assert got == expected
     assert sorted(r["score_text"] for r in store.quarantine().collect()) == ["score", "缺考"]
+
+
+def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
+    store = ScoreTableStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}"))
+    lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
+    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
+    pending = store.pending(landings.where("landed_at > timestamp'2026-11-02'")).checkpoint(eager=True)
+    taken = store.lines_of(pending, lines)
+    saved = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = taken._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", saved)
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
+    scan = scan[scan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(landed_at," in scan and "LessThanOrEqual(landed_at," in scan
+    assert sorted((r["file"], r["offset"]) for r in taken.collect()) == [("incoming/re.csv", 0), ("incoming/re.csv", 17)]
