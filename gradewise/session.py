@@ -7,6 +7,14 @@ may hold a large share of all lines), and turns a sort-merge join into a
 broadcast join only after measuring the small side at run time. Forcing the
 skew split lets a skewed join be split even when a later aggregate would
 otherwise reuse its partitioning, at the price of one more shuffle.
+
+Partition sizes: scans split at about 256 MB (a Parquet row group is never
+split, so files should be written with row groups of that order), and
+shuffle partitions are coalesced towards 256 MB. Set
+``spark.sql.shuffle.partitions`` to the largest shuffle's size divided by
+256 MB (about 40,000 for 10 TB of shuffle data): the de-duplication of
+current lines shuffles close to the size of the scanned columns, and adaptive
+execution merges the partitions of the far smaller report aggregates.
 """
 
 from __future__ import annotations
@@ -19,6 +27,9 @@ def recommended_conf() -> dict[str, str]:
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
