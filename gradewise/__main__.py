@@ -43,7 +43,7 @@ QUERIES = {
         for name in (
             "split_score_lines", "invalid_score_lines", "short_line_rejects", "report_acceptance_counts",
             "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality",
-            "course_retakes",
+            "course_retakes", "relanding_summary",
         )
     },
     **{

@@ -7,7 +7,7 @@ very large file only makes its tasks longer, never one task larger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.scores import is_valid_score
@@ -111,21 +111,15 @@ def line_quality_by_file(lines: DataFrame, landings: DataFrame) -> DataFrame:
     return files.join(counts, "file", "left").fillna(0, subset=cols).select("file", "landed_at", "n_landings", *cols)
 
 
-def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
-    """Line texts added or removed by each landing of a file against the one before.
-
-    Columns: file, landed_at, previous_landed_at, line, change ('added' or
-    'removed'), n. Texts are compared as multisets, so moved lines are no
-    change.
+def landing_sequence(landings: DataFrame) -> DataFrame:
+    """Every distinct landing with its neighbours in the file's landing order.
 
-    Each landing's text counts enter a single aggregation twice: positively
-    under their own landing and negatively under the file's next landing. The
-    sum per (file, landing, text) is the change, so no join of a landing's
-    lines with the previous landing's lines is needed, and the aggregate is
-    combined map-side however often a text repeats.
+    Columns: file, landed_at, previous_landed_at, next_landed_at,
+    first_landed_at, landing_number (1 for the first landing). The window
+    runs over the landing log, one row per landing, never over lines.
     """
     order = Window.partitionBy("file").orderBy("landed_at")
-    sequence = (
+    return (
         landings.select("file", "landed_at")
         .distinct()
         .select(
@@ -133,30 +127,120 @@ def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
             "landed_at",
             F.lag("landed_at").over(order).alias("previous_landed_at"),
             F.lead("landed_at").over(order).alias("next_landed_at"),
+            F.min("landed_at").over(Window.partitionBy("file")).alias("first_landed_at"),
+            F.row_number().over(order).alias("landing_number"),
         )
     )
+
+
+def relanded_text_counts(lines: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Per (file, landed_at, line) of files that landed more than once: n, the line's copies.
+
+    Redeliveries are removed first, so ``n`` counts offsets holding the text.
+    """
     relanded = sequence.where(F.col("previous_landed_at").isNotNull()).select("file").distinct()
-    own = (
+    return (
         lines.join(relanded, "file", "left_semi")
         .select("file", "landed_at", "offset", "line")
         .distinct()
         .groupBy("file", "landed_at", "line")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def _text_changes(own: DataFrame, sequence: DataFrame) -> DataFrame:
+    """(file, landed_at, previous_landed_at, line, delta) with delta != 0 for every re-landing."""
     carried = own.join(sequence.select("file", "landed_at", "next_landed_at"), ["file", "landed_at"]).where(
         F.col("next_landed_at").isNotNull()
     ).select("file", F.col("next_landed_at").alias("landed_at"), "line", (-F.col("n")).alias("n"))
     diff = own.unionByName(carried).groupBy("file", "landed_at", "line").agg(F.sum("n").alias("delta"))
+    relandings = sequence.where(F.col("previous_landed_at").isNotNull()).select(
+        "file", "landed_at", "previous_landed_at"
+    )
+    return diff.where(F.col("delta") != 0).join(relandings, ["file", "landed_at"])
+
+
+def relanding_changes(lines: DataFrame, landings: DataFrame) -> DataFrame:
+    """Line texts added or removed by each landing of a file against the one before.
+
+    Columns: file, landed_at, previous_landed_at, line, change ('added' or
+    'removed'), n. Texts are compared as multisets, so moved lines are no
+    change.
+
+    Each landing's text counts enter a single aggregation twice: positively
+    under their own landing and negatively under the file's next landing. The
+    sum per (file, landing, text) is the change, so no join of a landing's
+    lines with the previous landing's lines is needed, and the aggregate is
+    combined map-side however often a text repeats.
+    """
+    sequence = landing_sequence(landings)
+    changes = _text_changes(relanded_text_counts(lines, sequence), sequence)
+    return changes.select(
+        "file",
+        "landed_at",
+        "previous_landed_at",
+        "line",
+        F.when(F.col("delta") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        F.abs("delta").alias("n"),
+    )
+
+
+#: Microseconds in an hour, to turn timestamp differences into hours.
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def relanding_summary(lines: DataFrame, landings: DataFrame) -> DataFrame:
+    """One row per re-landing of a file: when it came, how big it is and what it changed.
+
+    Columns: file, landed_at, previous_landed_at, first_landed_at,
+    landing_number (2 for the first re-landing), hours_since_previous,
+    hours_since_first, n_lines (distinct offsets of this landing), n_added
+    and n_removed (line copies against the previous landing, as in
+    :func:`relanding_changes`) and n_changed_results: the results (course,
+    name, gender and age of a line reaching the score) with both an added
+    and a removed line, which is what a corrected score looks like. A
+    landing identical to the one before has zeros.
+
+    All counts are aggregates over the same per-landing text counts as the
+    changes, so a file with many lines spreads over many tasks.
+    """
+    sequence = landing_sequence(landings)
+    own = relanded_text_counts(lines, sequence)
+    changes = _text_changes(own, sequence)
+    sizes = own.groupBy("file", "landed_at").agg(F.sum("n").alias("n_lines"))
+    moved = changes.groupBy("file", "landed_at").agg(
+        F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(0)).alias("n_added"),
+        F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).alias("n_removed"),
+    )
+    result_key = ["file", "landed_at", "course", "name", "gender", "age"]
+    corrected = (
+        with_fields(changes)
+        .where(F.col("n_fields") >= 3)
+        .groupBy(*result_key)
+        .agg(F.max(F.col("delta") > 0).alias("_added"), F.max(F.col("delta") < 0).alias("_removed"))
+        .where(F.col("_added") & F.col("_removed"))
+        .groupBy("file", "landed_at")
+        .agg(F.count(F.lit(1)).alias("n_changed_results"))
+    )
+    def hours(since: str) -> Column:
+        return (F.unix_micros("landed_at") - F.unix_micros(since)) / F.lit(MICROS_PER_HOUR)
+
+    counts = ["n_lines", "n_added", "n_removed", "n_changed_results"]
     return (
-        diff.where(F.col("delta") != 0)
-        .join(sequence.where(F.col("previous_landed_at").isNotNull()), ["file", "landed_at"])
+        sequence.where(F.col("previous_landed_at").isNotNull())
+        .join(sizes, ["file", "landed_at"], "left")
+        .join(moved, ["file", "landed_at"], "left")
+        .join(corrected, ["file", "landed_at"], "left")
+        .fillna(0, subset=counts)
         .select(
             "file",
             "landed_at",
             "previous_landed_at",
-            "line",
-            F.when(F.col("delta") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
-            F.abs("delta").alias("n"),
+            "first_landed_at",
+            "landing_number",
+            hours("previous_landed_at").alias("hours_since_previous"),
+            hours("first_landed_at").alias("hours_since_first"),
+            *counts,
         )
     )
 

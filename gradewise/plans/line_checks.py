@@ -60,6 +60,11 @@ def relanding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def relanding_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per re-landing: delay since the previous and first landing, size and changes; reads landed_files too."""
+    return quality.relanding_summary(read_score_lines(spark, tables_dir), read_landed_files(spark, tables_dir))
+
+
 def course_retakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results of students holding two or more results in one course, in landing order."""
     return profiles.course_retakes(ingest_lines(current_score_lines(spark, tables_dir)))
@@ -223,3 +228,56 @@ retaken AS (
 SELECT t.course, t.name, t.gender, t.age, r.n_results, r.n_files, t.landed_at, t.file, t."offset", t.score
 FROM typed t JOIN retaken r USING (course, name, gender, age)
 """
+
+RELANDING_SUMMARY_SQL = """
+WITH seq AS (
+  SELECT file, landed_at,
+         lag(landed_at) OVER (PARTITION BY file ORDER BY landed_at) AS previous_landed_at,
+         min(landed_at) OVER (PARTITION BY file) AS first_landed_at,
+         row_number() OVER (PARTITION BY file ORDER BY landed_at) AS landing_number
+  FROM (SELECT DISTINCT file, landed_at FROM landed_files)),
+pairs AS (SELECT * FROM seq WHERE previous_landed_at IS NOT NULL),
+lines AS (SELECT DISTINCT file, landed_at, "offset", line FROM score_lines),
+counts AS (SELECT file, landed_at, line, count(*) AS n FROM lines GROUP BY file, landed_at, line),
+sizes AS (SELECT file, landed_at, sum(n) AS n_lines FROM counts GROUP BY file, landed_at),
+now AS (
+  SELECT p.file, p.landed_at, c.line, c.n
+  FROM pairs p JOIN counts c ON c.file = p.file AND c.landed_at = p.landed_at),
+before AS (
+  SELECT p.file, p.landed_at, c.line, c.n
+  FROM pairs p JOIN counts c ON c.file = p.file AND c.landed_at = p.previous_landed_at),
+changed AS (
+  SELECT * FROM (
+    SELECT coalesce(now.file, before.file) AS file,
+           coalesce(now.landed_at, before.landed_at) AS landed_at,
+           coalesce(now.line, before.line) AS line,
+           coalesce(now.n, 0) - coalesce(before.n, 0) AS delta
+    FROM now FULL JOIN before
+      ON now.file = before.file AND now.landed_at = before.landed_at AND now.line = before.line)
+  WHERE delta <> 0),
+moved AS (
+  SELECT file, landed_at,
+         sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) AS n_added,
+         sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) AS n_removed
+  FROM changed GROUP BY file, landed_at),
+split AS (
+  SELECT file, landed_at, delta,
+         CASE WHEN rtrim(line, ',') = '' AND line <> '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM changed),
+corrected AS (
+  SELECT file, landed_at, count(*) AS n_changed_results FROM (
+    SELECT file, landed_at FROM split WHERE len(f) >= 3
+    GROUP BY file, landed_at, f[1], f[2], f[4], f[5]
+    HAVING bool_or(delta > 0) AND bool_or(delta < 0))
+  GROUP BY file, landed_at)
+SELECT p.file, p.landed_at, p.previous_landed_at, p.first_landed_at, p.landing_number,
+       (epoch_us(p.landed_at) - epoch_us(p.previous_landed_at)) / 3600000000.0 AS hours_since_previous,
+       (epoch_us(p.landed_at) - epoch_us(p.first_landed_at)) / 3600000000.0 AS hours_since_first,
+       coalesce(s.n_lines, 0) AS n_lines, coalesce(m.n_added, 0) AS n_added,
+       coalesce(m.n_removed, 0) AS n_removed, coalesce(c.n_changed_results, 0) AS n_changed_results
+FROM pairs p
+LEFT JOIN sizes s ON s.file = p.file AND s.landed_at = p.landed_at
+LEFT JOIN moved m ON m.file = p.file AND m.landed_at = p.landed_at
+LEFT JOIN corrected c ON c.file = p.file AND c.landed_at = p.landed_at
+"""

@@ -33,6 +33,7 @@ CASES = [
     (line_checks, "relanding_changes"),
     (line_checks, "uploader_line_quality"),
     (line_checks, "course_retakes"),
+    (line_checks, "relanding_summary"),
     (text_reports, "course_stats_report"),
     (text_reports, "student_totals_report"),
     (text_reports, "student_transcripts_report"),

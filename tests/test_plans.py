@@ -22,6 +22,7 @@ BATCH = [
     for n in (
         "split_score_lines", "invalid_score_lines", "short_line_rejects", "report_acceptance_counts",
         "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality", "course_retakes",
+        "relanding_summary",
     )
 ] + [text_reports.all_reports, ingest.ingest_grades]
 
@@ -60,6 +61,7 @@ def test_line_reports_share_one_scan_and_exchange(spark, tables_dir):
         line_checks.duplicate_lines,
         line_checks.relanding_changes,
         line_checks.course_retakes,
+        line_checks.relanding_summary,
         text_reports.all_reports,
         ingest.ingest_grades,
     ],

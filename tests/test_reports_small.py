@@ -252,3 +252,29 @@ def test_course_retakes_in_landing_order(spark):
         ("incoming/june.csv", 70),
         ("incoming/june.csv", 70),
     ]
+
+
+def test_relanding_summary_counts_corrections(spark):
+    hour = dt.timedelta(hours=1)
+    # Made-up landings of one file: the first copy, an identical resend, a
+    # copy with a corrected score and one new line, then an empty copy.
+    copies = [
+        (LANDED, ["math,Ann,55,女,20", "math,Bob,70,男,21", "header"]),
+        (LANDED + hour, ["math,Ann,55,女,20", "math,Bob,70,男,21", "header"]),
+        (LANDED + 3 * hour, ["math,Ann,65,女,20", "math,Bob,70,男,21", "header", "math,Cai,80,男,19"]),
+    ]
+    lines = None
+    for landed_at, texts in copies:
+        df = lines_df(spark, texts, file="incoming/m.csv", landed_at=landed_at)
+        lines = df if lines is None else lines.unionByName(df)
+    log = [(ts, 1) for ts, _ in copies] + [(LANDED + 5 * hour, 0)]
+    landings = spark.createDataFrame(
+        [("incoming/m.csv", ts, size, "t1") for ts, size in log],
+        "file STRING, landed_at TIMESTAMP, bytes BIGINT, uploader STRING",
+    )
+    got = sorted(normalise(r) for r in quality.relanding_summary(lines, landings).collect())
+    assert [r[4:] for r in got] == [
+        (2, 1.0, 1.0, 3, 0, 0, 0),
+        (3, 2.0, 3.0, 4, 2, 1, 1),
+        (4, 2.0, 5.0, 0, 0, 4, 0),
+    ]
