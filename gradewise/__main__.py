@@ -22,7 +22,7 @@ import json
 import logging
 import sys
 
-from gradewise.plans import exam_reports, incremental, ingest, line_checks, text_reports
+from gradewise.plans import exam_reports, history, incremental, ingest, line_checks, text_reports
 from gradewise.session import create_session
 from gradewise.sources.tables import read_landed_files, read_score_lines
 
@@ -54,6 +54,7 @@ QUERIES = {
         )
     },
     "ingest_grades": ingest.ingest_grades,
+    "course_stats_by_landing_day": history.course_stats_by_landing_day,
 }
 
 

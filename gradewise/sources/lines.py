@@ -8,6 +8,8 @@ offset is a different line and counts again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +50,19 @@ def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``n_fields`` and the five positional text fields to a table of lines."""
+    """Add ``n_fields`` and the five positional text fields to a table of lines.
+
+    Each line is split once. The lines pass an observation first (a count
+    of the lines split, under a name unique to this call) because Catalyst
+    does not push filters through one: a filter on the fields, such as
+    ``n_fields >= 3`` with a valid score, would otherwise be pushed below a
+    preceding de-duplication and re-split the line once for each condition
+    it tests, which more than doubled the cost of the ingest.
+    """
     fields = split_fields(F.col("line"))
+    counted = lines.observe(f"split_lines_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("lines"))
     return (
-        lines.withColumn("_fields", fields)
+        counted.withColumn("_fields", fields)
         .withColumn("n_fields", field_count(F.col("_fields")))
         .select(
             "*",

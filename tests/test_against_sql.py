@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gradewise.plans import exam_reports, ingest, line_checks, text_reports
+from gradewise.plans import exam_reports, history, ingest, line_checks, text_reports
 from tests.oracle import assert_same
 
 CASES = [
@@ -42,6 +42,7 @@ CASES = [
     (text_reports, "course_roster_report"),
     (text_reports, "all_reports"),
     (ingest, "ingest_grades"),
+    (history, "course_stats_by_landing_day"),
 ]
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from gradewise.plans import exam_reports, ingest, line_checks, text_reports
+from gradewise.plans import exam_reports, history, ingest, line_checks, text_reports
 from tests.oracle import normalise
 
 BATCH = [
@@ -24,7 +24,7 @@ BATCH = [
         "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality", "course_retakes",
         "relanding_summary",
     )
-] + [text_reports.all_reports, ingest.ingest_grades]
+] + [text_reports.all_reports, ingest.ingest_grades, history.course_stats_by_landing_day]
 
 
 def executed_plan(df) -> str:
