@@ -104,3 +104,51 @@ def test_lines_spread_on_the_whole_line_key_before_an_unbroadcast_join(spark, da
     spread = re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+", plan)
     assert spread is not None
     assert plan.index("SortMergeJoin") < spread.start()
+
+
+def test_a_file_holding_most_lines_is_split_at_the_join(spark):
+    """One file with 30 times the lines of all others: adaptive execution splits it."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from gradewise.sources.lines import current_lines
+
+    landed = F.lit(dt.datetime(2026, 11, 1)).cast("timestamp")
+    # Made-up lines: a hot file of 60,000 results and 200 small files.
+    hot = spark.range(60000).select(
+        F.lit("hot.csv").alias("file"),
+        landed.alias("landed_at"),
+        (F.col("id") * 20).alias("offset"),
+        F.concat(F.lit("math,s"), F.col("id").cast("string"), F.lit(",70,女,20")).alias("line"),
+    )
+    small = spark.range(2000).select(
+        F.concat(F.lit("f"), (F.col("id") % 200).cast("string"), F.lit(".csv")).alias("file"),
+        landed.alias("landed_at"),
+        F.col("id").alias("offset"),
+        F.concat(F.lit("art,c"), F.col("id").cast("string"), F.lit(",70,男,19")).alias("line"),
+    )
+    lines = hot.unionByName(small.unionByName(small))
+    expected = sorted(current_lines(lines).collect())
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = current_lines(lines)
+        plan = executed_plan(df)
+        assert "SortMergeJoin(skew=true)" in plan
+        assert sorted(df.collect()) == expected
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
