@@ -103,8 +103,16 @@ class LandingStore:
         )
 
     def commit(self, landings: DataFrame, batch: str) -> None:
-        """Record ``landings`` as ingested by ``batch``: the batch becomes visible."""
-        landings.select("file", "landed_at", F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(
+        """Record ``landings`` as ingested by ``batch``: the batch becomes visible.
+
+        The ledger rows are written in the landings' own partitions, so a
+        backfill of many landings is not funnelled through one task. A
+        commit cut short may leave only some of its ledger files: each
+        landing listed there is complete, because all of the batch's rows
+        were written before, and the landings left out are taken again by
+        the next run under a new batch id.
+        """
+        landings.select("file", "landed_at", F.lit(batch).alias("batch")).write.mode("append").parquet(
             self.ledger_path
         )
 
