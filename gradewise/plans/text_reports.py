@@ -70,14 +70,12 @@ def line_report(split: DataFrame, report: str, on_invalid: str = "drop") -> Data
 def current_split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current lines with their five text fields, field count and parsed score.
 
-    The lines are observed (``current_lines`` metric: the number of current
-    lines read). Filters are not pushed below an observation, so the reports
-    built on these lines keep their own field-count filters above it and
-    share one scan and one de-duplication exchange when run together.
+    Each line is split once (see :func:`gradewise.sources.lines.with_fields`),
+    so the reports built on these lines keep their own field-count filters
+    above the split, and share one scan and one de-duplication exchange when
+    run together.
     """
-    current = current_lines(read_score_lines(spark, tables_dir))
-    observed = current.observe("current_lines", F.count(F.lit(1)).alias("lines"))
-    return typed_fields(observed)
+    return typed_fields(current_lines(read_score_lines(spark, tables_dir)))
 
 
 def course_stats_report(spark: SparkSession, tables_dir: str, on_invalid: str = "drop") -> DataFrame:
