@@ -71,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
 
+    s = sub.add_parser("compact-store", help="write an incremental store's current state as a new store")
+    s.add_argument("--store", required=True)
+    s.add_argument("--into", required=True)
+
     s = sub.add_parser("line-reports", help="the six reports over the current lines, as text folders")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -113,6 +117,9 @@ def main(argv: list[str] | None = None) -> int:
             spark, read_landed_files(spark, args.tables), read_score_lines(spark, args.tables), args.store
         )
         result = counts.__dict__
+    elif args.command == "compact-store":
+        incremental.ScoreTableStore(spark, args.store).compact_into(args.into)
+        result = {"written": args.into}
     elif args.command == "line-reports":
         run = text_reports.write_line_reports(
             spark,

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.plans.ingest import IngestCounts, quarantined_rows, typed_rows
-from gradewise.plans.storage import join_path, list_children
+from gradewise.plans.storage import join_path, list_children, refuse_existing
 from gradewise.session import checkpoint_dir
 from gradewise.sources.lines import typed_fields
 
@@ -166,6 +166,25 @@ class ScoreTableStore(LandingStore):
             read=counts["read"], written=counts["read"] - counts["quarantined"], quarantined=counts["quarantined"]
         )
 
+    def compact_into(self, target_root: str) -> ScoreTableStore:
+        """Write this store's current state as a new store at ``target_root``.
+
+        The new store holds one batch: the visible typed rows and quarantine,
+        and a ledger of every landing this store has ingested, superseded
+        ones included, so they are still skipped when offered again.
+        Superseded rows are left behind, so reads no longer filter them. This
+        store is not changed; once readers use the new root, the old one can
+        be removed by whoever owns it. An existing ``target_root`` is refused.
+        """
+        refuse_existing(self.spark, [target_root])
+        checkpoint_dir(self.spark)
+        target = ScoreTableStore(self.spark, target_root)
+        batch = new_batch_id()
+        self.table().write.mode("errorifexists").parquet(join_path(target.rows_path, f"batch={batch}"))
+        self.quarantine().write.mode("errorifexists").parquet(join_path(target.quarantine_path, f"batch={batch}"))
+        target.commit(self.ledger().select("file", "landed_at").distinct(), batch)
+        return target
+
     def table(self) -> DataFrame:
         """The current typed score table (no batch column)."""
         return self.visible(self.rows_path, TYPED_SCHEMA).drop("batch")

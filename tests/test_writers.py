@@ -144,3 +144,23 @@ def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
     scan = scan[scan.index("PushedFilters") :]
     assert "GreaterThanOrEqual(landed_at," in scan and "LessThanOrEqual(landed_at," in scan
     assert sorted((r["file"], r["offset"]) for r in taken.collect()) == [("incoming/re.csv", 0), ("incoming/re.csv", 17)]
+
+
+def test_compacted_store_keeps_the_current_state(spark, scratch, tables_dir):
+    store = ScoreTableStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}"))
+    lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
+    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
+    store.ingest(landings.where("landed_at < timestamp'2026-11-02'"), lines)
+    store.ingest(landings, lines)
+    target_root = os.path.join(scratch, f"compact-{uuid.uuid4().hex[:8]}")
+    compacted = store.compact_into(target_root)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(compacted.table()) == rows(store.table())
+    assert rows(compacted.quarantine()) == rows(store.quarantine())
+    assert compacted.table().count() < store.batch_rows(store.rows_path, "file STRING, landed_at TIMESTAMP").count()
+    assert compacted.ingest(landings, lines).read == 0
+    with pytest.raises(FileExistsError):
+        store.compact_into(target_root)
