@@ -11,9 +11,12 @@ retracts a re-landed file's older contribution exactly.
 
 The partials are combined map-side inside each micro-batch and are far
 smaller than the lines for the course-keyed reports; the refresh reads the
-partials, not the lines. Results are written as a new snapshot per batch
-(``result/batch=<id>``) and the newest committed snapshot is the current
-table.
+partials, not the lines. Only the report keys a batch touches are
+recombined: the keys in its new partials and in the partials of the landings
+it supersedes. The rows of every other key are carried over from the
+previous snapshot. After an interrupted batch the next one recombines every
+key. Results are written as a new snapshot per batch (``result/batch=<id>``),
+and the newest logged snapshot is the current table.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ class StreamReport:
     partial_schema: str
     partial: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
+    #: Columns identifying a result row; never null in the partials. The
+    #: combine must compute each key's row from that key's partials alone.
+    key: tuple[str, ...]
 
 
 def _course_stats_partial(split: DataFrame) -> DataFrame:
@@ -118,24 +124,28 @@ STREAM_REPORTS = {
         _KEY + "course STRING, max_score INT, min_score INT, total BIGINT, rows BIGINT, batch STRING",
         _course_stats_partial,
         _course_stats_combine,
+        ("course",),
     ),
     "student_totals": StreamReport(
         "student_totals",
         _KEY + "name STRING, score INT, n BIGINT, batch STRING",
         _student_totals_partial,
         _student_totals_combine,
+        ("name",),
     ),
     "score_ties": StreamReport(
         "score_ties",
         _KEY + "course STRING, score STRING, n BIGINT, batch STRING",
         _score_ties_partial,
         _score_ties_combine,
+        ("course", "score"),
     ),
     "gender_roster": StreamReport(
         "gender_roster",
         _KEY + "gender STRING, name STRING, batch STRING",
         _gender_roster_partial,
         _gender_roster_combine,
+        ("gender",),
     ),
 }
 
@@ -158,20 +168,45 @@ class ReportStore(LandingStore):
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Add the partials of the new landings in ``lines`` and refresh the result."""
         checkpoint_dir(self.spark)
+        stale = self._result_is_stale()
         pending = self.pending(lines.select("file", "landed_at")).checkpoint(eager=True)
         if pending.isEmpty():
-            if self._result_is_stale():
+            if stale:
                 self.refresh(batch)
             return
-        partial = self.report.partial(typed_fields(self.lines_of(pending, lines)))
-        partial.write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
+        partial_path = join_path(self.rows_path, f"batch={batch}")
+        self.report.partial(typed_fields(self.lines_of(pending, lines))).write.mode("errorifexists").parquet(
+            partial_path
+        )
+        touched = None if stale else self._touched_keys(pending, partial_path)
         self.commit(pending, batch)
-        self.refresh(batch)
-
-    def refresh(self, batch: str) -> None:
-        """Write the result over the current partials as snapshot ``batch``, then log it."""
+        self.refresh(batch, touched)
+
+    def _touched_keys(self, pending: DataFrame, partial_path: str) -> DataFrame:
+        """Keys of the new partials and of the partials the pending landings supersede."""
+        key = list(self.report.key)
+        superseded = self.current_landings().join(pending.select("file").distinct(), "file", "left_semi")
+        old = self.batch_rows(self.rows_path, self.rows_schema).join(
+            superseded, ["file", "landed_at", "batch"], "left_semi"
+        )
+        new = self.spark.read.schema(self.rows_schema).parquet(partial_path)
+        return new.select(*key).unionByName(old.select(*key)).distinct().checkpoint(eager=True)
+
+    def refresh(self, batch: str, touched: DataFrame | None = None) -> None:
+        """Write the result as snapshot ``batch``, then log it.
+
+        With ``touched`` keys and a previous snapshot, only those keys are
+        recombined from the current partials; otherwise every key is.
+        """
         parts = self.visible(self.rows_path, self.rows_schema)
-        self.report.combine(parts).write.mode("errorifexists").parquet(join_path(self.result_path, f"batch={batch}"))
+        if touched is None or not list_children(self.spark, self.result_log_path):
+            result = self.report.combine(parts)
+        else:
+            key = list(self.report.key)
+            changed = self.report.combine(parts.join(touched, key, "left_semi"))
+            kept = self.result().join(touched, key, "left_anti")
+            result = kept.unionByName(changed)
+        result.write.mode("errorifexists").parquet(join_path(self.result_path, f"batch={batch}"))
         self.spark.createDataFrame([(batch,)], "batch STRING").write.mode("append").parquet(self.result_log_path)
 
     def _result_is_stale(self) -> bool:

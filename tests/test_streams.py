@@ -1,0 +1,54 @@
+"""Report stores fed batch by batch: re-landings retract, redeliveries and late copies change nothing."""
+
+import datetime as dt
+import os
+import uuid
+from collections import Counter
+
+import pytest
+
+from gradewise.operators import reports
+from gradewise.plans.text_reports import report_rows
+from gradewise.sources.lines import current_lines, typed_fields
+from gradewise.streaming.report_streams import STREAM_REPORTS, ReportStore
+from tests.oracle import normalise
+from tests.test_reports_small import lines_df
+
+T0 = dt.datetime(2026, 11, 1, 8, 0, 0)
+HOUR = dt.timedelta(hours=1)
+
+# Made-up score files: a.csv lands again without Bob and with a new score
+# for Ann, b.csv is delivered twice, and an older copy of a.csv arrives last.
+BATCHES = [
+    [("a.csv", T0, ["math,Ann,50,女,20", "math,Bob,70,男,21", "math,Eve,70,女,20"]), ("b.csv", T0, ["art,Cai,80,男,19"])],
+    [("a.csv", T0 + HOUR, ["math,Ann,70,女,20", "math,Eve,70,女,20"]), ("c.csv", T0 + HOUR, ["chem,Dee,90,女,22"])],
+    [("b.csv", T0, ["art,Cai,80,男,19"])],
+    [("a.csv", T0 - HOUR, ["math,Zed,10,男,30", "math,Ann,10,女,20"])],
+    [("d.csv", T0 + 2 * HOUR, ["art,Ann,80,女,20", "bad line", "art,Eve,x,女,20"])],
+]
+
+
+def batch_lines(spark, landings):
+    parts = [lines_df(spark, texts, file=file, landed_at=landed_at) for file, landed_at, texts in landings]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def expected(report, lines):
+    g = report_rows(typed_fields(current_lines(lines)), report, "drop")
+    result = getattr(reports, report)(g)
+    return result.drop("names") if report in ("score_ties", "gender_roster") else result
+
+
+@pytest.mark.parametrize("report", sorted(STREAM_REPORTS))
+def test_store_follows_every_batch(spark, scratch, report):
+    store = ReportStore(spark, os.path.join(scratch, f"{report}-{uuid.uuid4().hex[:8]}"), STREAM_REPORTS[report])
+    delivered = None
+    for i, landings in enumerate(BATCHES):
+        lines = batch_lines(spark, landings)
+        delivered = lines if delivered is None else delivered.unionByName(lines)
+        store.apply(lines, f"b{i:04d}")
+        got = Counter(map(normalise, store.result().collect()))
+        assert got == Counter(map(normalise, expected(report, delivered).collect())), (report, i)
