@@ -91,6 +91,9 @@ def course_stats_by_landing_day(lines: DataFrame) -> DataFrame:
     count, as in the course statistics report. Columns: day DATE, course,
     max_score, min_score, avg_score DOUBLE, n_scores BIGINT. A course has a
     row on every landing day on which it has a current score.
+
+    Building the DataFrame runs one small job: counting the landing days
+    (a scan of ``file`` and ``landed_at``) fixes the number of block levels.
     """
     unique = lines.select("file", "landed_at", "offset", "line").distinct()
     landings = lines.select("file", "landed_at").distinct()
@@ -106,7 +109,9 @@ def course_stats_by_landing_day(lines: DataFrame) -> DataFrame:
     )
     spans = partials.join(_current_intervals(landings, days, n_days), ["file", "landed_at"])
     blocks = (
-        spans.select("course", "first", "end", "max_score", "min_score", "total", "rows", F.explode(_blocks(levels)).alias("b"))
+        spans.select(
+            "course", "first", "end", "max_score", "min_score", "total", "rows", F.explode(_blocks(levels)).alias("b")
+        )
         .groupBy("course", F.col("b.level").alias("level"), F.col("b.block").alias("block"))
         .agg(
             F.max("max_score").alias("max_score"),

@@ -12,7 +12,10 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 # Made-up line material for the test: commas, signs, digits (ASCII and
 # full-width), spaces, a carriage return and a CJK character.
-PIECES = [",", ",", ",", "", "0", "7", "9", "-", "+", " ", "\r", "９", "男", "a", "2147483648", "2147483647", "-2147483648"]
+PIECES = [
+    ",", ",", ",", "", "0", "7", "9", "-", "+", " ", "\r", "９", "男", "a",
+    "2147483648", "2147483647", "-2147483648",
+]
 
 
 def java_split(line: str) -> list[str]:
