@@ -187,9 +187,14 @@ def transcript_runs(g: DataFrame) -> DataFrame:
 
 
 def score_tie_runs(g: DataFrame) -> DataFrame:
-    """Per (course, score) with two or more rows: ``n_students`` and sorted name runs."""
+    """Per (course, score) with two or more rows: ``n_students`` and sorted name runs.
+
+    The runs are counted per (course, name, score), the same aggregate the
+    course roster starts from, so when both reports read the same rows Spark
+    computes that shuffle once and reuses it.
+    """
     g = complete_rows(g, REPORT_COLUMNS["score_ties"])
-    runs = count_runs(g, ["course", "score"], ["name"]).groupBy("course", "score").agg(
+    runs = count_runs(g, ["course"], ["name", "score"]).groupBy("course", "score").agg(
         F.sum(RUN_COUNT).alias("n_students"),
         F.sort_array(F.collect_list(F.struct("name", RUN_COUNT))).alias(RUNS),
     )
