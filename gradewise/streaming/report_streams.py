@@ -5,8 +5,8 @@ lands again its older lines stop counting, so a course maximum can fall and
 a tie can disappear. The streams therefore keep, per landing, the landing's
 *partial aggregate* for the report (for course statistics one row per course
 in the file with max, min, sum and count), in a landing-keyed store (see
-:mod:`gradewise.plans.incremental`). After every micro-batch the result is
-re-derived from the partials of each file's current landing only, which
+:mod:`gradewise.plans.incremental`). After every micro-batch the result rows
+are re-derived from the partials of each file's current landing only, which
 retracts a re-landed file's older contribution exactly.
 
 The partials are combined map-side inside each micro-batch and are far
