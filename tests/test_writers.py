@@ -164,3 +164,27 @@ def test_compacted_store_keeps_the_current_state(spark, scratch, tables_dir):
     assert compacted.ingest(landings, lines).read == 0
     with pytest.raises(FileExistsError):
         store.compact_into(target_root)
+
+
+def test_command_line_runs_a_query_an_ingest_and_a_compaction(spark, scratch, tables_dir):
+    from gradewise.__main__ import main
+    from gradewise.plans import line_checks
+    from gradewise.session import recommended_conf
+
+    saved = {k: spark.conf.get(k, None) for k in recommended_conf() if spark.conf.isModifiable(k)}
+    run = os.path.join(scratch, f"cli-{uuid.uuid4().hex[:8]}")
+    try:
+        out = os.path.join(run, "relanding_summary")
+        assert main(["query", "relanding_summary", "--tables", tables_dir, "--out", out]) == 0
+        expected = sorted(tuple(r) for r in line_checks.relanding_summary(spark, tables_dir).collect())
+        assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == expected
+        store, compact = os.path.join(run, "store"), os.path.join(run, "compact")
+        assert main(["ingest-incremental", "--tables", tables_dir, "--store", store]) == 0
+        assert main(["compact-store", "--store", store, "--into", compact]) == 0
+        assert ScoreTableStore(spark, compact).table().count() == ingest.ingest_grades(spark, tables_dir).count()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
