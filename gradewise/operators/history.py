@@ -81,11 +81,13 @@ def _enclosing_blocks(levels: int) -> Column:
     )
 
 
-def course_stats_by_landing_day(lines: DataFrame) -> DataFrame:
+def course_stats_by_landing_day(lines: DataFrame, landings: DataFrame | None = None) -> DataFrame:
     """Per landing day and course: max, min, truncated mean and number of scores.
 
-    ``lines`` are raw score lines (``file, landed_at, offset, line``); a file's
-    landings are those present in them. At the end of each landing day the
+    ``lines`` are raw score lines (``file, landed_at, offset, line``). A
+    file's landings come from ``landings`` when given (the landing log, so a
+    landing without lines empties its file from its day on), else from the
+    lines themselves. At the end of each landing day the
     current lines are those of each file's latest landing so far, with
     redeliveries removed; lines with at least three fields and a valid score
     count, as in the course statistics report. Columns: day DATE, course,
@@ -96,7 +98,7 @@ def course_stats_by_landing_day(lines: DataFrame) -> DataFrame:
     (a scan of ``file`` and ``landed_at``) fixes the number of block levels.
     """
     unique = lines.select("file", "landed_at", "offset", "line").distinct()
-    landings = lines.select("file", "landed_at").distinct()
+    landings = (landings if landings is not None else lines).select("file", "landed_at").distinct()
     days = landing_days(landings)
     n_days = days.count()
     levels = max(1, n_days.bit_length())

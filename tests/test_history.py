@@ -63,3 +63,17 @@ def test_statistics_follow_relandings_day_by_day(spark):
         (d[4], "art", 80, 80, 80.0, 1),
         (d[4], "math", 20, -1, 9.0, 2),
     ]
+
+
+def test_an_empty_landing_in_the_log_empties_its_file(spark):
+    # Made-up landings: a.csv lands with two scores, then lands empty a day
+    # later (only the landing log knows), while b.csv stays.
+    data = lines(spark, [("a.csv", T0, ["math,Ann,50,女,20", "math,Bob,70,男,21"]), ("b.csv", T0, ["math,Cai,90,男,19"])])
+    log = spark.createDataFrame(
+        [("a.csv", T0, 10, "t1"), ("b.csv", T0, 10, "t1"), ("a.csv", T0 + DAY, 0, "t1")],
+        "file STRING, landed_at TIMESTAMP, bytes BIGINT, uploader STRING",
+    )
+    got = sorted(normalise(r) for r in history.course_stats_by_landing_day(data, log).collect())
+    assert got == [(T0.date(), "math", 90, 50, 70.0, 3), ((T0 + DAY).date(), "math", 90, 90, 90.0, 1)]
+    lines_only = sorted(normalise(r) for r in history.course_stats_by_landing_day(data).collect())
+    assert lines_only == [(T0.date(), "math", 90, 50, 70.0, 3)]
