@@ -36,11 +36,16 @@ def generate_grades(
     """A typed score table of ``n_students * len(courses)`` rows."""
     ids = spark.range(0, n_students, numPartitions=partitions) if partitions else spark.range(0, n_students)
     student = F.col("id")
+
+    def pick(values: Sequence[str], field: str) -> Column:
+        position = (_draw(seed, field, student) % len(values) + 1).cast("int")
+        return F.element_at(F.array(*[F.lit(v) for v in values]), position)
+
     people = ids.select(
         student,
         F.concat(F.lit("stu_"), student.cast("string")).alias("name"),
-        F.element_at(F.array(*[F.lit(g) for g in GENDERS]), (_draw(seed, "gender", student) % len(GENDERS) + 1).cast("int")).alias("gender"),
-        F.element_at(F.array(*[F.lit(a) for a in AGES]), (_draw(seed, "age", student) % len(AGES) + 1).cast("int")).alias("age"),
+        pick(GENDERS, "gender").alias("gender"),
+        pick(AGES, "age").alias("age"),
     )
     taken = people.withColumn("course", F.explode(F.array(*[F.lit(c) for c in courses])))
     score = (_draw(seed, "score", F.col("id"), F.col("course")) % 101).cast("int")
