@@ -24,6 +24,7 @@ import sys
 
 from gradewise.plans import exam_reports, history, incremental, ingest, line_checks, text_reports
 from gradewise.session import create_session
+from gradewise.streaming.report_streams import STREAM_REPORTS
 from gradewise.sources.tables import read_landed_files, read_score_lines
 
 #: Batch queries by name, each a function of (spark, tables_dir).
@@ -87,10 +88,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
 
-    for name, help_text in (("stream-ingest", "keep the typed table current"), ("stream-report", "keep a report current")):
+    streams = (("stream-ingest", "keep the typed table current"), ("stream-report", "keep a report current"))
+    for name, help_text in streams:
         s = sub.add_parser(name, help=help_text)
         if name == "stream-report":
-            s.add_argument("--report", required=True, choices=["course_stats", "student_totals", "score_ties", "gender_roster"])
+            s.add_argument("--report", required=True, choices=sorted(STREAM_REPORTS))
         s.add_argument("--landing", required=True)
         s.add_argument("--store", required=True)
         s.add_argument("--checkpoint", required=True)
