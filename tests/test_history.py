@@ -77,3 +77,18 @@ def test_an_empty_landing_in_the_log_empties_its_file(spark):
     assert got == [(T0.date(), "math", 90, 50, 70.0, 3), ((T0 + DAY).date(), "math", 90, 90, 90.0, 1)]
     lines_only = sorted(normalise(r) for r in history.course_stats_by_landing_day(data).collect())
     assert lines_only == [(T0.date(), "math", 90, 50, 70.0, 3)]
+
+
+def test_last_day_equals_the_course_statistics_of_the_current_lines(spark, data_root):
+    import os
+
+    from gradewise.operators import reports
+    from gradewise.plans import history as history_plans
+    from gradewise.plans.text_reports import current_split_lines, report_rows
+
+    tables_dir = os.path.join(data_root, "odd")
+    by_day = history_plans.course_stats_by_landing_day(spark, tables_dir)
+    last = by_day.agg(F.max("day")).first()[0]
+    got = by_day.where(F.col("day") == last).select("course", "max_score", "min_score", "avg_score")
+    current = reports.course_stats(report_rows(current_split_lines(spark, tables_dir), "course_stats"))
+    assert sorted(map(normalise, got.collect())) == sorted(map(normalise, current.collect()))
