@@ -1,0 +1,28 @@
+"""Tables dealt to tasks in the order of a key, with bounds read once from all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FIRST = -(2**63)
+
+
+def part_count(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_bounds(df: DataFrame, key: str, parts: int) -> list[int]:
+    """At most ``parts - 1`` rising values of the long column ``key`` that cut all rows into parts of about one size."""
+    shares = [i / parts for i in range(1, parts)]
+    if not shares:
+        return []
+    found = df.agg(F.percentile_approx(key, F.array(*map(F.lit, shares)), F.lit(max(10_000, 20 * parts)))).first()[0]
+    return sorted(set(found or []))
+
+
+def part_of(key: Column, bounds: list[int]) -> Column:
+    """The number of bounds up to ``key``: equal keys share a part, and parts follow the order of the key."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*(F.lit(b).cast("long") for b in bounds)), lambda b: b <= key))
