@@ -19,7 +19,11 @@ execution merges the partitions of the far smaller report aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_conf() -> dict[str, str]:
@@ -57,9 +61,10 @@ def create_session(app_name: str = "gradewise", master: str | None = None, **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write there. A missing
-    setting is an error rather than a silent fallback to a local folder,
-    which executors on other machines could not read.
+    Jobs that cut lineage or keep streaming state write there. Without the
+    setting, a local session (one machine, one process) gets a new folder of
+    its own; on a cluster a missing setting is an error, because executors on
+    other machines could not read a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -67,6 +72,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not re.fullmatch(r"local(\[[^,\]]*(,[^,\]]*)?\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="gradewise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the checkpoint folder, and read back.
+
+    Cuts the lineage with files that every executor can read, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
