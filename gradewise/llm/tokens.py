@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
 import pyarrow as pa
 import regex
 
@@ -15,7 +15,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 #: Words, and parts of words, that a worker process remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 ODD_SPACE = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: How byte-level BPE vocabularies cut text before merging.
@@ -29,6 +29,34 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Words(dict):
+    """The ids of each word together with the space before it, as little-endian 32-bit numbers."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.merges = Tokenizer.from_file(path).model.tokenize
+        self.letters = byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            ids = self.merged(" " + word)
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)  # white space beside the space: it has to be cut with the rest of the text
+        else:
+            ids = self.cut(" " + word)
+        self[word] = ids
+        return ids
+
+    def merged(self, part: str) -> bytes:
+        ids = [token.id for token in self.merges(part.encode().decode("latin-1").translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def cut(self, text: str) -> bytes:
+        return b"".join([self[part[1:]] if part[0] == " " and part[1:].isalpha() else self.merged(part) for part in PARTS.findall(text)])
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, each distinct word once.
 
@@ -39,33 +67,16 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        self.words = Words(path)
 
-        self.model = Tokenizer.from_file(path).model
-        self.letters = byte_letters()
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.cut(text) for text in texts]
+    def encode(self, text: str) -> bytes:
         if len(self.words) > REMEMBERED:
-            self.words = {}
-        if len(self.parts) > REMEMBERED:
-            self.parts = {}
-        for word in set().union(*cut).difference(self.words):
-            self.words[word] = b"".join([self.parts.get(part) or self.merge(part) for part in PARTS.findall(word)])
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
-
-    def merge(self, part: str) -> bytes:
-        letters = part.encode().decode("latin-1").translate(self.letters)
-        ids = self.parts[part] = np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
-        return ids
-
-    @staticmethod
-    def cut(text: str) -> list[str]:
-        if "\0" in text or ODD_SPACE.search(text):
-            return WORD_START.split(text)
-        return text.replace(" ", "\0 ").split("\0")
+            self.words.clear()
+        first, *others = text.split(" ")
+        try:
+            return self.words.cut(first) + b"".join(map(self.words.__getitem__, others))
+        except KeyError:
+            return self.words.cut(text)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -81,4 +92,5 @@ def encoder(path: str) -> Encoder:
 def encoded(column: pa.Array, path: str) -> list[bytes]:
     """The ids of every text, each followed by the end id 0; null is empty text."""
     end = b"\0\0\0\0"
-    return [ids + end for ids in encoder(path).encode([text or "" for text in column.to_pylist()])]
+    encode = encoder(path).encode
+    return [encode(text or "") + end for text in column.to_pylist()]
