@@ -4,7 +4,8 @@ A passage of ``SPAN`` bytes is repeated if the same bytes also start somewhere
 in a document with a smaller doc_id. Suffixes are compared as in a suffix
 array that is sorted bucket by bucket, but only where it matters:
 
-1. Every document is represented by the suffixes at its anchors, the q-grams
+0. Whole copies of an earlier document go at once.
+1. Every other document is represented by the suffixes at its anchors, the q-grams
    whose hash is smallest among those in some passage around them. Equal
    passages have equal anchors at equal places, so repeated ones meet in the
    anchor's initial q-gram bucket. Buckets of one document are settled.
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm.batches import Rolling, mixed, text_slices
+from gradewise.llm.batches import Rolling, mixed, text_bytes, text_slices
 
 SPAN, GRAM = 50, 20
 #: Places of an anchor in the passages that hold it.
@@ -47,68 +48,94 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - step)], values[width - step :]) if width > step else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, row and q-gram hash of every anchor of these texts."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Position, row and q-gram hash of every anchor of these texts; and the smallest hash in each passage, by its start."""
     if len(data) < SPAN:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     grams = Rolling(data).grams(GRAM)
     low = _sliding(grams, PLACES, np.minimum)  # one for each passage, by its start
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(low)]
     low[np.arange(len(low)) + SPAN > ends] = 0  # reaches into the next text
     held = np.concatenate([np.zeros(PLACES - 1, np.uint64), low, np.zeros(PLACES - 1, np.uint64)])
     at = np.flatnonzero((_sliding(held, PLACES, np.maximum)[: len(grams)] == grams) & (grams > 0))
-    return at, np.searchsorted(offsets, at, "right") - 1, grams[at]
+    return at, np.searchsorted(offsets, at, "right") - 1, grams[at], low
+
+
+def _bucket(gram: np.ndarray) -> np.ndarray:
+    """48 bits name a bucket; a few that share a name do no harm, and the rows pack better."""
+    return gram >> np.uint64(16)
 
 
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the texts in ``doc``, beside the other columns."""
+    flat = (b.append_column("text", b.column("doc").field("text")) for b in batches)
+    return text_slices(flat, "text")
+
+
 def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, data, offsets in text_slices(batches, "text"):
-        _, row, gram = anchors(data, offsets)
-        _, first = np.unique(mixed(gram + row.astype(np.uint64) * ODD), return_index=True)
-        yield pa.RecordBatch.from_arrays([_longs(gram[first]), part.column("place").take(pa.array(row[first])), part.column("key").take(pa.array(row[first]))], names=["gram", "place", "key"])
+    for part, data, offsets in _texts(batches):
+        _, row, gram, _ = anchors(data, offsets)
+        gram = _bucket(gram)
+        keep = _listed(part.column("first"), part.column("key").to_numpy())[row]
+        row, gram = row[keep], gram[keep]
+        _, one = np.unique(mixed(gram + row.astype(np.uint64) * ODD), return_index=True)
+        yield pa.RecordBatch.from_arrays([part.column("place").take(pa.array(row[one])), _longs(gram[one])], names=["place", "gram"])
+
+
+def _listed(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in its row's list; a null list is empty."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    found = np.zeros(len(lists), bool)
+    found[row[lists.flatten().to_numpy() == values[row]]] = True
+    return found
 
 
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows, sorted by gram, whose gram has other documents too."""
-    last: tuple[int, int, int] | None = None  # a gram of one document so far
+    last: tuple[int, int] | None = None  # a gram of one document so far
     shared: int | None = None  # the last gram, if it has two documents
     for batch in batches:
         if not batch.num_rows:
             continue
-        gram, place, key = (batch.column(i).to_numpy() for i in range(3))
+        place, gram = (batch.column(i).to_numpy() for i in range(2))
         if last:
-            gram, place, key = (np.concatenate([[value], column]) for value, column in zip(last, (gram, place, key), strict=True))
+            place, gram = (np.concatenate([[value], column]) for value, column in zip(last, (place, gram), strict=True))
         starts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
         sizes = np.diff(np.concatenate([starts, [len(gram)]]))
         several = np.minimum.reduceat(place, starts) != np.maximum.reduceat(place, starts)
         several[0] |= shared == gram[0]
-        last = None if several[-1] else (int(gram[-1]), int(place[-1]), int(key[-1]))
+        last = None if several[-1] else (int(place[-1]), int(gram[-1]))
         shared = int(gram[-1]) if several[-1] else None
         kept = np.repeat(several, sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (gram, place, key)], names=["gram", "place", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(place[kept]), pa.array(gram[kept])], names=["place", "gram"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors in shared buckets, with the text around them."""
-    flat = (pa.RecordBatch.from_arrays([b.column("doc").field("text"), b.column("place"), b.column("key"), b.column("grams")], names=["text", "place", "key", "grams"]) for b in batches)
-    for part, data, offsets in text_slices(flat, "text"):
-        at, row, gram = anchors(data, offsets)
-        grams = part.column("grams").fill_null([])
+    for part, data, offsets in _texts(b.filter(b.column("grams").is_valid()) for b in batches):
+        at, row, full, low = anchors(data, offsets)
+        gram = _bucket(full)
+        grams = part.column("grams")
         own = np.repeat(np.arange(len(grams)), grams.value_lengths().to_numpy()).astype(np.uint64)
         shared = mixed(grams.flatten().to_numpy().astype(np.int64).view(np.uint64) + own * ODD)
         kept = np.isin(mixed(gram + row.astype(np.uint64) * ODD), shared)
         at, row, gram = at[kept], row[kept], gram[kept]
-        lead, tail = np.minimum(at - offsets[row], LEAD), np.minimum(offsets[row + 1] - at, SPAN)
+        # The passages that chose this anchor are neighbours: the text from the first one's start to the last one's end.
+        start = at[:, None] + np.arange(-LEAD, 1)[None]
+        chose = (start >= 0) & (start < len(low))
+        chose[chose] = low[start[chose]] == np.broadcast_to(full[kept][:, None], chose.shape)[chose]
+        lead, tail = LEAD - chose.argmax(axis=1), SPAN - chose[:, ::-1].argmax(axis=1)
         column = np.arange(AROUND)[None] - LEAD
         around = np.where((column >= -lead[:, None]) & (column < tail[:, None]), data[np.clip(at[:, None] + column, 0, max(len(data) - 1, 0))] if len(data) else 0, 0).astype(np.uint8)
         text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, AROUND * (len(at) + 1), AROUND, dtype=np.int32)), pa.py_buffer(around.tobytes())])
         rows = pa.array(row)
         yield pa.RecordBatch.from_arrays(
-            [_longs(gram), part.column("place").take(rows), part.column("key").take(rows), pa.array((at - offsets[row]).astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(tail.astype(np.int32)), text],
-            names=["gram", "place", "key", "at", "lead", "tail", "around"],
+            [part.column("place").take(rows), part.column("key").take(rows), _longs(gram), pa.array((at - offsets[row]).astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(tail.astype(np.int32)), text],
+            names=["place", "key", "gram", "at", "lead", "tail", "around"],
         )
 
 
@@ -130,7 +157,7 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
         return pa.RecordBatch.from_arrays([pa.array(place), pa.array(key), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), passages], names=["place", "key", "start", "end", "passage"])
 
     def undecided(rows: list[np.ndarray]) -> pa.RecordBatch:
-        gram, place, key, at, lead, tail, around = rows
+        place, key, gram, at, lead, tail, around = rows
         passage, there = _passages(gram, lead, tail, around)
         row, before = np.nonzero(there)
         return ranges(place[row], key[row], at[row] - before, at[row] - before + SPAN, passage[row, before])
@@ -139,10 +166,10 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
         for low in range(0, whole.num_rows, 10_000):
             batch = whole.slice(low, 10_000)
             rows = [batch.column(i).to_numpy() for i in range(6)]
-            rows[0] = rows[0].view(np.uint64)
-            rows.append(np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8).reshape(-1, AROUND))
+            rows[2] = rows[2].view(np.uint64)
+            rows.append(text_bytes(batch.column("around"))[0].reshape(-1, AROUND))
             if crowded is not None:
-                own = rows[0] == crowded
+                own = rows[2] == crowded
                 if own.any():
                     yield undecided([c[own] for c in rows])
                     rows = [c[~own] for c in rows]
@@ -153,7 +180,7 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
             if old is not None:
                 new = np.concatenate([np.zeros(len(old[0]), bool), new])
                 rows = [np.concatenate(pair) for pair in zip(old, rows, strict=True)]
-            gram, place, key, at, lead, tail, around = rows
+            place, key, gram, at, lead, tail, around = rows
             n = len(gram)
             line = np.arange(n) * AROUND
             same = mixed(Rolling(around.ravel()).ranges(line, line + AROUND) + gram * ODD + (lead * 64 + tail).astype(np.uint64))
@@ -170,8 +197,10 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
                 passage[~there] = 0
                 _, one, of = np.unique(passage, return_index=True, return_inverse=True)
                 found = there & (place[rest][:, None] > place[rest][one // PLACES][of.reshape(passage.shape)]) & new[rest][:, None]
-                row, before = np.nonzero(found)
-                yield ranges(place[rest][row], key[rest][row], at[rest][row] - before, at[rest][row] - before + SPAN)
+                edge = np.diff(found, axis=1, prepend=False, append=False)
+                row, before = (c.reshape(-1, 2) for c in np.nonzero(edge))  # where each run of passages begins and ends
+                row = rest[row[:, 0]]
+                yield ranges(place[row], key[row], at[row] - before[:, 1] + 1, at[row] - before[:, 0] + SPAN)
             last = np.sort(first[gram[first] == gram[-1]])
             old = [c[last] for c in rows]
             if len(last) > held:
@@ -200,58 +229,71 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame, held: int = HELD) -> DataFrame:
-    """Byte ranges to remove, as ``start`` and ``end`` in lists per document.
+    """For each ``place``, a list of ``key``, ``start`` and ``end``: the byte ranges to remove from its text.
 
     ``docs`` has ``doc``, a struct with the text, ``place`` (its doc_id) and
-    ``key`` (a hash of the text, which tells rows of one doc_id apart).
+    ``key`` (a hash of the text, which tells rows of one doc_id apart). An
+    entry that starts at -1 says that no earlier document has the same text;
+    without one, the whole text is a copy.
     """
-    names = docs.select(F.col("doc.text").alias("text"), "place", "key").where("place is not null")
-    grams = names.mapInArrow(_document_grams, "gram long, place long, key long")
-    shared = grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, "gram long, place long, key long")
-    lists = shared.groupBy("place", "key").agg(F.collect_set("gram").alias("grams"))
-    columns = "gram long, place long, key long, at int, lead int, tail int, around binary"
-    around = docs.join(lists, ["place", "key"], "left").select("doc", "place", "key", "grams").mapInArrow(_surroundings, columns)
+    texts = docs.where("place is not null").groupBy("key", F.octet_length("doc.text").alias("size")).agg(F.min("place").alias("place"))
+    firsts = texts.groupBy("place").agg(F.collect_set("key").alias("first"))
+    grams = docs.join(firsts, "place", "left").select("doc", "place", "key", "first").mapInArrow(_document_grams, "place long, gram long")
+    shared = grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, "place long, gram long")
+    lists = shared.groupBy("place").agg(F.collect_set("gram").alias("grams"))
+    columns = "place long, key long, gram long, at int, lead int, tail int, around binary"
+    around = docs.join(lists, "place", "left").select("doc", "place", "key", "grams").mapInArrow(_surroundings, columns)
     ranges = "place long, key long, start int, end int"
     refined = around.repartition("gram").sortWithinPartitions("gram", "place").mapInArrow(partial(_refined, held=held), f"{ranges}, passage long")
-    dealt = refined.withColumn("bucket", F.coalesce("passage", F.xxhash64("place", "start"))).repartition("bucket").sortWithinPartitions("passage", "place")
+    dealt = refined.repartition(F.coalesce("passage", F.xxhash64("place"))).sortWithinPartitions("passage", "place")
     settled = dealt.select("place", "key", "start", "end", "passage").mapInArrow(_settled, ranges)
-    return settled.groupBy("place", "key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-
-
-def _kept(size: int, ranges: list[dict] | None) -> np.ndarray:
-    """Which bytes of a text stay."""
-    change = np.zeros(size + 1, np.int64)
-    if ranges:
-        np.add.at(change, [r["start"] for r in ranges], 1)
-        np.add.at(change, [r["end"] for r in ranges], -1)
-    return np.cumsum(change[:size]) == 0
+    marks = texts.select("place", "key", F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    return settled.union(marks).groupBy("place").agg(F.collect_list(F.struct("key", "start", "end")).alias("ranges"))
+
+
+def _staying(part: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes of these texts stay."""
+    ranges, keys = part.column("ranges"), part.column("key").to_numpy()
+    row = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
+    entry = ranges.flatten()
+    key, start, end = (entry.field(i).to_numpy() for i in range(3))
+    own = key == keys[row]
+    copy = part.column("place").is_valid().to_numpy(zero_copy_only=False) & (np.diff(offsets) >= SPAN)
+    copy[row[own & (start < 0)]] = False
+    found = own & (start >= 0)
+    change = np.zeros(offsets[-1] + 1, np.int64)
+    np.add.at(change, offsets[row[found]] + start[found], 1)
+    np.add.at(change, offsets[row[found]] + end[found], -1)
+    np.add.at(change, offsets[:-1][copy], 1)
+    np.add.at(change, offsets[1:][copy], -1)
+    return np.cumsum(change[:-1]) == 0
 
 
 def _cut(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-    for every in batches:
-        for low in range(0, every.num_rows, 500):
-            batch = every.slice(low, 500)
-            doc = batch.column("doc")
-            texts, numbers, digests = [], [], []
-            for text, ranges in zip(doc.field("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                stays = _kept(len(data), ranges)
-                kept = data[stays].tobytes()
-                spans = int((~stays & np.concatenate([[True], stays[:-1]])[: len(stays)]).sum())
-                numbers.append((len(data), len(data) - len(kept), spans))
-                digests.append(sha256(kept).hexdigest())
-                texts.append(text if len(kept) == len(data) else kept.decode(errors="ignore"))
-            counts = [pa.array([n[i] for n in numbers], pa.int64()) for i in range(3)]
-            if whole:
-                fields = [pa.array(texts, pa.string()) if f.name == "text" else doc.field(f.name) for f in doc.type]
-                yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, names=[f.name for f in doc.type]), *counts], names=["doc", "n_bytes", "n_removed", "n_spans"])
-            else:
-                yield pa.RecordBatch.from_arrays([doc.field("doc_id"), *counts, pa.array(digests)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    for part, data, offsets in _texts(batches):
+        stays = _staying(part, offsets)
+        ends = np.concatenate([[0], np.cumsum(stays)])[offsets]
+        begins = ~stays & np.concatenate([[True], stays[:-1]])[: len(stays)]
+        first = offsets[:-1][np.diff(offsets) > 0]
+        begins[first] = ~stays[first]
+        spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
+        kept = data[stays].tobytes()
+        texts = [kept[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        doc, size = part.column("doc"), np.diff(offsets)
+        counts = [pa.array(c.astype(np.int64)) for c in (size, size - np.diff(ends), spans)]
+        if whole:
+            before = part.column("text").to_pylist()
+            new = pa.array([b if len(t) == n else t.decode(errors="ignore") for b, t, n in zip(before, texts, size, strict=True)], pa.string())
+            fields = [new if f.name == "text" else doc.field(f.name) for f in doc.type]
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, names=[f.name for f in doc.type]), *counts], names=["doc", "n_bytes", "n_removed", "n_spans"])
+        else:
+            digests = pa.array([sha256(t).hexdigest() for t in texts], pa.string())
+            yield pa.RecordBatch.from_arrays([doc.field("doc_id"), *counts, digests], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def _with_ranges(docs: DataFrame, held: int) -> DataFrame:
     named = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("place"), F.xxhash64("text").alias("key"))
-    return named.join(repeated_ranges(named, held), ["place", "key"], "left").select("doc", "ranges")
+    return named.join(repeated_ranges(named, held), "place", "left").select("doc", "place", "key", "ranges")
 
 
 def removed_passages(docs: DataFrame, held: int = HELD) -> DataFrame:
