@@ -51,15 +51,27 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     index["exceptions"] = odd.sum(axis=1)
     sizes = index["width"].astype(np.int64) * (BLOCK // 8) + index["exceptions"].astype(np.int64) * 5
     index["start"] = np.cumsum(sizes) - sizes
-    body: list[bytes] = [b""] * blocks
+    body = np.zeros(int(sizes.sum()), np.uint8)
+    starts = index["start"].astype(np.int64)
     for width in np.unique(index["width"]):
         for rows in np.array_split(own := np.flatnonzero(index["width"] == width), -(-len(own) // 1024)):
-            bits = np.unpackbits(values[rows].view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, bitorder="little")[:, :, :width]
+            low_bytes = values[rows].view(np.uint8).reshape(len(rows), BLOCK, 4)[:, :, : -(-int(width) // 8)]
+            bits = np.unpackbits(low_bytes, axis=2, bitorder="little")[:, :, :width]
             packed = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
-            for row, line in zip(rows.tolist(), packed, strict=True):
-                places = np.flatnonzero(odd[row])
-                body[row] = line.tobytes() + places.astype(np.uint8).tobytes() + values[row, places].tobytes()
-    return index, b"".join(body)
+            body[starts[rows][:, None] + np.arange(packed.shape[1])] = packed
+    row, place, at, fours = _exceptions(index, np.nonzero(odd)[1])
+    body[at] = place
+    body[fours] = values[row, place].view(np.uint8).reshape(-1, 4)
+    return index, body.tobytes()
+
+
+def _exceptions(index: np.ndarray, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray, np.ndarray]:
+    """For every exception its block, place in it, and where in the body its place and the four bytes of its value are."""
+    counts = index["exceptions"].astype(np.int64)
+    row = np.repeat(np.arange(len(index)), counts)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = (index["start"].astype(np.int64) + index["width"].astype(np.int64) * (BLOCK // 8))[row]
+    return row, places, begin + number, (begin + counts[row] + 4 * number)[:, None] + np.arange(4)
 
 
 def unpack_blocks(index: np.ndarray, body: np.ndarray, count: int) -> np.ndarray:
@@ -70,12 +82,12 @@ def unpack_blocks(index: np.ndarray, body: np.ndarray, count: int) -> np.ndarray
         size = int(width) * BLOCK // 8
         for rows in np.array_split(own := np.flatnonzero(index["width"] == width), -(-len(own) // 1024)):
             packed = body[starts[rows][:, None] + np.arange(size)]
-            bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
-            bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
-            values[rows] = np.packbits(bits, axis=2, bitorder="little").reshape(len(rows), -1).view("<u4")
-    for row in np.flatnonzero(index["exceptions"]):
-        n, at = int(index["exceptions"][row]), int(starts[row]) + int(index["width"][row]) * BLOCK // 8
-        values[row, body[at : at + n]] = body[at + n : at + 5 * n].copy().view("<u4")
+            bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
+            whole = np.zeros((len(rows), BLOCK, 4), np.uint8)
+            whole[:, :, : -(-int(width) // 8)] = np.packbits(bits, axis=2, bitorder="little")
+            values[rows] = whole.reshape(len(rows), -1).view("<u4")
+    row, _, at, fours = _exceptions(index)
+    values[row, body[at]] = np.ascontiguousarray(body[fours]).view("<u4").ravel()
     return (values + index["low"][:, None]).ravel()[:count]
 
 

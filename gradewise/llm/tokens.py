@@ -15,7 +15,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 #: Words, and parts of words, that a worker process remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_600_000
 ODD_SPACE = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: How byte-level BPE vocabularies cut text before merging.
@@ -29,6 +29,11 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+SPACE = byte_letters()[32]
+#: Write so many ids as little-endian 32-bit numbers.
+PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
+
+
 class Words(dict):
     """The ids of each word together with the space before it, as little-endian 32-bit numbers."""
 
@@ -41,7 +46,7 @@ class Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
-            ids = self.merged(" " + word)
+            ids = self.packed(self.merges(SPACE + (word if word.isascii() else self.spelled(word))))
         elif not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)  # white space beside the space: it has to be cut with the rest of the text
         else:
@@ -49,9 +54,15 @@ class Words(dict):
         self[word] = ids
         return ids
 
+    def spelled(self, part: str) -> str:
+        return part.encode().decode("latin-1").translate(self.letters)
+
+    @staticmethod
+    def packed(tokens: list) -> bytes:
+        return PACKERS[len(tokens)](*[token.id for token in tokens]) if len(tokens) < len(PACKERS) else b"".join([PACKERS[1](token.id) for token in tokens])
+
     def merged(self, part: str) -> bytes:
-        ids = [token.id for token in self.merges(part.encode().decode("latin-1").translate(self.letters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self.packed(self.merges(self.spelled(part)))
 
     def cut(self, text: str) -> bytes:
         return b"".join([self[part[1:]] if part[0] == " " and part[1:].isalpha() else self.merged(part) for part in PARTS.findall(text)])
