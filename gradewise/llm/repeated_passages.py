@@ -66,6 +66,11 @@ def _bucket(gram: np.ndarray) -> np.ndarray:
     return gram >> np.uint64(16)
 
 
+def _short(gram: np.ndarray) -> np.ndarray:
+    """32 bits are enough to find a bucket among those of one document."""
+    return (gram & 0xFFFFFFFF).astype(np.uint32).view(np.int32)
+
+
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -111,7 +116,7 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last = None if several[-1] else (int(place[-1]), int(gram[-1]))
         shared = int(gram[-1]) if several[-1] else None
         kept = np.repeat(several, sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(place[kept]), pa.array(gram[kept])], names=["place", "gram"])
+        yield pa.RecordBatch.from_arrays([pa.array(place[kept]), pa.array(_short(gram[kept]))], names=["place", "gram"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +126,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         gram = _bucket(full)
         grams = part.column("grams")
         own = np.repeat(np.arange(len(grams)), grams.value_lengths().to_numpy()).astype(np.uint64)
-        shared = mixed(grams.flatten().to_numpy().astype(np.int64).view(np.uint64) + own * ODD)
-        kept = np.isin(mixed(gram + row.astype(np.uint64) * ODD), shared)
+        shared = mixed(grams.flatten().to_numpy().view(np.uint32) + own * ODD)
+        kept = np.isin(mixed(_short(gram.view(np.int64)).view(np.uint32) + row.astype(np.uint64) * ODD), shared)
         at, row, gram = at[kept], row[kept], gram[kept]
         # The passages that chose this anchor are neighbours: the text from the first one's start to the last one's end.
         start = at[:, None] + np.arange(-LEAD, 1)[None]
@@ -134,8 +139,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, AROUND * (len(at) + 1), AROUND, dtype=np.int32)), pa.py_buffer(around.tobytes())])
         rows = pa.array(row)
         yield pa.RecordBatch.from_arrays(
-            [part.column("place").take(rows), part.column("key").take(rows), _longs(gram), pa.array((at - offsets[row]).astype(np.int32)), pa.array(lead.astype(np.int32)), pa.array(tail.astype(np.int32)), text],
-            names=["place", "key", "gram", "at", "lead", "tail", "around"],
+            [part.column("place").take(rows), part.column("key").take(rows), _longs(gram), pa.array((at - offsets[row]) << 16 | lead << 8 | tail), text],
+            names=["place", "key", "gram", "lies", "around"],
         )
 
 
@@ -165,8 +170,9 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
     for whole in batches:
         for low in range(0, whole.num_rows, 10_000):
             batch = whole.slice(low, 10_000)
-            rows = [batch.column(i).to_numpy() for i in range(6)]
+            *rows, lies = (batch.column(i).to_numpy() for i in range(4))
             rows[2] = rows[2].view(np.uint64)
+            rows += [lies >> 16, lies >> 8 & 255, lies & 255]  # the anchor's position, and the bytes before and from there
             rows.append(text_bytes(batch.column("around"))[0].reshape(-1, AROUND))
             if crowded is not None:
                 own = rows[2] == crowded
@@ -239,9 +245,9 @@ def repeated_ranges(docs: DataFrame, held: int = HELD) -> DataFrame:
     texts = docs.where("place is not null").groupBy("key", F.octet_length("doc.text").alias("size")).agg(F.min("place").alias("place"))
     firsts = texts.groupBy("place").agg(F.collect_set("key").alias("first"))
     grams = docs.join(firsts, "place", "left").select("doc", "place", "key", "first").mapInArrow(_document_grams, "place long, gram long")
-    shared = grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, "place long, gram long")
+    shared = grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, "place long, gram int")
     lists = shared.groupBy("place").agg(F.collect_set("gram").alias("grams"))
-    columns = "place long, key long, gram long, at int, lead int, tail int, around binary"
+    columns = "place long, key long, gram long, lies long, around binary"
     around = docs.join(lists, "place", "left").select("doc", "place", "key", "grams").mapInArrow(_surroundings, columns)
     ranges = "place long, key long, start int, end int"
     refined = around.repartition("gram").sortWithinPartitions("gram", "place").mapInArrow(partial(_refined, held=held), f"{ranges}, passage long")
