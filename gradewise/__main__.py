@@ -76,8 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--store", required=True)
     s.add_argument("--into", required=True)
 
-    s = sub.add_parser("line-reports", help="the six reports over the current lines, as text folders")
-    s.add_argument("--tables", required=True)
+    s = sub.add_parser("line-reports", help="the six reports over the current lines or plain score files, as text folders")
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--files", help="headerless comma-separated score files")
     s.add_argument("--out", required=True)
     s.add_argument("--report", action="append", choices=list(text_reports.render.REPORT_TEXT))
     s.add_argument("--on-invalid", choices=text_reports.ON_INVALID, default="fail")
@@ -131,6 +133,7 @@ def main(argv: list[str] | None = None) -> int:
             on_invalid=args.on_invalid,
             rejects_dir=args.rejects,
             quarantine_dir=args.quarantine,
+            score_files=args.files,
         )
         result = run.__dict__
     elif args.command == "exam-reports":

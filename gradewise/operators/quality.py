@@ -198,7 +198,7 @@ def relanding_summary(lines: DataFrame, landings: DataFrame) -> DataFrame:
     and n_removed (line copies against the previous landing, as in
     :func:`relanding_changes`) and n_changed_results: the results (course,
     name, gender and age of a line reaching the score) with both an added
-    and a removed line, which is what a corrected score looks like. A
+    and a removed score, which is what a correction looks like. A
     landing identical to the one before has zeros.
 
     All counts are aggregates over the same per-landing text counts as the
@@ -216,6 +216,8 @@ def relanding_summary(lines: DataFrame, landings: DataFrame) -> DataFrame:
     corrected = (
         with_fields(changes)
         .where(F.col("n_fields") >= 3)
+        .groupBy(*result_key, "score")
+        .agg(F.sum("delta").alias("delta"))  # lines that differ elsewhere, say in a remark, cancel out
         .groupBy(*result_key)
         .agg(F.max(F.col("delta") > 0).alias("_added"), F.max(F.col("delta") < 0).alias("_removed"))
         .where(F.col("_added") & F.col("_removed"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.scores import truncated_mean
 from gradewise.operators.bags import RUN_COUNT, RUNS, collect_runs, count_runs, expand_runs
+from gradewise.operators.ranges import key_bounds, part_of
 
 #: Fewest fields a line needs for each report: the columns it uses.
 REPORT_COLUMNS = {
@@ -129,25 +130,26 @@ def student_ranking(g: DataFrame, partitions: int | None = None) -> DataFrame:
     Columns: name, total_score BIGINT, avg_score DOUBLE, position BIGINT
     (1-based, no gaps). Rows come back in position order.
 
-    The ranking is a distributed sort: the per-name totals are range
-    partitioned on the ranking keys, each task numbers its rows, and a table
+    The ranking is a distributed sort: bounds of the totals, read once, deal
+    the names to tasks in rank order, each task numbers its rows, and a table
     of per-partition row counts (one row per partition, so bounded by the
     partition count) turns local numbers into global positions. No step puts
     all names in one task.
     """
-    totals = student_score_runs(g).select(
-        "name", "total_score", truncated_mean("total_score", "_rows").alias("avg_score")
+    sums = complete_rows(g, REPORT_COLUMNS["student_totals"]).groupBy("name").agg(
+        F.sum(F.col("score").cast("long")).alias("total_score"), F.count(F.lit(1)).alias("_rows")
     )
+    mean = truncated_mean("total_score", "_rows").alias("avg_score")
+    totals = sums.select("name", "total_score", mean, (-F.col("total_score")).alias("_rank"))
     order = [F.desc("total_score"), F.desc("avg_score"), F.asc("name")]
     n = partitions or int(g.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = totals.withColumn("_part", part_of(F.col("_rank"), key_bounds(totals, "_rank", n)))
     ranked = (
-        totals.repartitionByRange(n, *order)
+        dealt.repartitionById(n, F.col("_part"))
         .sortWithinPartitions(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_id"), 33))
-        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     )
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),

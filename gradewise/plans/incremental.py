@@ -6,21 +6,25 @@ A store keeps, under one root folder:
     the ledger: one row ``(file, landed_at, batch)`` per ingested landing.
     Appending a batch's rows to it is the commit point of that batch.
 ``rows/batch=<id>/``
-    what each batch derived from its landings (typed rows, or partial
+    what each batch derived from its lines (typed rows, or partial
     aggregates for the streaming reports), with ``file`` and ``landed_at``.
+``lines/batch=<id>/``
+    ``(file, landed_at, offset)`` of every line the batch took.
 ``quarantine/batch=<id>/``
     invalid-score lines of the batch (typed score table only).
 
 The current state is read, never rewritten in place: for every file the
-newest landing in the ledger wins, and only rows of that landing and of the
-batch that committed it are visible. So:
+newest landing in the ledger wins, and the rows of that landing are visible in
+every batch that committed lines of it. So:
 
 - a file that lands again replaces its older rows, whichever order the
   landings arrive in;
 - a batch stopped before its ledger append leaves rows nobody reads, and
   the next run ingests those landings again under a new batch id;
-- a landing already in the ledger is skipped, so reruns, empty runs and
-  redelivered landings never double a row.
+- a run over complete landings skips those already in the ledger; a stream,
+  whose batches may hold any part of a landing, skips the lines already
+  taken. Reruns, empty runs and redeliveries never double a row, and the
+  rest of a landing is never lost.
 
 Compaction of superseded batches is a separate maintenance step; the store
 never deletes anything itself.
@@ -40,6 +44,7 @@ from gradewise.plans.storage import join_path, list_children, refuse_existing
 from gradewise.session import checkpoint_dir
 from gradewise.sources.lines import typed_fields
 
+LINES_SCHEMA = "file STRING, landed_at TIMESTAMP, offset BIGINT, batch STRING"
 LEDGER_SCHEMA = "file STRING, landed_at TIMESTAMP, batch STRING"
 TYPED_SCHEMA = (
     "file STRING, landed_at TIMESTAMP, offset BIGINT, course STRING, name STRING, score INT, gender STRING, "
@@ -71,6 +76,10 @@ class LandingStore:
     def rows_path(self) -> str:
         return join_path(self.root, "rows")
 
+    @property
+    def lines_path(self) -> str:
+        return join_path(self.root, "lines")
+
     def ledger(self) -> DataFrame:
         """Ingested landings: file, landed_at, batch (empty before the first commit)."""
         if not list_children(self.spark, self.ledger_path):
@@ -92,16 +101,33 @@ class LandingStore:
         the new part only. The semi join then keeps exactly the pending
         landings' lines.
         """
-        micros = F.unix_micros("landed_at")
-        first, last = pending.agg(F.min(micros), F.max(micros)).first()
-        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        recent = lines.where(F.col("landed_at").between(*bounds))
         return (
-            recent.join(pending, ["file", "landed_at"], "left_semi")
+            self._within(pending, lines).join(pending, ["file", "landed_at"], "left_semi")
             .select("file", "landed_at", "offset", "line")
             .distinct()
         )
 
+    @staticmethod
+    def _within(landings: DataFrame, rows: DataFrame) -> DataFrame:
+        """``rows`` in the range of landing times of ``landings``."""
+        micros = F.unix_micros("landed_at")
+        first, last = landings.agg(F.min(micros), F.max(micros)).first()
+        return rows.where(F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """The distinct lines of a stream batch that no committed batch has taken, written down once."""
+        offered = lines.select("file", "landed_at", "offset", "line").distinct().checkpoint(eager=True)
+        if offered.isEmpty():
+            return offered
+        taken = self._within(offered, self.batch_rows(self.lines_path, LINES_SCHEMA))
+        taken = taken.join(self.ledger(), ["file", "landed_at", "batch"], "left_semi")
+        return offered.join(taken, ["file", "landed_at", "offset"], "left_anti").checkpoint(eager=True)
+
+    def record_lines(self, lines: DataFrame, batch: str) -> None:
+        """Note which lines ``batch`` takes; they count as taken once the batch is committed."""
+        path = join_path(self.lines_path, f"batch={batch}")
+        lines.select("file", "landed_at", "offset").write.mode("errorifexists").parquet(path)
+
     def commit(self, landings: DataFrame, batch: str) -> None:
         """Record ``landings`` as ingested by ``batch``: the batch becomes visible.
 
@@ -117,8 +143,8 @@ class LandingStore:
         )
 
     def current_landings(self) -> DataFrame:
-        """The visible landing of every file: newest landed_at, first batch that committed it."""
-        ledger = self.ledger().groupBy("file", "landed_at").agg(F.min("batch").alias("batch"))
+        """The visible landing of every file: newest landed_at, with each batch that committed lines of it."""
+        ledger = self.ledger().distinct()
         latest = ledger.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
         return ledger.join(latest, ["file", "landed_at"], "left_semi")
 
@@ -153,15 +179,26 @@ class ScoreTableStore(LandingStore):
         pending = self.pending(landings).checkpoint(eager=True)
         if pending.isEmpty():
             return IngestCounts(read=0, written=0, quarantined=0)
-        batch = batch or new_batch_id()
-        split = typed_fields(self.lines_of(pending, lines)).checkpoint(eager=True)
+        return self._store(pending, self.lines_of(pending, lines), batch or new_batch_id())
+
+    def ingest_part(self, lines: DataFrame, batch: str) -> IngestCounts:
+        """Ingest the lines of a stream batch that are not ingested yet, whatever part of their landings they are."""
+        checkpoint_dir(self.spark)
+        new = self.new_lines(lines)
+        if new.isEmpty():
+            return IngestCounts(read=0, written=0, quarantined=0)
+        return self._store(new.select("file", "landed_at").distinct(), new, batch)
+
+    def _store(self, landings: DataFrame, lines: DataFrame, batch: str) -> IngestCounts:
+        split = typed_fields(lines).checkpoint(eager=True)
         counts = split.agg(
             F.count(F.lit(1)).alias("read"),
             F.count(F.when((F.col("n_fields") >= 3) & F.col("score_value").isNull(), 1)).alias("quarantined"),
         ).first()
         typed_rows(split).write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
         quarantined_rows(split).write.mode("errorifexists").parquet(join_path(self.quarantine_path, f"batch={batch}"))
-        self.commit(pending, batch)
+        self.record_lines(split, batch)
+        self.commit(landings, batch)
         return IngestCounts(
             read=counts["read"], written=counts["read"] - counts["quarantined"], quarantined=counts["quarantined"]
         )
@@ -182,6 +219,8 @@ class ScoreTableStore(LandingStore):
         batch = new_batch_id()
         self.table().write.mode("errorifexists").parquet(join_path(target.rows_path, f"batch={batch}"))
         self.quarantine().write.mode("errorifexists").parquet(join_path(target.quarantine_path, f"batch={batch}"))
+        taken = self.batch_rows(self.lines_path, LINES_SCHEMA).join(self.ledger(), ["file", "landed_at", "batch"], "left_semi")
+        target.record_lines(taken, batch)
         target.commit(self.ledger().select("file", "landed_at").distinct(), batch)
         return target
 

@@ -267,8 +267,10 @@ split AS (
   FROM changed),
 corrected AS (
   SELECT file, landed_at, count(*) AS n_changed_results FROM (
-    SELECT file, landed_at FROM split WHERE len(f) >= 3
-    GROUP BY file, landed_at, f[1], f[2], f[4], f[5]
+    SELECT file, landed_at FROM (
+      SELECT file, landed_at, f[1] AS course, f[2] AS name, f[4] AS gender, f[5] AS age, sum(delta) AS delta
+      FROM split WHERE len(f) >= 3 GROUP BY file, landed_at, f[1], f[2], f[3], f[4], f[5])
+    GROUP BY file, landed_at, course, name, gender, age
     HAVING bool_or(delta > 0) AND bool_or(delta < 0))
   GROUP BY file, landed_at)
 SELECT p.file, p.landed_at, p.previous_landed_at, p.first_landed_at, p.landing_number,

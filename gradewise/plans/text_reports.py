@@ -39,6 +39,7 @@ from gradewise.plans.storage import join_path, refuse_existing
 from gradewise.session import checkpoint_dir
 from gradewise.sources.lines import current_lines, typed_fields
 from gradewise.sources.tables import read_score_lines
+from gradewise.sources.text_files import read_score_files
 
 log = logging.getLogger(__name__)
 
@@ -160,26 +161,33 @@ def _materialise(split: DataFrame, spark: SparkSession) -> DataFrame:
 
 def write_line_reports(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | None,
     out_root: str,
     reports: tuple[str, ...] = tuple(render.REPORT_TEXT),
     on_invalid: str = "fail",
     rejects_dir: str | None = None,
     quarantine_dir: str | None = None,
+    score_files: str | None = None,
 ) -> ReportRun:
     """Read the current lines once and write each report to ``out_root/<report>``.
 
+    With ``score_files``, all lines of these plain files are read instead.
+
     Steps: refuse existing output folders; materialise the split current
-    lines once in the shared checkpoint folder; write the quarantine of
-    invalid-score lines (when asked) and stop before any report when
-    ``on_invalid="fail"`` finds one; write the too-short lines per report
+    lines once in the shared checkpoint folder; stop before anything
+    is written when ``on_invalid="fail"`` finds an invalid score; write the
+    quarantine of invalid-score lines (when asked); write the too-short lines per report
     (when asked) and log their counts; write every report ordered by key.
     """
     targets = {name: join_path(out_root, name) for name in reports}
     extra = [p for p in (rejects_dir, quarantine_dir) if p]
     refuse_existing(spark, [*targets.values(), *extra])
 
-    split = _materialise(current_split_lines(spark, tables_dir), spark)
+    if score_files:
+        lines = read_score_files(spark, score_files).withColumn("offset", F.lit(None).cast("long"))
+        split = _materialise(typed_fields(lines), spark)
+    else:
+        split = _materialise(current_split_lines(spark, tables_dir), spark)
     run = ReportRun()
     parsing = [r for r in reports if r in quality.SCORE_PARSING_REPORTS]
 
@@ -194,12 +202,12 @@ def write_line_reports(
     for report, n in run.short.items():
         log.info("%s skips %d of %d lines as too short", report, n, run.lines)
 
+    if parsing and on_invalid == "fail" and run.invalid:
+        raise ValueError(f"{run.invalid} lines have an invalid score; nothing was written")
     if quarantine_dir and parsing:
         quality.invalid_score_lines(split.select("file", "landed_at", "offset", "line")).write.mode(
             "errorifexists"
         ).parquet(quarantine_dir)
-    if parsing and on_invalid == "fail" and run.invalid:
-        raise ValueError(f"{run.invalid} lines have an invalid score; nothing was written")
     if rejects_dir:
         rejects = quality.short_line_rejects(split.select("file", "landed_at", "offset", "line"))
         rejects.where(F.col("report").isin(list(reports))).write.mode("errorifexists").parquet(rejects_dir)

@@ -1,14 +1,14 @@
 """Structured Streaming ingest: keep the typed score table current as files land.
 
 Score lines arrive as Parquet files in a landing folder (one or more per
-landing, a landing's rows together, redeliveries possible). Each micro-batch
+landing, in one micro-batch or several, redeliveries possible). Each micro-batch
 goes through ``foreachBatch`` into a :class:`~gradewise.plans.incremental.ScoreTableStore`:
 
 - the stream's checkpoint records which input files each epoch read, so a
   restarted query resumes where it stopped;
 - the store's ledger makes the sink idempotent: an epoch that is replayed
-  after a failure finds its landings already committed and writes nothing,
-  and a landing delivered twice is ingested once;
+  after a failure finds its lines already committed and writes nothing,
+  and a line delivered twice is ingested once;
 - a newer landing of a file supersedes the older one in the visible table
   (an upsert by file), whatever the arrival order.
 """
@@ -32,7 +32,7 @@ def score_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
 
 def ingest_batch(store: ScoreTableStore, batch: DataFrame, epoch: int) -> None:
     """Ingest one micro-batch of score lines into the store."""
-    store.ingest(batch.select("file", "landed_at"), batch, batch=new_batch_id(epoch))
+    store.ingest_part(batch, new_batch_id(epoch))
 
 
 def start_ingest_stream(

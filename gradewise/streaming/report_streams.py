@@ -116,6 +116,7 @@ def _gender_roster_combine(parts: DataFrame) -> DataFrame:
     return names.groupBy("gender").agg(F.count(F.lit(1)).alias("n_students"))
 
 
+RESULT_LOG_SCHEMA = "number BIGINT, batch STRING, covers STRING"
 _KEY = "file STRING, landed_at TIMESTAMP, "
 
 STREAM_REPORTS = {
@@ -169,15 +170,15 @@ class ReportStore(LandingStore):
         """Add the partials of the new landings in ``lines`` and refresh the result."""
         checkpoint_dir(self.spark)
         stale = self._result_is_stale()
-        pending = self.pending(lines.select("file", "landed_at")).checkpoint(eager=True)
-        if pending.isEmpty():
+        new = self.new_lines(lines)
+        if new.isEmpty():
             if stale:
                 self.refresh(batch)
             return
         partial_path = join_path(self.rows_path, f"batch={batch}")
-        self.report.partial(typed_fields(self.lines_of(pending, lines))).write.mode("errorifexists").parquet(
-            partial_path
-        )
+        self.report.partial(typed_fields(new)).write.mode("errorifexists").parquet(partial_path)
+        self.record_lines(new, batch)
+        pending = new.select("file", "landed_at").distinct()
         touched = None if stale else self._touched_keys(pending, partial_path)
         self.commit(pending, batch)
         self.refresh(batch, touched)
@@ -207,24 +208,34 @@ class ReportStore(LandingStore):
             kept = self.result().join(touched, key, "left_anti")
             result = kept.unionByName(changed)
         result.write.mode("errorifexists").parquet(join_path(self.result_path, f"batch={batch}"))
-        self.spark.createDataFrame([(batch,)], "batch STRING").write.mode("append").parquet(self.result_log_path)
+        number = (self._latest() or (0,))[0] + 1
+        covered = self._uncovered().select(F.lit(number).cast("long").alias("number"), F.lit(batch).alias("batch"), "covers")
+        covered.coalesce(1).write.mode("append").parquet(self.result_log_path)
+
+    def _result_log(self) -> DataFrame:
+        """Snapshot number, its batch folder, and each committed batch it was the first to show."""
+        if not list_children(self.spark, self.result_log_path):
+            return self.spark.createDataFrame([], RESULT_LOG_SCHEMA)
+        return self.spark.read.schema(RESULT_LOG_SCHEMA).parquet(self.result_log_path)
+
+    def _uncovered(self) -> DataFrame:
+        """Committed batches that no snapshot shows yet."""
+        committed = self.ledger().select(F.col("batch").alias("covers")).distinct()
+        return committed.join(self._result_log().select("covers"), "covers", "left_anti")
+
+    def _latest(self) -> tuple[int, str] | None:
+        """Number and batch of the newest snapshot. The store counts snapshots itself: a stream's epochs restart with its checkpoint."""
+        return self._result_log().agg(F.max(F.struct("number", "batch"))).first()[0]
 
     def _result_is_stale(self) -> bool:
         """True when a committed batch has no result snapshot yet (a refresh was cut short)."""
-        committed = self.ledger().agg(F.max("batch")).first()[0]
-        if committed is None:
-            return False
-        if not list_children(self.spark, self.result_log_path):
-            return True
-        shown = self.spark.read.parquet(self.result_log_path).agg(F.max("batch")).first()[0]
-        return shown < committed
+        return not self._uncovered().isEmpty()
 
     def result(self) -> DataFrame:
         """The newest committed result snapshot (empty before the first batch)."""
         if not list_children(self.spark, self.result_log_path):
             return self.report.combine(self.spark.createDataFrame([], self.rows_schema))
-        latest = self.spark.read.parquet(self.result_log_path).agg(F.max("batch")).first()[0]
-        return self.spark.read.parquet(join_path(self.result_path, f"batch={latest}"))
+        return self.spark.read.parquet(join_path(self.result_path, f"batch={self._latest()[1]}"))
 
 
 def start_report_stream(
