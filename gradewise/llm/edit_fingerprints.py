@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.links import groups, links_in_buckets
-from gradewise.llm.order import FIRST, key_bounds, part_count, part_of
+from gradewise.operators.ranges import FIRST, key_bounds, part_count, part_of
 from gradewise.session import staged
 
 SAMPLES = 128

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm.order import key_bounds, part_count, part_of
+from gradewise.operators.ranges import key_bounds, part_count, part_of
 from gradewise.llm.tokens import encoded, tokenizer_file
 from gradewise.session import staged
 

@@ -24,7 +24,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.llm.order import FIRST, key_bounds, part_count, part_of
+from gradewise.operators.ranges import FIRST, key_bounds, part_count, part_of
 from gradewise.llm.tokens import encoded, tokenizer_file
 from gradewise.session import checkpoint_dir, staged
 
