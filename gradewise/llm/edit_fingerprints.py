@@ -34,9 +34,13 @@ STRIDES = np.array([0, 3, 6, 9])
 SLICE = 4_000_000
 
 
-def _coins() -> np.ndarray:
+#: Independent walks; one alone may take long to meet its copy again after an edit.
+WALKS = 4
+
+
+def _coins(seed: int) -> np.ndarray:
     """For each kind of character and step: how many steps the walk stays on such a character."""
-    moves = np.random.default_rng(7).random((KINDS, PERIOD)) < 0.5
+    moves = np.random.default_rng([7, seed]).random((KINDS, PERIOD)) < 0.5
     moves[:, -1] = True
     stays, after = np.ones((KINDS, PERIOD), np.uint8), np.zeros(KINDS, np.int64)
     for step in range(PERIOD - 1, -1, -1):
@@ -57,10 +61,10 @@ def _steps() -> list[np.ndarray]:
     return found
 
 
-STAYS, STEPS = _coins(), _steps()
+STAYS, STEPS = [_coins(seed) for seed in range(WALKS)], _steps()
 
 
-def _walk(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _walk(kinds: np.ndarray, offsets: np.ndarray, stays: np.ndarray) -> np.ndarray:
     """The step at which the walk leaves each character."""
     sizes = np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
@@ -69,17 +73,17 @@ def _walk(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for at in range(int(sizes.max(initial=0))):
         active = int(np.searchsorted(rising, -at, "left"))  # texts of over ``at`` characters
         place, now = begins[:active] + at, step[:active]
-        now += STAYS[kinds[place] * PERIOD + (now & (PERIOD - 1))]
+        now += stays[kinds[place] * PERIOD + (now & (PERIOD - 1))]
         left[place] = now
     return left
 
 
-def fingerprints(texts: list[str]) -> list[bytes]:
+def fingerprints(texts: list[str], walk: int = 0) -> list[bytes]:
     """A fingerprint of 128 bytes for each text; zeros for an empty one."""
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
     kinds = ((codes * np.uint32(2654435761)) >> np.uint32(24)).astype(np.int64)
-    left = _walk(kinds, offsets)
+    left = _walk(kinds, offsets, STAYS[walk])
     lengths = np.array([left[b - 1] if b > a else 0 for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
     steps = np.stack([s[np.maximum(np.searchsorted(s, lengths, "left") - 1, 0)] for s in STEPS], axis=1) if texts else np.zeros((0, SAMPLES))
     weights = np.array([1, 167, 27889, 4657463], np.int64)
@@ -195,22 +199,24 @@ def _alike(codes: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> np.
 def alike_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, width: int = 6) -> DataFrame:
     """``doc_id`` and ``group``: documents whose fingerprints are alike share a group, named by a hash.
 
-    Candidates agree on all samples of one of ``bands`` random bands of
-    ``width`` samples; each is verified on the whole fingerprint. Pairs just
-    at ``least`` are missed with a chance of (1 - least**width)**bands, below
-    0.1 % by default.
+    Each text has a fingerprint from each of several independent walks.
+    Candidates agree, in one walk, on all samples of one of ``bands`` random
+    bands of ``width`` samples; each is verified on that walk's whole
+    fingerprint. Pairs just at ``least`` are missed with a chance of
+    (1 - least**width)**bands, below 0.1 % by default.
     """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [p for texts in _sliced([t or "" for t in batch.column("text").to_pylist()]) for p in fingerprints(texts)]
+            found = [b"".join(p) for texts in _sliced([t or "" for t in batch.column("text").to_pylist()]) for p in zip(*(fingerprints(texts, w) for w in range(WALKS)), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "code"])
 
     coded = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(prints, "doc_id long, code binary").withColumn("id", F.xxhash64("code")))
     rng = np.random.default_rng(3)
     chosen = [sorted((rng.permutation(SAMPLES)[:width] + 1).tolist()) for _ in range(bands)]
-    keys = F.array(*(F.xxhash64(*(F.substring("code", p, 1) for p in band)) for band in chosen))
-    rows = coded.dropDuplicates(["id"]).select("id", "code", F.lit(True).alias("own"), F.posexplode(keys).alias("part", "key"))
+    bits = [F.struct(F.substring("code", w * SAMPLES + 1, SAMPLES).alias("code"), F.xxhash64(*(F.substring("code", w * SAMPLES + p, 1) for p in band)).alias("key")) for w in range(WALKS) for band in chosen]
+    banded = coded.dropDuplicates(["id"]).select("id", F.posexplode(F.array(*bits)).alias("part", "band"))
+    rows = banded.select("id", "band.code", F.lit(True).alias("own"), "part", "band.key")
     roots = groups(links_in_buckets(rows, partial(_alike, least=least))).withColumnRenamed("id", "linked")
     return coded.join(roots, coded["id"] == roots["linked"], "left").select("doc_id", F.coalesce("root", "id").alias("group"))
 

@@ -74,9 +74,10 @@ def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
 
     The rates bring each domain's expected share of tokens to its weight. The
     total is the least at which no domain has to shrink, so rates are about 1
-    or more. Domains without any document take no part.
+    or more. Domains without any labelled row take no part.
     """
-    domains = sorted(weights)
+    labels = labelled.where(F.col("domain").isin(*weights)).select("domain").distinct().collect()  # as many as weights
+    domains = sorted({r.domain for r in labels} or weights)
     table = staged(posteriors(docs, labelled, domains))
     share = [F.col("tokens") * F.col(f"p{i}") for i in range(len(domains))]
     has = [s or 0.0 for s in table.agg(*map(F.sum, share)).first()]
