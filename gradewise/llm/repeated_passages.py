@@ -128,14 +128,16 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         own = np.repeat(np.arange(len(grams)), grams.value_lengths().to_numpy()).astype(np.uint64)
         shared = mixed(grams.flatten().to_numpy().view(np.uint32) + own * ODD)
         kept = np.isin(mixed(_short(gram.view(np.int64)).view(np.uint32) + row.astype(np.uint64) * ODD), shared)
-        at, row, gram = at[kept], row[kept], gram[kept]
+        at, row, gram = at[kept], row[kept], full[kept]
         # The passages that chose this anchor are neighbours: the text from the first one's start to the last one's end.
         start = at[:, None] + np.arange(-LEAD, 1)[None]
         chose = (start >= 0) & (start < len(low))
-        chose[chose] = low[start[chose]] == np.broadcast_to(full[kept][:, None], chose.shape)[chose]
+        chose[chose] = low[start[chose]] == np.broadcast_to(gram[:, None], chose.shape)[chose]
         lead, tail = LEAD - chose.argmax(axis=1), SPAN - chose[:, ::-1].argmax(axis=1)
         column = np.arange(AROUND)[None] - LEAD
-        around = np.where((column >= -lead[:, None]) & (column < tail[:, None]), data[np.clip(at[:, None] + column, 0, max(len(data) - 1, 0))] if len(data) else 0, 0).astype(np.uint8)
+        # The q-gram itself stays out: its hash says the same in fewer bytes.
+        sent = (column >= -lead[:, None]) & (column < tail[:, None]) & ((column < 0) | (column >= GRAM))
+        around = np.where(sent, data[np.clip(at[:, None] + column, 0, max(len(data) - 1, 0))] if len(data) else 0, 0).astype(np.uint8)
         text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, AROUND * (len(at) + 1), AROUND, dtype=np.int32)), pa.py_buffer(around.tobytes())])
         rows = pa.array(row)
         yield pa.RecordBatch.from_arrays(
