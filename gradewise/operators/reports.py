@@ -13,8 +13,7 @@ age in the transcripts.
 Averages are the 64-bit sum divided by the row count, truncated toward zero
 (339/4 gives 84.0), unless the ``*_exact_mean`` variant is used.
 
-Lists are built from pre-aggregated runs (:mod:`gradewise.operators.bags`).
-Lists that grow with the table (score ties, rosters) also have a long form
+Each list report is one aggregation on its key. Lists that grow with the table (score ties, rosters) also have a long form
 with one row per member, which is what to use when one course or gender
 holds a large share of all rows: no list then has to fit in one row.
 """
@@ -23,11 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.scores import truncated_mean
-from gradewise.operators.bags import RUN_COUNT, RUNS, collect_runs, count_runs, expand_runs
 from gradewise.operators.ranges import key_bounds, part_of
 
 #: Fewest fields a line needs for each report: the columns it uses.
@@ -41,6 +39,11 @@ REPORT_COLUMNS = {
 }
 
 
+def sorted_list(*items: str) -> Column:
+    """Aggregate: every item of the group ascending, repeats kept; several columns give structs."""
+    return F.sort_array(F.collect_list(F.struct(*items) if len(items) > 1 else F.col(items[0])))
+
+
 def complete_rows(g: DataFrame, used: Sequence[str]) -> DataFrame:
     """Rows with every column in ``used`` present."""
     return g.dropna(subset=list(used))
@@ -89,13 +92,12 @@ def course_score_counts(g: DataFrame) -> DataFrame:
 # --- student totals -------------------------------------------------------------
 
 
-def student_score_runs(g: DataFrame) -> DataFrame:
-    """Per name: ``total_score``, ``_rows`` and the sorted score runs."""
+def _student_sums(g: DataFrame) -> DataFrame:
     g = complete_rows(g, REPORT_COLUMNS["student_totals"])
-    return count_runs(g, ["name"], ["score"]).groupBy("name").agg(
-        F.sum(F.col("score").cast("long") * F.col(RUN_COUNT)).alias("total_score"),
-        F.sum(RUN_COUNT).alias("_rows"),
-        F.sort_array(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
+    return g.groupBy("name").agg(
+        F.sum(F.col("score").cast("long")).alias("total_score"),
+        F.count(F.lit(1)).alias("_rows"),
+        sorted_list("score").alias("scores"),
     )
 
 
@@ -106,22 +108,13 @@ def student_totals(g: DataFrame) -> DataFrame:
     The scores are sorted per student; students are not ranked (see
     :func:`student_ranking`).
     """
-    return student_score_runs(g).select(
-        "name",
-        "total_score",
-        truncated_mean("total_score", "_rows").alias("avg_score"),
-        expand_runs(["score"]).alias("scores"),
-    )
+    return _student_sums(g).select("name", "total_score", truncated_mean("total_score", "_rows").alias("avg_score"), "scores")
 
 
 def student_totals_exact_mean(g: DataFrame) -> DataFrame:
     """As :func:`student_totals`, with the untruncated mean."""
-    return student_score_runs(g).select(
-        "name",
-        "total_score",
-        (F.col("total_score").cast("double") / F.col("_rows")).alias("avg_score"),
-        expand_runs(["score"]).alias("scores"),
-    )
+    mean = F.col("total_score").cast("double") / F.col("_rows")
+    return _student_sums(g).select("name", "total_score", mean.alias("avg_score"), "scores")
 
 
 def student_ranking(g: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -175,41 +168,21 @@ def student_transcripts(g: DataFrame) -> DataFrame:
     Columns: name, gender, age, results ARRAY<STRUCT<course, score>>.
     """
     g = complete_rows(g, REPORT_COLUMNS["student_transcripts"])
-    runs = collect_runs(g, ["name", "gender", "age"], ["course", "score"])
-    return runs.select("name", "gender", "age", expand_runs(["course", "score"]).alias("results"))
-
-
-def transcript_runs(g: DataFrame) -> DataFrame:
-    """Per (name, gender, age): sorted runs of (course, score)."""
-    g = complete_rows(g, REPORT_COLUMNS["student_transcripts"])
-    return collect_runs(g, ["name", "gender", "age"], ["course", "score"])
+    return g.groupBy("name", "gender", "age").agg(sorted_list("course", "score").alias("results"))
 
 
 # --- score ties -----------------------------------------------------------------
 
 
-def score_tie_runs(g: DataFrame) -> DataFrame:
-    """Per (course, score) with two or more rows: ``n_students`` and sorted name runs.
-
-    The runs are counted per (course, name, score), the same aggregate the
-    course roster starts from, so when both reports read the same rows Spark
-    computes that shuffle once and reuses it.
-    """
-    g = complete_rows(g, REPORT_COLUMNS["score_ties"])
-    runs = count_runs(g, ["course"], ["name", "score"]).groupBy("course", "score").agg(
-        F.sum(RUN_COUNT).alias("n_students"),
-        F.sort_array(F.collect_list(F.struct("name", RUN_COUNT))).alias(RUNS),
-    )
-    return runs.where(F.col("n_students") > 1)
-
-
 def score_ties(g: DataFrame) -> DataFrame:
     """Per (course, score) reached by more than one row: row count and names.
 
     Columns: course, score, n_students BIGINT, names ARRAY<STRING>. Rows are
     counted, not people: a repeated row is a tie with itself.
     """
-    return score_tie_runs(g).select("course", "score", "n_students", expand_runs(["name"]).alias("names"))
+    g = complete_rows(g, REPORT_COLUMNS["score_ties"])
+    groups = g.groupBy("course", "score").agg(F.count(F.lit(1)).alias("n_students"), sorted_list("name").alias("names"))
+    return groups.where(F.col("n_students") > 1)
 
 
 def score_ties_long(g: DataFrame) -> DataFrame:
@@ -255,18 +228,13 @@ def gender_roster_long(g: DataFrame) -> DataFrame:
 # --- course roster --------------------------------------------------------------
 
 
-def course_roster_runs(g: DataFrame) -> DataFrame:
-    """Per course: sorted runs of (name, score)."""
-    g = complete_rows(g, REPORT_COLUMNS["course_roster"])
-    return collect_runs(g, ["course"], ["name", "score"])
-
-
 def course_roster(g: DataFrame) -> DataFrame:
     """Per course: every (name, score), sorted by name then score, repeats kept.
 
     Columns: course, results ARRAY<STRUCT<name, score>>.
     """
-    return course_roster_runs(g).select("course", expand_runs(["name", "score"]).alias("results"))
+    g = complete_rows(g, REPORT_COLUMNS["course_roster"])
+    return g.groupBy("course").agg(sorted_list("name", "score").alias("results"))
 
 
 def course_roster_long(g: DataFrame) -> DataFrame:

@@ -34,14 +34,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.plans.ingest import IngestCounts, quarantined_rows, typed_rows
-from gradewise.plans.storage import join_path, list_children, refuse_existing
-from gradewise.session import checkpoint_dir
+from gradewise.plans.ingest import IngestCounts, is_quarantined, quarantined_rows, typed_rows
+from gradewise.plans.storage import job_stages, join_path, list_children, refuse_existing
 from gradewise.sources.lines import typed_fields
 
 LINES_SCHEMA = "file STRING, landed_at TIMESTAMP, offset BIGINT, batch STRING"
@@ -114,14 +114,14 @@ class LandingStore:
         first, last = landings.agg(F.min(micros), F.max(micros)).first()
         return rows.where(F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
 
-    def new_lines(self, lines: DataFrame) -> DataFrame:
+    def new_lines(self, lines: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The distinct lines of a stream batch that no committed batch has taken, written down once."""
-        offered = lines.select("file", "landed_at", "offset", "line").distinct().checkpoint(eager=True)
+        offered = stage(lines.select("file", "landed_at", "offset", "line").distinct())
         if offered.isEmpty():
             return offered
         taken = self._within(offered, self.batch_rows(self.lines_path, LINES_SCHEMA))
         taken = taken.join(self.ledger(), ["file", "landed_at", "batch"], "left_semi")
-        return offered.join(taken, ["file", "landed_at", "offset"], "left_anti").checkpoint(eager=True)
+        return stage(offered.join(taken, ["file", "landed_at", "offset"], "left_anti"))
 
     def record_lines(self, lines: DataFrame, batch: str) -> None:
         """Note which lines ``batch`` takes; they count as taken once the batch is committed."""
@@ -175,26 +175,23 @@ class ScoreTableStore(LandingStore):
         offset). Returns the counts of this run; a run with nothing new
         writes nothing.
         """
-        checkpoint_dir(self.spark)
-        pending = self.pending(landings).checkpoint(eager=True)
-        if pending.isEmpty():
-            return IngestCounts(read=0, written=0, quarantined=0)
-        return self._store(pending, self.lines_of(pending, lines), batch or new_batch_id())
+        with job_stages(self.spark) as stage:
+            pending = stage(self.pending(landings))
+            if pending.isEmpty():
+                return IngestCounts(read=0, written=0, quarantined=0)
+            return self._store(pending, self.lines_of(pending, lines), batch or new_batch_id(), stage)
 
     def ingest_part(self, lines: DataFrame, batch: str) -> IngestCounts:
         """Ingest the lines of a stream batch that are not ingested yet, whatever part of their landings they are."""
-        checkpoint_dir(self.spark)
-        new = self.new_lines(lines)
-        if new.isEmpty():
-            return IngestCounts(read=0, written=0, quarantined=0)
-        return self._store(new.select("file", "landed_at").distinct(), new, batch)
-
-    def _store(self, landings: DataFrame, lines: DataFrame, batch: str) -> IngestCounts:
-        split = typed_fields(lines).checkpoint(eager=True)
-        counts = split.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count(F.when((F.col("n_fields") >= 3) & F.col("score_value").isNull(), 1)).alias("quarantined"),
-        ).first()
+        with job_stages(self.spark) as stage:
+            new = self.new_lines(lines, stage)
+            if new.isEmpty():
+                return IngestCounts(read=0, written=0, quarantined=0)
+            return self._store(new.select("file", "landed_at").distinct(), new, batch, stage)
+
+    def _store(self, landings: DataFrame, lines: DataFrame, batch: str, stage: Callable[[DataFrame], DataFrame]) -> IngestCounts:
+        split = stage(typed_fields(lines).withColumn("line", F.when(is_quarantined(), F.col("line"))))
+        counts = split.agg(F.count(F.lit(1)).alias("read"), F.count_if(is_quarantined()).alias("quarantined")).first()
         typed_rows(split).write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
         quarantined_rows(split).write.mode("errorifexists").parquet(join_path(self.quarantine_path, f"batch={batch}"))
         self.record_lines(split, batch)
@@ -214,7 +211,6 @@ class ScoreTableStore(LandingStore):
         be removed by whoever owns it. An existing ``target_root`` is refused.
         """
         refuse_existing(self.spark, [target_root])
-        checkpoint_dir(self.spark)
         target = ScoreTableStore(self.spark, target_root)
         batch = new_batch_id()
         self.table().write.mode("errorifexists").parquet(join_path(target.rows_path, f"batch={batch}"))

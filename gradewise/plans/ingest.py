@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.plans.storage import refuse_existing
-from gradewise.session import checkpoint_dir
+from gradewise.plans.storage import job_stages, refuse_existing
 from gradewise.sources.lines import current_lines, typed_fields
 from gradewise.sources.tables import read_score_lines
 
@@ -24,6 +23,11 @@ from gradewise.sources.tables import read_score_lines
 TYPED_COLUMNS = ("file", "landed_at", "offset", "course", "name", "score", "gender", "age")
 
 
+def is_quarantined() -> Column:
+    """Whether a split line has a score that is present but invalid."""
+    return (F.col("n_fields") >= 3) & F.col("score_value").isNull()
+
+
 def typed_rows(split: DataFrame) -> DataFrame:
     """Typed rows of split lines: the score is missing or valid."""
     keep = (F.col("n_fields") < 3) | F.col("score_value").isNotNull()
@@ -34,8 +38,7 @@ def typed_rows(split: DataFrame) -> DataFrame:
 
 def quarantined_rows(split: DataFrame) -> DataFrame:
     """Split lines whose score is present but invalid: file, landed_at, offset, line, score_text."""
-    bad = (F.col("n_fields") >= 3) & F.col("score_value").isNull()
-    return split.where(bad).select("file", "landed_at", "offset", "line", F.col("score").alias("score_text"))
+    return split.where(is_quarantined()).select("file", "landed_at", "offset", "line", F.col("score").alias("score_text"))
 
 
 def ingest_lines(current: DataFrame) -> DataFrame:
@@ -62,21 +65,18 @@ def write_ingest(
     table_path: str,
     quarantine_path: str,
     spark: SparkSession,
-    mode: str = "errorifexists",
 ) -> IngestCounts:
     """Write the typed rows and the quarantine of split current lines; return the counts.
 
-    The split lines are materialised once in the shared checkpoint folder, so
-    the two writes and the counts come from one read of the source.
+    The split lines are written down once for the length of the job, so the
+    two writes and the counts come from one read of the source. Only
+    quarantined rows keep the text of their line there.
     """
-    checkpoint_dir(spark)
-    split = split.checkpoint(eager=True)
-    counts = split.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when((F.col("n_fields") >= 3) & F.col("score_value").isNull(), 1)).alias("quarantined"),
-    ).first()
-    typed_rows(split).write.mode(mode).parquet(table_path)
-    quarantined_rows(split).write.mode(mode).parquet(quarantine_path)
+    with job_stages(spark) as stage:
+        split = stage(split.withColumn("line", F.when(is_quarantined(), F.col("line"))))
+        counts = split.agg(F.count(F.lit(1)).alias("read"), F.count_if(is_quarantined()).alias("quarantined")).first()
+        typed_rows(split).write.mode("errorifexists").parquet(table_path)
+        quarantined_rows(split).write.mode("errorifexists").parquet(quarantine_path)
     return IngestCounts(
         read=counts["read"],
         written=counts["read"] - counts["quarantined"],

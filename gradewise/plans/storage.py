@@ -1,10 +1,15 @@
-"""Small helpers for output folders on any Hadoop-compatible file system."""
+"""Output folders and temporary stages on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from gradewise.session import checkpoint_dir
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -41,3 +46,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def join_path(base: str, *parts: str) -> str:
     """``base/part/...`` without doubled slashes."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+@contextmanager
+def job_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a DataFrame down once and reads it back, for the length of one job.
+
+    The Parquet files lie in a new folder under the shared checkpoint folder,
+    which is removed when the job ends or fails.
+    """
+    folder, numbers = join_path(checkpoint_dir(spark), f"job-{uuid.uuid4().hex}"), count()
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = join_path(folder, str(next(numbers)))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        fs, made_here = _fs_path(spark, folder)
+        fs.delete(made_here, True)

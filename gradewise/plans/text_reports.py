@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.fields import FIELD_NAMES
 from gradewise.operators import quality, render
+from gradewise.plans.ingest import is_quarantined
 from gradewise.plans.line_checks import CURRENT_FIELDS_SQL
-from gradewise.plans.storage import join_path, refuse_existing
-from gradewise.session import checkpoint_dir
+from gradewise.plans.storage import job_stages, join_path, refuse_existing
 from gradewise.sources.lines import current_lines, typed_fields
 from gradewise.sources.tables import read_score_lines
 from gradewise.sources.text_files import read_score_files
@@ -154,11 +154,6 @@ class ReportRun:
     written: dict[str, str] = field(default_factory=dict)
 
 
-def _materialise(split: DataFrame, spark: SparkSession) -> DataFrame:
-    checkpoint_dir(spark)
-    return split.checkpoint(eager=True)
-
-
 def write_line_reports(
     spark: SparkSession,
     tables_dir: str | None,
@@ -173,9 +168,9 @@ def write_line_reports(
 
     With ``score_files``, all lines of these plain files are read instead.
 
-    Steps: refuse existing output folders; materialise the split current
-    lines once in the shared checkpoint folder; stop before anything
-    is written when ``on_invalid="fail"`` finds an invalid score; write the
+    Steps: refuse existing output folders; write the split current lines down
+    once for the length of the job (with the text of invalid and short lines
+    only); stop before anything is written when ``on_invalid="fail"`` finds an invalid score; write the
     quarantine of invalid-score lines (when asked); write the too-short lines per report
     (when asked) and log their counts; write every report ordered by key.
     """
@@ -185,15 +180,25 @@ def write_line_reports(
 
     if score_files:
         lines = read_score_files(spark, score_files).withColumn("offset", F.lit(None).cast("long"))
-        split = _materialise(typed_fields(lines), spark)
+        split = typed_fields(lines)
     else:
-        split = _materialise(current_split_lines(spark, tables_dir), spark)
+        split = current_split_lines(spark, tables_dir)
+    listed = is_quarantined() | (F.col("n_fields") < max(quality.REPORT_MIN_FIELDS.values()))
+    with job_stages(spark) as stage:
+        split = stage(split.withColumn("line", F.when(listed, F.col("line"))))
+        return _write_reports(split, targets, on_invalid, rejects_dir, quarantine_dir)
+
+
+def _write_reports(
+    split: DataFrame, targets: dict[str, str], on_invalid: str, rejects_dir: str | None, quarantine_dir: str | None
+) -> ReportRun:
+    reports = list(targets)
     run = ReportRun()
     parsing = [r for r in reports if r in quality.SCORE_PARSING_REPORTS]
 
     counts = split.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when((F.col("n_fields") >= 3) & F.col("score_value").isNull(), 1)).alias("invalid"),
+        F.count_if(is_quarantined()).alias("invalid"),
         *[F.count(F.when(F.col("n_fields") < quality.REPORT_MIN_FIELDS[r], 1)).alias(r) for r in reports],
     ).first()
     run.lines = counts["lines"]
@@ -204,13 +209,12 @@ def write_line_reports(
 
     if parsing and on_invalid == "fail" and run.invalid:
         raise ValueError(f"{run.invalid} lines have an invalid score; nothing was written")
+    lines = split.where("line is not null").select("file", "landed_at", "offset", "line")
     if quarantine_dir and parsing:
-        quality.invalid_score_lines(split.select("file", "landed_at", "offset", "line")).write.mode(
-            "errorifexists"
-        ).parquet(quarantine_dir)
+        quality.invalid_score_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
     if rejects_dir:
-        rejects = quality.short_line_rejects(split.select("file", "landed_at", "offset", "line"))
-        rejects.where(F.col("report").isin(list(reports))).write.mode("errorifexists").parquet(rejects_dir)
+        rejects = quality.short_line_rejects(lines)
+        rejects.where(F.col("report").isin(reports)).write.mode("errorifexists").parquet(rejects_dir)
 
     for name, path in targets.items():
         write_records(line_report(split, name, "drop"), path)
@@ -234,14 +238,12 @@ def write_all_reports(
 def write_tagged_reports(records: DataFrame, out_root: str, spark: SparkSession) -> dict[str, str]:
     """Write tagged (report, key, value) records to ``out_root/<report>``, one folder each.
 
-    All folders are checked before anything is written. The records are
-    materialised once so the six writes do not recompute them.
+    All folders are checked before anything is written. Each write computes
+    its own report only, from the columns that it needs.
     """
     names = list(render.REPORT_TEXT)
     targets = {name: join_path(out_root, name) for name in names}
     refuse_existing(spark, targets.values())
-    checkpoint_dir(spark)
-    records = records.checkpoint(eager=True)
     for name, path in targets.items():
         write_records(records.where(F.col("report") == name).select("key", "value"), path)
     return targets

@@ -8,8 +8,6 @@ offset is a different line and counts again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,23 +50,17 @@ def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the five positional text fields to a table of lines.
 
-    Each line is split once. The lines pass an observation first (a count
-    of the lines split, under a name unique to this call) because Catalyst
-    does not push filters through one: a filter on the fields, such as
-    ``n_fields >= 3`` with a valid score, would otherwise be pushed below a
-    preceding de-duplication and re-split the line once for each condition
-    it tests, which more than doubled the cost of the ingest.
+    The split is the output of a generator of one row, so each line is split
+    once: a filter on the fields stays above the generator instead of being
+    pushed below a de-duplication, where it would split the line again for
+    every condition. Filters on the other columns still reach the scan.
     """
-    fields = split_fields(F.col("line"))
-    counted = lines.observe(f"split_lines_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("lines"))
+    once = F.explode(F.array(F.struct(split_fields(F.col("line")).alias("fields"))))
+    fields = F.col("_split.fields")
     return (
-        counted.withColumn("_fields", fields)
-        .withColumn("n_fields", field_count(F.col("_fields")))
-        .select(
-            "*",
-            *[field(F.col("_fields"), i).alias(name) for i, name in enumerate(FIELD_NAMES)],
-        )
-        .drop("_fields")
+        lines.withColumn("_split", once)
+        .select("*", field_count(fields).alias("n_fields"), *[field(fields, i).alias(name) for i, name in enumerate(FIELD_NAMES)])
+        .drop("_split")
     )
 
 

@@ -29,10 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewise.functions.scores import truncated_mean
-from gradewise.operators.bags import RUN_COUNT, RUNS, expand_runs
 from gradewise.plans.incremental import LandingStore, new_batch_id
-from gradewise.plans.storage import join_path, list_children
-from gradewise.session import checkpoint_dir
+from gradewise.plans.storage import job_stages, join_path, list_children
 from gradewise.sources.lines import typed_fields
 
 
@@ -72,23 +70,18 @@ def _course_stats_combine(parts: DataFrame) -> DataFrame:
 def _student_totals_partial(split: DataFrame) -> DataFrame:
     valid = split.where((F.col("n_fields") >= 3) & F.col("score_value").isNotNull())
     return valid.groupBy("file", "landed_at", "name", F.col("score_value").alias("score")).agg(
-        F.count(F.lit(1)).alias(RUN_COUNT)
+        F.count(F.lit(1)).alias("n")
     )
 
 
 def _student_totals_combine(parts: DataFrame) -> DataFrame:
-    runs = parts.groupBy("name", "score").agg(F.sum(RUN_COUNT).alias(RUN_COUNT))
-    per_name = runs.groupBy("name").agg(
-        F.sum(F.col("score").cast("long") * F.col(RUN_COUNT)).alias("total_score"),
-        F.sum(RUN_COUNT).alias("_rows"),
-        F.sort_array(F.collect_list(F.struct("score", RUN_COUNT))).alias(RUNS),
-    )
-    return per_name.select(
-        "name",
-        "total_score",
-        truncated_mean("total_score", "_rows").alias("avg_score"),
-        expand_runs(["score"]).alias("scores"),
+    copies = F.array_repeat("score", F.col("n").cast("int"))
+    per_name = parts.groupBy("name").agg(
+        F.sum(F.col("score").cast("long") * F.col("n")).alias("total_score"),
+        F.sum("n").alias("_rows"),
+        F.sort_array(F.flatten(F.collect_list(copies))).alias("scores"),
     )
+    return per_name.select("name", "total_score", truncated_mean("total_score", "_rows").alias("avg_score"), "scores")
 
 
 def _score_ties_partial(split: DataFrame) -> DataFrame:
@@ -168,9 +161,12 @@ class ReportStore(LandingStore):
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Add the partials of the new landings in ``lines`` and refresh the result."""
-        checkpoint_dir(self.spark)
+        with job_stages(self.spark) as stage:
+            self._apply(lines, batch, stage)
+
+    def _apply(self, lines: DataFrame, batch: str, stage: Callable[[DataFrame], DataFrame]) -> None:
         stale = self._result_is_stale()
-        new = self.new_lines(lines)
+        new = self.new_lines(lines, stage)
         if new.isEmpty():
             if stale:
                 self.refresh(batch)
@@ -179,7 +175,7 @@ class ReportStore(LandingStore):
         self.report.partial(typed_fields(new)).write.mode("errorifexists").parquet(partial_path)
         self.record_lines(new, batch)
         pending = new.select("file", "landed_at").distinct()
-        touched = None if stale else self._touched_keys(pending, partial_path)
+        touched = None if stale else stage(self._touched_keys(pending, partial_path))
         self.commit(pending, batch)
         self.refresh(batch, touched)
 
@@ -191,7 +187,7 @@ class ReportStore(LandingStore):
             superseded, ["file", "landed_at", "batch"], "left_semi"
         )
         new = self.spark.read.schema(self.rows_schema).parquet(partial_path)
-        return new.select(*key).unionByName(old.select(*key)).distinct().checkpoint(eager=True)
+        return new.select(*key).unionByName(old.select(*key)).distinct()
 
     def refresh(self, batch: str, touched: DataFrame | None = None) -> None:
         """Write the result as snapshot ``batch``, then log it.

@@ -50,6 +50,21 @@ def test_course_stats_reads_two_columns_with_one_exchange(spark, tables_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [exam_reports.student_totals, exam_reports.student_transcripts, exam_reports.score_ties, exam_reports.course_roster]
+)
+def test_list_reports_need_one_exchange(spark, tables_dir, query):
+    assert executed_plan(query(spark, tables_dir)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("query", [ingest.ingest_grades, line_checks.split_score_lines])
+def test_lines_are_split_once_and_file_filters_reach_the_scan(spark, tables_dir, query):
+    plan = query(spark, tables_dir).where("file = 'x' and score is not null")._jdf.queryExecution()
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(file,x\)", plan.executedPlan().toString())
+    text = plan.optimizedPlan().toString()
+    assert text.count("split(") == 1 and not re.search(r"Filter .*split\(", text)
+
+
 def test_line_reports_share_one_scan_and_exchange(spark, tables_dir):
     plan = executed_plan(text_reports.all_reports(spark, tables_dir))
     assert plan.count("ReusedExchange") >= 5

@@ -57,6 +57,14 @@ def test_fail_mode_writes_nothing(spark, scratch, tables_dir):
     with pytest.raises(ValueError, match="invalid score"):
         text_reports.write_line_reports(spark, tables_dir, out, reports=("course_stats",), on_invalid="fail")
     assert not os.path.exists(os.path.join(out, "course_stats"))
+    assert not glob.glob(os.path.join(scratch, "checkpoints", "*", "job-*"))
+
+
+def test_jobs_leave_no_staged_data(spark, scratch, tables_dir):
+    out = os.path.join(scratch, f"out-{uuid.uuid4().hex[:8]}")
+    text_reports.write_line_reports(spark, tables_dir, out, reports=("course_stats",), on_invalid="drop")
+    ingest.run_ingest(spark, tables_dir, f"{out}/typed", f"{out}/quarantine")
+    assert not glob.glob(os.path.join(scratch, "checkpoints", "*", "job-*"))
 
 
 def test_all_reports_text_and_refused_rerun(spark, scratch, tables_dir):
