@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.batches import Rolling, mixed, text_bytes, text_slices
+from gradewise.operators.ranges import part_count
 
 SPAN, GRAM = 50, 20
 #: Places of an anchor in the passages that hold it.
@@ -81,14 +82,40 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     return text_slices(flat, "text")
 
 
-def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(place: np.ndarray, gram: np.ndarray) -> bytes:
+    """Buckets in six bytes each, then the places byte by byte: their high bytes are alike and compress well."""
+    return gram.view(np.uint8).reshape(-1, 8)[:, :6].tobytes() + place.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each place and bucket in the packs."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 100):
+            places, grams = [], []
+            for pack in batch.column("pack").slice(low, 100).to_pylist():
+                n = len(pack) // 14
+                gram = np.zeros((n, 8), np.uint8)
+                gram[:, :6] = np.frombuffer(pack, np.uint8, 6 * n).reshape(n, 6)
+                grams.append(gram.view(np.int64).ravel())
+                places.append(np.ascontiguousarray(np.frombuffer(pack, np.uint8, 8 * n, 6 * n).reshape(8, n).T).view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places)), pa.array(np.concatenate(grams))], names=["place", "gram"])
+
+
+def _document_grams(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """The buckets of every document, packed for each share of the buckets."""
     for part, data, offsets in _texts(batches):
         _, row, gram, _ = anchors(data, offsets)
         gram = _bucket(gram)
         keep = _listed(part.column("first"), part.column("key").to_numpy())[row]
         row, gram = row[keep], gram[keep]
         _, one = np.unique(mixed(gram + row.astype(np.uint64) * ODD), return_index=True)
-        yield pa.RecordBatch.from_arrays([part.column("place").take(pa.array(row[one])), _longs(gram[one])], names=["place", "gram"])
+        place, gram = part.column("place").fill_null(0).to_numpy()[row[one]], gram[one]
+        share = (gram % np.uint64(shares)).astype(np.int32)
+        order = np.lexsort((place, share))
+        place, gram, share = place[order], gram[order], share[order]
+        found, begin = np.unique(share, return_index=True)
+        packs = [_packed(place[a:b], gram[a:b]) for a, b in zip(begin, [*begin[1:], len(share)], strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packs, pa.binary())], names=["share", "pack"])
 
 
 def _listed(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
@@ -244,17 +271,19 @@ def repeated_ranges(docs: DataFrame, held: int = HELD) -> DataFrame:
     entry that starts at -1 says that no earlier document has the same text;
     without one, the whole text is a copy.
     """
+    shares = part_count(docs)
     texts = docs.where("place is not null").groupBy("key", F.octet_length("doc.text").alias("size")).agg(F.min("place").alias("place"))
     firsts = texts.groupBy("place").agg(F.collect_set("key").alias("first"))
-    grams = docs.join(firsts, "place", "left").select("doc", "place", "key", "first").mapInArrow(_document_grams, "place long, gram long")
-    shared = grams.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_grams, "place long, gram int")
+    grams = docs.join(firsts, "place", "left").select("doc", "place", "key", "first").mapInArrow(partial(_document_grams, shares=shares), "share int, pack binary")
+    dealt = grams.repartitionById(shares, F.col("share")).select("pack").mapInArrow(_unpacked, "place long, gram long")
+    shared = dealt.sortWithinPartitions("gram").mapInArrow(_shared_grams, "place long, gram int")
     lists = shared.groupBy("place").agg(F.collect_set("gram").alias("grams"))
     columns = "place long, key long, gram long, lies long, around binary"
     around = docs.join(lists, "place", "left").select("doc", "place", "key", "grams").mapInArrow(_surroundings, columns)
     ranges = "place long, key long, start int, end int"
     refined = around.repartition("gram").sortWithinPartitions("gram", "place").mapInArrow(partial(_refined, held=held), f"{ranges}, passage long")
-    dealt = refined.repartition(F.coalesce("passage", F.xxhash64("place"))).sortWithinPartitions("passage", "place")
-    settled = dealt.select("place", "key", "start", "end", "passage").mapInArrow(_settled, ranges)
+    open_last = refined.repartition(F.coalesce("passage", F.xxhash64("place"))).sortWithinPartitions("passage", "place")
+    settled = open_last.select("place", "key", "start", "end", "passage").mapInArrow(_settled, ranges)
     marks = texts.select("place", "key", F.lit(-1).alias("start"), F.lit(-1).alias("end"))
     return settled.union(marks).groupBy("place").agg(F.collect_list(F.struct("key", "start", "end")).alias("ranges"))
 
