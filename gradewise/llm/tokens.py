@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import pyarrow as pa
 import regex
@@ -37,11 +38,9 @@ PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
 class Words(dict):
     """The ids of each word together with the space before it, as little-endian 32-bit numbers."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
+    def __init__(self, merges: Callable[[str], list]):
         super().__init__()
-        self.merges = Tokenizer.from_file(path).model.tokenize
+        self.merges = merges
         self.letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
@@ -74,15 +73,37 @@ class Encoder:
     For byte-level BPE vocabularies. They never merge across the border
     between a word and the space before the next one, so a text's ids are
     those of its words; only words not met before go through the tokenizer's
-    model.
+    model. A vocabulary's added tokens, such as an end-of-text mark, have ids of
+    their own wherever a text spells them out, and the text is cut there first.
     """
 
     def __init__(self, path: str):
-        self.words = Words(path)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = Words(self.tokenizer.model.tokenize)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: PACKERS[1](number) for number, token in added.items()}
+        # Where two begin at one place, the longer one counts; without any, nothing matches.
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
+        #: Whether finding them takes more than their spelling: white space or word borders around them, or a second pass.
+        self.by_context = any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added.values())
 
     def encode(self, text: str) -> bytes:
         if len(self.words) > REMEMBERED:
             self.words.clear()
+        if not self.marks.search(text):
+            return self.between(text)
+        if self.by_context:
+            return b"".join(map(PACKERS[1], self.tokenizer.encode(text, add_special_tokens=False).ids))
+        ids, at = [], 0
+        for mark in self.marks.finditer(text):
+            ids += self.between(text[at : mark.start()]), self.added[mark.group()]
+            at = mark.end()
+        return b"".join([*ids, self.between(text[at:])])
+
+    def between(self, text: str) -> bytes:
+        """The ids of text that holds no added token."""
         first, *others = text.split(" ")
         try:
             return self.words.cut(first) + b"".join(map(self.words.__getitem__, others))

@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from gradewise.llm import packing, token_files, tokens
 
@@ -23,7 +23,6 @@ def invented(n: int = 120) -> list[tuple]:
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -33,6 +32,18 @@ def test_words_encode_like_whole_texts(plain):
         assert [*np.frombuffer(encode(text or ""), "<u4"), 0] == plain(text)
 
 
+def test_added_tokens_have_their_own_ids(scratch):
+    encode = tokens.Encoder(tokens.tokenizer_file()).encode
+    assert np.frombuffer(encode("the end <|endoftext|> next"), "<u4").tolist() == [1169, 886, 220, 50256, 1306]
+    for more in ([AddedToken("<|end", normalized=False)], [AddedToken("<gap>", lstrip=True, normalized=False), AddedToken("word", single_word=True)]):
+        tokenizer = Tokenizer.from_file(tokens.tokenizer_file())
+        tokenizer.add_tokens(more)
+        tokenizer.save(path := f"{scratch}/{len(more)}-more.json")
+        encode = tokens.Encoder(path).encode
+        for text in ("a  <gap> b", "words, a word", "<|endoftext|><|end of <|endoftext|>  ", "none"):
+            assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("most", [1, 5, 300, 2**16, 2**32 - 1])
 def test_blocks_round_trip(most):
     rng = np.random.default_rng(most % 97)
