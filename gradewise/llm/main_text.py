@@ -4,9 +4,10 @@ A page is cut into blocks of text, each with the path of block elements from
 the root to it. Content paths hold long blocks with much punctuation; menus
 and link lists hold short ones. Text and punctuation per block are added up
 for every path, smoothed over the paths beside it under the same parent, fused
-into one ratio, and compared with a threshold from the page's own ratios.
-Elements that by their tag, role or class are no article text are left out
-before.
+into one ratio, and compared with a threshold from the page's own ratios. The
+blocks found this way show which elements hold the article; all text in those
+stays, short lists, tables and links too. Elements that by their tag, role or
+class are no article text are left out before.
 """
 
 from __future__ import annotations
@@ -29,6 +30,13 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never part of an article.
 NEVER = frozenset("aside button datalist dialog footer form head menu nav select".split())
+#: Elements that hold an article as a whole.
+WHOLE = frozenset({"article", "main"})
+#: Elements that group blocks. What stands in none of them is grouped by the page.
+GROUPS = frozenset("blockquote center details div fieldset figure header section".split()) | WHOLE
+#: An open element's tag, and its number in the page.
+Element = tuple[str, int]
+PAGE: Element = ("", 0)
 #: Words in an element's class, id or role that mark what surrounds an article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -45,16 +53,17 @@ PUNCTUATION = re.compile(r"[.,;:!?。，；：！？…]")
 SHARE = 0.1
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """Path, text and number of linked characters of every block that may be article text, in page order."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether their text is left out
+def blocks(html: str) -> Iterator[tuple[str, tuple[Element, ...], str, int]]:
+    """Path, groups around it, text and number of linked characters of every block that may be article text, in page order."""
+    stack: list[tuple[str, bool, int]] = []  # open elements, whether their text is left out, and their numbers
     text: list[str] = []
     linked, path, at, link = 0, "", 0, False
+    groups: tuple[Element, ...] = ()
 
-    def finished() -> Iterator[tuple[str, str, int]]:
+    def finished() -> Iterator[tuple[str, tuple[Element, ...], str, int]]:
         nonlocal linked
         if text and (block := " ".join(unescape("".join(text)).split())):
-            yield path, block, linked
+            yield path, groups, block, linked
         text.clear()
         linked = 0
 
@@ -88,30 +97,51 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if block:
             yield from finished()
         if ending:
-            if any(tag == name for tag, _ in stack):
+            if any(tag == name for tag, *_ in stack):
                 close({name}, set())
         else:
             if block:
                 close({"p"}, BLOCKS - {"p"})
                 close(*CLOSES.get(name, (set(), set())))
             if name not in VOID:
-                inside = any(tag in ("article", "main") for tag, _ in stack)
+                inside = any(tag in WHOLE for tag, *_ in stack)
                 out = bool(stack and stack[-1][1]) or name in NEVER or (name == "header" and not inside)
                 if not out and attributes and name not in ("html", "body", "article", "main"):
-                    named = " ".join("".join(groups) for groups in NAMING.findall(attributes)).lower()
+                    named = " ".join("".join(values) for values in NAMING.findall(attributes)).lower()
                     out = not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", named))
-                stack.append((name, out))
+                stack.append((name, out, at))
         if block:
-            path = "/".join(tag for tag, _ in stack if tag in BLOCKS)
+            path = "/".join(tag for tag, *_ in stack if tag in BLOCKS)
+            groups = tuple((tag, number) for tag, _, number in stack if tag in GROUPS)
     add(html[at:])
     yield from finished()
 
 
+def holder(groups: tuple[Element, ...], others: dict[Element, list[int]]) -> Element:
+    """The element that holds the article which a content block in ``groups`` belongs to.
+
+    An article or main element, if there is one. Else the block's own group,
+    widened as long as the blocks this adds to it, content aside, are not
+    mostly links: a menu beside the article ends it. ``others`` has the
+    characters and linked characters of those blocks for every group.
+    """
+    for group in groups:
+        if group[0] in WHOLE:
+            return group
+    held = groups[-1] if groups else PAGE
+    for group in groups[-2::-1]:
+        length, linked = (a - b for a, b in zip(others[group], others[held], strict=True))
+        if linked * 2 > length:
+            break
+        held = group
+    return held
+
+
 def main_text(html: str) -> str:
-    """The page's article: its content blocks in page order, one a line."""
+    """The page's article: all blocks of the elements that hold its content, in page order, one a line."""
     found = list(blocks(html))
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])  # blocks, characters outside links, punctuation
-    for path, text, linked in found:
+    for path, _, text, linked in found:
         own = sums[path]
         own[0] += 1
         own[1] += max(len(text) - linked, 0)
@@ -129,7 +159,17 @@ def main_text(html: str) -> str:
         ratio[path] = sqrt(length * (1 + marks))
     total = sum(own[1] for own in sums.values())
     least = SHARE * sum(ratio[path] * own[1] for path, own in sums.items()) / total if total else 0
-    return "\n".join(text for path, text, _ in found if ratio[path] > 0 and ratio[path] >= least)
+    content = {path for path in sums if ratio[path] > 0 and ratio[path] >= least}
+    others: dict[Element, list[int]] = defaultdict(lambda: [0, 0])
+    for path, groups, text, linked in found:
+        if path not in content:
+            for group in groups:
+                others[group][0] += len(text)
+                others[group][1] += min(linked, len(text))
+    holders = {holder(groups, others) for groups in {groups for path, groups, *_ in found if path in content}}
+    if not content:  # nothing but links
+        holders = {group for _, groups, *_ in found for group in groups if group[0] in WHOLE}
+    return "\n".join(text for path, groups, text, _ in found if path in content or not holders.isdisjoint(groups or (PAGE,)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
