@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from math import sqrt
 
@@ -41,6 +42,13 @@ PAGE: Element = ("", 0)
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them whose elements hold articles of their own, such as comments and teasers.
+OTHERS = frozenset("advert adverts advertisement advertising comment comments disqus newsletter popup promo related replies sponsor sponsored".split())
+#: Names that begin so tell what a page has beside the element, not what the element is.
+STATES = ("has-", "has_", "with-", "with_", "no-", "no_", "without-", "without_")
+#: How firmly an element is left out. A layout's name can hold a mark ("content-sidebar-wrap"), so an article inside
+#: ends LAYOUT, and the page's main element NAMED too; nothing ends ALWAYS.
+KEPT, LAYOUT, NAMED, ALWAYS = range(4)
 #: Which open elements an element closes when it begins, and where the search for them ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 MARKUP = re.compile(
@@ -53,9 +61,20 @@ PUNCTUATION = re.compile(r"[.,;:!?。，；：！？…]")
 SHARE = 0.1
 
 
+@lru_cache(10_000)
+def named(names: str) -> int:
+    """How firmly an element with these classes, id and role is left out."""
+    out = KEPT
+    for name in names.lower().split():
+        marks = MARKS.intersection(re.split(r"[^a-z0-9]+", name))
+        if marks and not name.startswith(STATES):
+            out = max(out, ALWAYS if marks & OTHERS else NAMED if name in marks else LAYOUT)
+    return out
+
+
 def blocks(html: str) -> Iterator[tuple[str, tuple[Element, ...], str, int]]:
     """Path, groups around it, text and number of linked characters of every block that may be article text, in page order."""
-    stack: list[tuple[str, bool, int]] = []  # open elements, whether their text is left out, and their numbers
+    stack: list[tuple[str, int, int]] = []  # open elements, how firmly their text is left out, and their numbers
     text: list[str] = []
     linked, path, at, link = 0, "", 0, False
     groups: tuple[Element, ...] = ()
@@ -105,10 +124,13 @@ def blocks(html: str) -> Iterator[tuple[str, tuple[Element, ...], str, int]]:
                 close(*CLOSES.get(name, (set(), set())))
             if name not in VOID:
                 inside = any(tag in WHOLE for tag, *_ in stack)
-                out = bool(stack and stack[-1][1]) or name in NEVER or (name == "header" and not inside)
-                if not out and attributes and name not in ("html", "body", "article", "main"):
-                    named = " ".join("".join(values) for values in NAMING.findall(attributes)).lower()
-                    out = not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", named))
+                out = stack[-1][1] if stack else KEPT
+                if name in NEVER or (name == "header" and not inside):
+                    out = ALWAYS
+                elif out <= (NAMED if name == "main" else LAYOUT) and name in WHOLE:
+                    out = KEPT
+                elif out < ALWAYS and attributes and name not in ("html", "body", "article", "main"):
+                    out = max(out, named(" ".join("".join(values) for values in NAMING.findall(attributes))))
                 stack.append((name, out, at))
         if block:
             path = "/".join(tag for tag, *_ in stack if tag in BLOCKS)

@@ -33,3 +33,15 @@ def test_articles_without_a_group_and_of_links_only():
     assert main_text(f"{MENU}{PARAGRAPHS}{SHORT['list'][0]}").split("\n")[3:] == ["Salt", "Flour"]
     assert main_text(f"<body>{MENU}<main>{SHORT['links'][0]}</main></body>").split("\n") == ["First part", "Second part"]
     assert main_text(f"<body>{MENU}</body>") == ""
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "site menu-left"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_layout_with_a_marked_name_keeps_its_article(name, tag):
+    page = f'<body><div class="{name}"><{tag}>{PARAGRAPHS}</{tag}><div class="sidebar"><p>{LONG}</p></div></div></body>'
+    assert main_text(page).split("\n") == [LONG.strip()] * 3
+
+
+@pytest.mark.parametrize("around", ["<aside>{}</aside>", '<div class="comments">{}</div>', '<div class="has-sidebar"><div id="comment-list">{}</div></div>', '<div class="sidebar">{}</div>'])
+def test_articles_in_what_surrounds_an_article_go(around):
+    assert main_text(f"<body>{around.format(f'<article><p>{LONG}</p></article>')}<article>{PARAGRAPHS}</article></body>").split("\n") == [LONG.strip()] * 3
