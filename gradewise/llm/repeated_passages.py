@@ -1,19 +1,19 @@
-"""Remove passages that an earlier document already has, by bucket-pointer refinement.
+"""Remove passages that an earlier document already has, found by anchors of smallest hash.
 
 A passage of ``SPAN`` bytes is repeated if the same bytes also start somewhere
-in a document with a smaller doc_id. Suffixes are compared as in a suffix
-array that is sorted bucket by bucket, but only where it matters:
+in a document with a smaller doc_id. No suffixes are sorted; texts are compared
+only around their anchors:
 
 0. Whole copies of an earlier document go at once.
-1. Every other document is represented by the suffixes at its anchors, the q-grams
-   whose hash is smallest among those in some passage around them. Equal
-   passages have equal anchors at equal places, so repeated ones meet in the
-   anchor's initial q-gram bucket. Buckets of one document are settled.
-2. The others are refined by the text around the anchor. Suffixes whose whole
-   surroundings are equal stay together, and all but the first document's are
-   repeated at once.
-3. Where surroundings differ, the bucket is refined by each passage that holds
-   the anchor.
+1. Every other document is represented by its anchors, the q-grams whose hash
+   is smallest among those in some passage around them. Equal passages have
+   equal anchors at equal places, so repeated ones meet in the group of their
+   anchor's q-gram. Groups of one document are settled.
+2. In the others, hashes of the text around the anchor are compared. Where the
+   whole surroundings are equal, all but the first document's are repeated at
+   once.
+3. Where surroundings differ, the hashes of each passage that holds the anchor
+   are compared.
 """
 
 from __future__ import annotations
