@@ -22,10 +22,10 @@ import json
 import logging
 import sys
 
-from gradewise.plans import exam_reports, history, incremental, ingest, line_checks, text_reports
+from gradewise.plans import exam_reports, history, incremental, ingest, line_checks, score_export, text_reports
 from gradewise.session import create_session
 from gradewise.streaming.report_streams import STREAM_REPORTS
-from gradewise.sources.tables import read_landed_files, read_score_lines
+from gradewise.sources.tables import read_exam_results, read_landed_files, read_score_lines
 
 #: Batch queries by name, each a function of (spark, tables_dir).
 QUERIES = {
@@ -36,7 +36,7 @@ QUERIES = {
             "student_ranking", "student_transcripts", "score_ties", "score_ties_long", "gender_roster",
             "gender_roster_long", "course_roster", "course_roster_long", "course_score_counts",
             "course_score_percentiles_approx", "gender_distinct_names_approx", "course_distinct_students_approx",
-            "ambiguous_names", "duplicate_results", "exam_results_reports_text",
+            "ambiguous_names", "duplicate_results", "exam_results_reports_text", "course_difficulty", "unify_spellings",
         )
     },
     **{
@@ -44,7 +44,7 @@ QUERIES = {
         for name in (
             "split_score_lines", "invalid_score_lines", "short_line_rejects", "report_acceptance_counts",
             "duplicate_lines", "line_quality_by_file", "relanding_changes", "uploader_line_quality",
-            "course_retakes", "relanding_summary",
+            "course_retakes", "relanding_summary", "landing_audit", "copied_uploads", "unusual_landings",
         )
     },
     **{
@@ -56,6 +56,8 @@ QUERIES = {
     },
     "ingest_grades": ingest.ingest_grades,
     "course_stats_by_landing_day": history.course_stats_by_landing_day,
+    "grade_history": history.grade_history,
+    "export_score_files": score_export.export_score_files,
 }
 
 
@@ -68,6 +70,21 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True)
     s.add_argument("--quarantine", required=True)
 
+    s = sub.add_parser("grade-history", help="every typed result with the period when it was current, and the quarantine")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--quarantine", required=True)
+
+    s = sub.add_parser("unify-spellings", help="exam results with one spelling for each course and name")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--replaced", required=True, help="folder for the list of replaced spellings")
+
+    s = sub.add_parser("export-files", help="exam results as plain score files")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--quarantine", help="folder for rows that the file layout cannot hold")
+
     s = sub.add_parser("ingest-incremental", help="ingest landings not yet in the store")
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
@@ -116,6 +133,14 @@ def main(argv: list[str] | None = None) -> int:
     result: object = None
     if args.command == "ingest":
         result = ingest.run_ingest(spark, args.tables, args.table, args.quarantine).__dict__
+    elif args.command == "grade-history":
+        result = history.write_grade_history(spark, args.tables, args.table, args.quarantine).__dict__
+    elif args.command == "unify-spellings":
+        exam_reports.write_unified_spellings(spark, args.tables, args.table, args.replaced)
+        result = {"written": args.table}
+    elif args.command == "export-files":
+        score_export.write_score_files(read_exam_results(spark, args.tables), args.out, args.quarantine)
+        result = {"written": args.out}
     elif args.command == "ingest-incremental":
         counts = incremental.ingest_new_landings(
             spark, read_landed_files(spark, args.tables), read_score_lines(spark, args.tables), args.store

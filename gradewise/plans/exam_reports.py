@@ -7,8 +7,10 @@ Each function takes a Spark session and the folder holding the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradewise.operators import profiles, render, reports
+from gradewise.operators import profiles, render, reports, spellings
+from gradewise.plans.storage import refuse_existing
 from gradewise.sources.tables import read_exam_results
 
 
@@ -116,6 +118,34 @@ def exam_results_reports_text(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
+def course_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course: its mean score, and the mean of what its students score in their other courses."""
+    return profiles.course_difficulty(read_exam_results(spark, tables_dir))
+
+
+def unify_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of ``exam_results`` with one spelling for each course and name."""
+    return spellings.unified_spellings(read_exam_results(spark, tables_dir))
+
+
+def write_unified_spellings(spark: SparkSession, tables_dir: str, table_path: str, replaced_path: str) -> None:
+    """Write ``exam_results`` with one spelling for each course and name, and the list of what was replaced.
+
+    The list has column_name, spelling, replacement and n_rows. Existing
+    output folders are refused before anything is read.
+    """
+    refuse_existing(spark, [table_path, replaced_path])
+    results = read_exam_results(spark, tables_dir)
+    columns = ("course", "name")
+    found = [spellings.replaced_spellings(results, c).select(F.lit(c).alias("column_name"), "spelling", "replacement", "n_rows") for c in columns]
+    found[0].unionByName(found[1]).write.mode("errorifexists").parquet(replaced_path)
+    replaced = spark.read.parquet(replaced_path)
+    unified = results
+    for column in columns:
+        unified = spellings.with_replaced(unified, column, replaced.where(F.col("column_name") == column))
+    unified.write.mode("errorifexists").parquet(table_path)
+
+
 # --- reference SQL -------------------------------------------------------------
 # Plain SQL statements of what each exact query returns, over a table named
 # exam_results. The tests run them in DuckDB and compare the results.
@@ -257,3 +287,29 @@ rosters AS (
 SELECT * FROM stats UNION ALL SELECT * FROM totals UNION ALL SELECT * FROM transcripts
 UNION ALL SELECT * FROM ties UNION ALL SELECT * FROM genders UNION ALL SELECT * FROM rosters
 """
+
+COURSE_DIFFICULTY_SQL = """
+WITH g AS (
+  SELECT row_number() OVER () AS id, * FROM exam_results
+  WHERE course IS NOT NULL AND name IS NOT NULL AND score IS NOT NULL AND gender IS NOT NULL AND age IS NOT NULL),
+elsewhere AS (
+  SELECT a.id, any_value(a.course) AS course, any_value(a.score) AS score, avg(b.score) AS other
+  FROM g a JOIN g b ON a.name = b.name AND a.gender = b.gender AND a.age = b.age AND a.course <> b.course
+  GROUP BY a.id)
+SELECT course, count(*) AS n_results, avg(score) AS avg_score, avg(other) AS avg_elsewhere FROM elsewhere GROUP BY course
+"""
+
+_SPACES = "' ' || " + " || ".join(f"chr({c})" for c in (*range(9, 14), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
+
+UNIFY_SPELLINGS_SQL = f"""
+WITH courses AS (
+  SELECT course AS old, first_value(course) OVER (
+    PARTITION BY lower(trim(nfc_normalize(course), {_SPACES})) ORDER BY count(*) DESC, encode(course)) AS new
+  FROM exam_results WHERE course IS NOT NULL GROUP BY course),
+names AS (
+  SELECT name AS old, first_value(name) OVER (
+    PARTITION BY lower(trim(nfc_normalize(name), {_SPACES})) ORDER BY count(*) DESC, encode(name)) AS new
+  FROM exam_results WHERE name IS NOT NULL GROUP BY name)
+SELECT c.new AS course, n.new AS name, e.score, e.gender, e.age
+FROM exam_results e LEFT JOIN courses c ON e.course = c.old LEFT JOIN names n ON e.name = n.old
+"""

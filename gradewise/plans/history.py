@@ -1,15 +1,19 @@
-"""Reports over the landing history: how the current lines stood day by day.
+"""The landing history: how the current lines stood day by day, and every result with its period.
 
-Each function takes a Spark session and the folder holding ``score_lines``
-and returns a lazy DataFrame.
+Each query takes a Spark session and the folder holding ``score_lines`` and
+``landed_files`` and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gradewise.operators import history
-from gradewise.sources.tables import read_score_lines
+from gradewise.plans.ingest import IngestCounts, is_quarantined, write_ingest
+from gradewise.plans.storage import refuse_existing
+from gradewise.sources.lines import typed_fields
+from gradewise.sources.tables import read_landed_files, read_score_lines
 
 
 def course_stats_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,6 +21,48 @@ def course_stats_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFra
     return history.course_stats_by_landing_day(read_score_lines(spark, tables_dir))
 
 
+def landing_periods(landings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per landing in the log or among the lines: file, landed_at, and ``valid_to``, when the file landed next.
+
+    An empty landing ends its predecessor's period like any other.
+    """
+    known = landings.select("file", "landed_at").unionByName(lines.select("file", "landed_at")).distinct()
+    return known.withColumn("valid_to", F.lead("landed_at").over(Window.partitionBy("file").orderBy("landed_at")))
+
+
+def lines_with_periods(landings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line of every landing once, split and typed, with its landing's ``valid_to``."""
+    unique = lines.select("file", "landed_at", "offset", "line").distinct()
+    return typed_fields(unique.join(landing_periods(landings, lines), ["file", "landed_at"]))
+
+
+def history_rows(split: DataFrame) -> DataFrame:
+    """The typed results of :func:`lines_with_periods`, each with the period when it was current."""
+    return split.where(~is_quarantined()).select(
+        "file", "offset", "course", "name", F.col("score_value").alias("score"), "gender", "age", F.col("landed_at").alias("valid_from"), "valid_to"
+    )
+
+
+def as_of(results: DataFrame, moment: Column) -> DataFrame:
+    """The results of a history table that were current at ``moment``, for any report."""
+    return results.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed result of every landing, with ``valid_from`` and ``valid_to``."""
+    return history_rows(lines_with_periods(read_landed_files(spark, tables_dir), read_score_lines(spark, tables_dir)))
+
+
+def write_grade_history(spark: SparkSession, tables_dir: str, table_path: str, quarantine_path: str) -> IngestCounts:
+    """Write the history table and the lines with an invalid score, old landings included; count both.
+
+    Existing output folders are refused before anything is read.
+    """
+    refuse_existing(spark, [table_path, quarantine_path])
+    split = lines_with_periods(read_landed_files(spark, tables_dir), read_score_lines(spark, tables_dir))
+    return write_ingest(split, table_path, quarantine_path, spark, typed=history_rows)
+
+
 # --- reference SQL -------------------------------------------------------------
 # The same result by brute force, over a table named score_lines (DuckDB
 # dialect): every landing day is paired with every earlier landing, and each
@@ -44,3 +90,17 @@ FROM state s JOIN valid v ON v.file = s.file AND v.landed_at = s.landed_at
 WHERE v.score IS NOT NULL
 GROUP BY s.day, v.course
 """
+
+GRADE_HISTORY_SQL = """
+WITH landings AS (SELECT file, landed_at FROM landed_files UNION SELECT file, landed_at FROM score_lines),
+uniq AS (SELECT DISTINCT file, landed_at, "offset", line FROM score_lines),
+split AS (
+  SELECT *, CASE WHEN rtrim(line, ',') = '' AND line <> '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM uniq),
+typed AS (
+  SELECT *, CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS score FROM split)
+SELECT t.file, t."offset", f[1] AS course, f[2] AS name, t.score, f[4] AS gender, f[5] AS age, t.landed_at AS valid_from,
+       (SELECT min(l.landed_at) FROM landings l WHERE l.file = t.file AND l.landed_at > t.landed_at) AS valid_to
+FROM typed t WHERE len(f) < 3 OR t.score IS NOT NULL
+"""

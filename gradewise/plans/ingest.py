@@ -10,6 +10,7 @@ text. Carriage returns and byte-order marks are kept as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,7 @@ def is_quarantined() -> Column:
 
 def typed_rows(split: DataFrame) -> DataFrame:
     """Typed rows of split lines: the score is missing or valid."""
-    keep = (F.col("n_fields") < 3) | F.col("score_value").isNotNull()
-    return split.where(keep).select(
+    return split.where(~is_quarantined()).select(
         "file", "landed_at", "offset", "course", "name", F.col("score_value").alias("score"), "gender", "age"
     )
 
@@ -65,8 +65,9 @@ def write_ingest(
     table_path: str,
     quarantine_path: str,
     spark: SparkSession,
+    typed: Callable[[DataFrame], DataFrame] = typed_rows,
 ) -> IngestCounts:
-    """Write the typed rows and the quarantine of split current lines; return the counts.
+    """Write the ``typed`` rows and the quarantine of split lines; return the counts.
 
     The split lines are written down once for the length of the job, so the
     two writes and the counts come from one read of the source. Only
@@ -75,7 +76,7 @@ def write_ingest(
     with job_stages(spark) as stage:
         split = stage(split.withColumn("line", F.when(is_quarantined(), F.col("line"))))
         counts = split.agg(F.count(F.lit(1)).alias("read"), F.count_if(is_quarantined()).alias("quarantined")).first()
-        typed_rows(split).write.mode("errorifexists").parquet(table_path)
+        typed(split).write.mode("errorifexists").parquet(table_path)
         quarantined_rows(split).write.mode("errorifexists").parquet(quarantine_path)
     return IngestCounts(
         read=counts["read"],

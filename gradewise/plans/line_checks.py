@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewise.operators import profiles, quality
-from gradewise.plans.ingest import ingest_lines
+from gradewise.operators import landings, profiles, quality
+from gradewise.plans.ingest import ingest_grades, ingest_lines
 from gradewise.sources import lines as line_sources
 from gradewise.sources.tables import read_landed_files, read_score_lines
 
@@ -70,6 +70,21 @@ def course_retakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.course_retakes(ingest_lines(current_score_lines(spark, tables_dir)))
 
 
+def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing: its logged size, its loaded lines, and the bytes that no line covers."""
+    return landings.landing_audit(read_landed_files(spark, tables_dir), read_score_lines(spark, tables_dir))
+
+
+def unusual_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current file and course: how unlike the course's other files its scores are, most unlike first."""
+    return landings.unusual_landings(ingest_grades(spark, tables_dir))
+
+
+def copied_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of landings, old ones included, that hold nearly the same results."""
+    return landings.copied_uploads(ingest_lines(read_score_lines(spark, tables_dir).distinct()))
+
+
 # --- reference SQL -------------------------------------------------------------
 # Plain SQL statements of what each query returns, over tables named
 # score_lines and landed_files. The tests run them in DuckDB and compare.
@@ -283,3 +298,59 @@ LEFT JOIN sizes s ON s.file = p.file AND s.landed_at = p.landed_at
 LEFT JOIN moved m ON m.file = p.file AND m.landed_at = p.landed_at
 LEFT JOIN corrected c ON c.file = p.file AND c.landed_at = p.landed_at
 """
+
+LANDING_AUDIT_SQL = """
+WITH uniq AS (
+  SELECT file, landed_at, "offset" AS low, "offset" + strlen(any_value(line)) + 1 AS high, count(*) AS copies
+  FROM score_lines GROUP BY file, landed_at, "offset"),
+found AS (
+  SELECT file, landed_at, count(*) AS n_lines, CAST(sum(copies - 1) AS BIGINT) AS n_redelivered FROM uniq GROUP BY file, landed_at),
+edges AS (
+  SELECT file, landed_at, low, high FROM uniq UNION ALL SELECT file, landed_at, bytes, bytes FROM landed_files),
+gaps AS (
+  SELECT e.file, e.landed_at, l.bytes, low,
+         greatest(coalesce(max(high) OVER (PARTITION BY e.file, e.landed_at ORDER BY low, high
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS reached
+  FROM edges e JOIN landed_files l ON e.file = l.file AND e.landed_at = l.landed_at),
+missing AS (
+  SELECT file, landed_at, CAST(sum(least(low, bytes) - reached) AS BIGINT) AS n, min(reached) AS first
+  FROM gaps WHERE low > reached AND reached < bytes GROUP BY file, landed_at)
+SELECT coalesce(l.file, f.file) AS file, coalesce(l.landed_at, f.landed_at) AS landed_at, l.bytes AS logged_bytes,
+       coalesce(n_lines, 0) AS n_lines, coalesce(n_redelivered, 0) AS n_redelivered,
+       CASE WHEN l.bytes IS NOT NULL THEN coalesce(m.n, 0) END AS missing_bytes, m.first AS first_missing
+FROM landed_files l FULL JOIN found f ON l.file = f.file AND l.landed_at = f.landed_at
+LEFT JOIN missing m ON m.file = l.file AND m.landed_at = l.landed_at
+"""
+
+UNUSUAL_LANDINGS_SQL = CURRENT_FIELDS_SQL + """,
+scores AS (SELECT file, landed_at, course, score_value AS x FROM fields WHERE n_fields >= 3 AND score_value IS NOT NULL),
+pairs AS (
+  SELECT a.file, any_value(a.landed_at) AS landed_at, a.course,
+         count(*) FILTER (WHERE b.file = a.file) AS n_scores, count(*) FILTER (WHERE b.file <> a.file) AS n_others,
+         a.x, count(*) FILTER (WHERE b.file = a.file AND b.x <= a.x) AS own, count(*) FILTER (WHERE b.file <> a.file AND b.x <= a.x) AS other
+  FROM (SELECT DISTINCT f.file, f.landed_at, f.course, s.x
+        FROM (SELECT DISTINCT file, landed_at, course FROM scores) f JOIN (SELECT DISTINCT course, x FROM scores) s ON s.course = f.course) a
+  JOIN scores b ON b.course = a.course
+  GROUP BY a.file, a.course, a.x)
+SELECT file, any_value(landed_at) AS landed_at, course, any_value(n_scores) AS n_scores, any_value(n_others) AS n_others,
+       max(abs(own / n_scores - other / n_others)) AS distance,
+       max(abs(own / n_scores - other / n_others)) * sqrt(any_value(n_scores) * any_value(n_others) / (any_value(n_scores) + any_value(n_others))) AS strength
+FROM pairs WHERE n_others > 0 GROUP BY file, course
+"""
+
+COPIED_UPLOADS_SQL = """
+WITH split AS (SELECT DISTINCT file, landed_at, string_split(rtrim(line, ','), ',') AS f FROM score_lines),
+results AS (
+  SELECT DISTINCT file, landed_at, f[1] AS course, f[2] AS name, TRY_CAST(f[3] AS INTEGER) AS score
+  FROM split WHERE regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL),
+sizes AS (SELECT file, landed_at, count(*) AS n FROM results GROUP BY file, landed_at),
+pairs AS (
+  SELECT a.file, a.landed_at, b.file AS source_file, b.landed_at AS source_landed_at, count(*) AS n_shared
+  FROM results a JOIN results b ON a.course = b.course AND a.name = b.name AND a.score = b.score
+    AND (b.landed_at < a.landed_at OR (b.landed_at = a.landed_at AND encode(b.file) < encode(a.file)))
+  GROUP BY ALL)
+SELECT p.file, p.landed_at, source_file, source_landed_at, n_shared, n_shared / (a.n + b.n - n_shared) AS likeness
+FROM pairs p JOIN sizes a ON p.file = a.file AND p.landed_at = a.landed_at
+JOIN sizes b ON source_file = b.file AND source_landed_at = b.landed_at
+WHERE likeness >= 0.8
+"""

@@ -127,6 +127,15 @@ def all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_reports(current_split_lines(spark, tables_dir), "drop")
 
 
+def score_file_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The six reports over the plain score file or folder ``path``, invalid scores dropped, as (report, key, value).
+
+    Every report reads the files for itself. To read and split them once, and
+    to log, quarantine and write, use :func:`write_line_reports`.
+    """
+    return tagged_reports(typed_fields(read_score_files(spark, path)), "drop")
+
+
 # --- writers ------------------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gradewise.plans import exam_reports, history, ingest, line_checks, text_reports
+from gradewise.plans import exam_reports, history, ingest, line_checks, score_export, text_reports
 from tests.oracle import assert_same
 
 CASES = [
@@ -43,6 +43,13 @@ CASES = [
     (text_reports, "all_reports"),
     (ingest, "ingest_grades"),
     (history, "course_stats_by_landing_day"),
+    (history, "grade_history"),
+    (line_checks, "landing_audit"),
+    (line_checks, "unusual_landings"),
+    (line_checks, "copied_uploads"),
+    (exam_reports, "course_difficulty"),
+    (exam_reports, "unify_spellings"),
+    (score_export, "export_score_files"),
 ]
 
 

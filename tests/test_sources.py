@@ -6,8 +6,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from gradewise.operators import reports
+from gradewise.plans.score_export import write_score_files
 from gradewise.sources.generate import generate_grades
-from gradewise.sources.text_files import read_score_files, score_table_from_files, write_score_files
+from gradewise.sources.text_files import read_score_files, score_table_from_files
 from tests.oracle import normalise
 
 
