@@ -37,6 +37,8 @@ LEAD = SPAN - GRAM
 AROUND = LEAD + SPAN
 #: First surroundings of one q-gram that a task holds; beyond, passages are compared in a shuffle of their own.
 HELD = 50_000
+#: Bytes of text, and anchors, that a task looks at together.
+SLICE, ANCHORS = 500_000, 10_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,7 +81,7 @@ def _longs(values: np.ndarray) -> pa.Array:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the texts in ``doc``, beside the other columns."""
     flat = (b.append_column("text", b.column("doc").field("text")) for b in batches)
-    return text_slices(flat, "text")
+    return text_slices(flat, "text", SLICE)
 
 
 def _packed(place: np.ndarray, gram: np.ndarray) -> bytes:
@@ -146,8 +148,24 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(place[kept]), pa.array(_short(gram[kept]))], names=["place", "gram"])
 
 
+def _reach(at: np.ndarray, gram: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far the passages that chose each anchor reach before it and from it on. They are neighbours."""
+    lead, tail = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for some in (slice(i, i + ANCHORS) for i in range(0, len(at), ANCHORS)):
+        start = at[some, None] + np.arange(-LEAD, 1)[None]
+        chose = (start >= 0) & (start < len(low))
+        chose[chose] = low[start[chose]] == np.broadcast_to(gram[some, None], chose.shape)[chose]
+        lead[some], tail[some] = LEAD - chose.argmax(axis=1), SPAN - chose[:, ::-1].argmax(axis=1)
+    return lead, tail
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors in shared buckets, with the text around them."""
+    """The anchors in shared buckets, with the text around them.
+
+    Where several documents at hand have the same surroundings, only the first
+    one's are sent on. The others' are repeated, and have no ``gram``. So few
+    rows of a passage that very many documents share meet in one task.
+    """
     for part, data, offsets in _texts(b.filter(b.column("grams").is_valid()) for b in batches):
         at, row, full, low = anchors(data, offsets)
         gram = _bucket(full)
@@ -156,21 +174,29 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shared = mixed(grams.flatten().to_numpy().view(np.uint32) + own * ODD)
         kept = np.isin(mixed(_short(gram.view(np.int64)).view(np.uint32) + row.astype(np.uint64) * ODD), shared)
         at, row, gram = at[kept], row[kept], full[kept]
-        # The passages that chose this anchor are neighbours: the text from the first one's start to the last one's end.
-        start = at[:, None] + np.arange(-LEAD, 1)[None]
-        chose = (start >= 0) & (start < len(low))
-        chose[chose] = low[start[chose]] == np.broadcast_to(gram[:, None], chose.shape)[chose]
-        lead, tail = LEAD - chose.argmax(axis=1), SPAN - chose[:, ::-1].argmax(axis=1)
+        if not len(at):
+            continue
+        lead, tail = _reach(at, gram, low)
+        place, key = (part.column(name).to_numpy()[row] for name in ("place", "key"))
+        lies = (at - offsets[row]) << 16 | lead << 8 | tail
+        _, of = np.unique(mixed(Rolling(data).ranges(at - lead, at + tail) + (lead * 64 + tail).astype(np.uint64) * ODD), return_inverse=True)
+        first = np.full(of.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, of, place)
+        later = place > first[of]
+
+        def sent(some: np.ndarray, grams: pa.Array, around: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(place[some]), pa.array(key[some]), grams, pa.array(lies[some]), around], names=["place", "key", "gram", "lies", "around"])
+
+        settled = np.flatnonzero(later & (lead + tail >= SPAN))
+        yield sent(settled, pa.nulls(len(settled), pa.int64()), pa.nulls(len(settled), pa.binary()))
         column = np.arange(AROUND)[None] - LEAD
-        # The q-gram itself stays out: its hash says the same in fewer bytes.
-        sent = (column >= -lead[:, None]) & (column < tail[:, None]) & ((column < 0) | (column >= GRAM))
-        around = np.where(sent, data[np.clip(at[:, None] + column, 0, max(len(data) - 1, 0))] if len(data) else 0, 0).astype(np.uint8)
-        text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, AROUND * (len(at) + 1), AROUND, dtype=np.int32)), pa.py_buffer(around.tobytes())])
-        rows = pa.array(row)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("place").take(rows), part.column("key").take(rows), _longs(gram), pa.array((at - offsets[row]) << 16 | lead << 8 | tail), text],
-            names=["place", "key", "gram", "lies", "around"],
-        )
+        rest = np.flatnonzero(~later)
+        for some in (rest[i : i + ANCHORS] for i in range(0, len(rest), ANCHORS)):
+            # The q-gram itself stays out: its hash says the same in fewer bytes.
+            there = (column >= -lead[some, None]) & (column < tail[some, None]) & ((column < 0) | (column >= GRAM))
+            around = np.where(there, data[np.clip(at[some, None] + column, 0, len(data) - 1)], 0).astype(np.uint8)
+            ends = np.arange(0, AROUND * (len(some) + 1), AROUND, dtype=np.int32)
+            yield sent(some, _longs(gram[some]), pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())]))
 
 
 def _passages(gram: np.ndarray, lead: np.ndarray, tail: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,8 +223,13 @@ def _refined(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.Record
         return ranges(place[row], key[row], at[row] - before, at[row] - before + SPAN, passage[row, before])
 
     for whole in batches:
-        for low in range(0, whole.num_rows, 10_000):
-            batch = whole.slice(low, 10_000)
+        if whole.column("gram").null_count:
+            done = whole.filter(whole.column("gram").is_null())
+            place, key, lies = (done.column(name).to_numpy() for name in ("place", "key", "lies"))
+            yield ranges(place, key, (lies >> 16) - (lies >> 8 & 255), (lies >> 16) + (lies & 255))
+            whole = whole.filter(whole.column("gram").is_valid())
+        for low in range(0, whole.num_rows, ANCHORS):
+            batch = whole.slice(low, ANCHORS)
             *rows, lies = (batch.column(i).to_numpy() for i in range(4))
             rows[2] = rows[2].view(np.uint64)
             rows += [lies >> 16, lies >> 8 & 255, lies & 255]  # the anchor's position, and the bytes before and from there
@@ -281,7 +312,7 @@ def repeated_ranges(docs: DataFrame, held: int = HELD) -> DataFrame:
     columns = "place long, key long, gram long, lies long, around binary"
     around = docs.join(lists, "place", "left").select("doc", "place", "key", "grams").mapInArrow(_surroundings, columns)
     ranges = "place long, key long, start int, end int"
-    refined = around.repartition("gram").sortWithinPartitions("gram", "place").mapInArrow(partial(_refined, held=held), f"{ranges}, passage long")
+    refined = around.repartition(F.coalesce("gram", F.xxhash64("place", "lies"))).sortWithinPartitions("gram", "place").mapInArrow(partial(_refined, held=held), f"{ranges}, passage long")
     open_last = refined.repartition(F.coalesce("passage", F.xxhash64("place"))).sortWithinPartitions("passage", "place")
     settled = open_last.select("place", "key", "start", "end", "passage").mapInArrow(_settled, ranges)
     marks = texts.select("place", "key", F.lit(-1).alias("start"), F.lit(-1).alias("end"))

@@ -15,8 +15,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-#: Words, and parts of words, that a worker process remembers before it starts anew.
-REMEMBERED = 1_600_000
+#: Words, and parts of words, that a worker process remembers; of twice as many, it forgets those not met for longest.
+REMEMBERED = 200_000
 ODD_SPACE = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: How byte-level BPE vocabularies cut text before merging.
@@ -42,9 +42,17 @@ class Words(dict):
         super().__init__()
         self.merges = merges
         self.letters = byte_letters()
+        self.earlier: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Keep what was met since this was last called, and let the rest go."""
+        self.earlier = dict(self)
+        self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
+        if word in self.earlier:
+            ids = self.earlier[word]
+        elif word.isalpha():
             ids = self.packed(self.merges(SPACE + (word if word.isascii() else self.spelled(word))))
         elif not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)  # white space beside the space: it has to be cut with the rest of the text
@@ -91,7 +99,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            self.words.forget()
         if not self.marks.search(text):
             return self.between(text)
         if self.by_context:
