@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.operators.ranges import key_bounds, part_count, part_of
-from gradewise.llm.tokens import encoded, tokenizer_file
+from gradewise.llm.tokens import REMEMBERED, encoded, tokenizer_file
 from gradewise.session import staged
 
 HASHED, AXES, BITS = 1024, 4, 12
+#: Ids in one unit of a document's weight when documents are dealt to tasks.
+WEIGHED = 256
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -68,14 +70,15 @@ def sequence_sizes(ids: int, length: int, last: bool) -> list[int]:
     return sizes
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = 1024, remembered: int = REMEMBERED) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start``, ``ids`` (binary, 32 bits each), ``doc_tokens``, ``sequence_id``, ``offset``.
 
     Each document's ids end with id 0; null text is empty text. A document is
     cut where a sequence of ``length`` ids is full. Only the last few
     sequences of a part are shorter; their lengths are powers of two. Repeated
     rows, and rows without doc_id, are packed like any other. Only ``doc_id``
-    and ``text`` are read.
+    and ``text`` are read. Workers that go on to other jobs keep up to twice
+    ``remembered`` words in memory; fewer make encoding slower.
     """
     parts = part_count(docs)
 
@@ -83,7 +86,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = encoded(batch.column("text"), tokenizer)
+                ids = encoded(batch.column("text"), tokenizer, remembered)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(curve_keys(ids)), pa.array(ids, pa.binary())], names=["doc_id", "place", "ids"])
 
     def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +96,14 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
         def cut(last: bool) -> pa.RecordBatch:
             nonlocal held, sequence
             rows, at = [], 0
-            start, ids = held[0][1:3] if held else (0, b"")
+            start, ids = held[0][1:3] if held else (0, memoryview(b""))
             for size in sequence_sizes(sum(len(h[2]) for h in held) // 4, length, last):
                 offset = 0
                 while offset < size:
                     if not ids:
                         at += 1
                         start, ids = held[at][1:3]
-                    taken = ids[: 4 * (size - offset)]
+                    taken = bytes(ids[: 4 * (size - offset)])
                     rows.append((held[at][0], start, taken, held[at][3], sequence, offset))
                     start, ids, offset = start + len(taken) // 4, ids[len(taken) :], offset + len(taken) // 4
                 sequence += 1
@@ -114,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
                 batch = whole.slice(low, 500)
                 if not sequence:
                     sequence = batch.column("part")[0].as_py() << 32
-                held += [(d, 0, ids, len(ids) // 4) for d, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True)]
+                held += [(d, 0, memoryview(ids), len(ids) // 4) for d, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True)]
                 yield cut(last=False)
         yield cut(last=True)
 
@@ -122,14 +125,16 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
     # Equal documents have equal keys; low bits of their own let a large group of them be split.
     spread = F.shiftleft("place", 15).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(2**15 - 1)))
     table = staged(encoded_docs.withColumn("place", spread))
-    dealt = table.withColumn("part", part_of(F.col("place"), key_bounds(table, "place", parts)))
+    # A document counts once for every WEIGHED ids that it has, so parts hold about as many ids each.
+    weighed = table.select(F.explode(F.array_repeat("place", (F.length("ids") / (4 * WEIGHED)).cast("int") + 1)).alias("place"))
+    dealt = table.withColumn("part", part_of(F.col("place"), key_bounds(weighed, "place", parts)))
     dealt = dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("place", "doc_id")
     return dealt.select("doc_id", "ids", "part").mapInArrow(lay, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer: str, remembered: int = REMEMBERED) -> DataFrame:
     """The pieces of :func:`pack`, with their length and the checksum of their ids in place of the ids."""
-    return pack(docs, tokenizer).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack(docs, tokenizer, remembered=remembered).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,8 +15,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-#: Words, and parts of words, that a worker process remembers; of twice as many, it forgets those not met for longest.
-REMEMBERED = 200_000
+#: Words, and parts of words, that a worker process remembers, some 200 bytes each; of twice as many, it forgets those
+#: not met for longest. They stay in memory as long as Spark keeps the process.
+REMEMBERED = 800_000
 ODD_SPACE = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: How byte-level BPE vocabularies cut text before merging.
@@ -85,9 +86,10 @@ class Encoder:
     their own wherever a text spells them out, and the text is cut there first.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.words = Words(self.tokenizer.model.tokenize)
         added = self.tokenizer.get_added_tokens_decoder()
@@ -98,7 +100,7 @@ class Encoder:
         self.by_context = any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added.values())
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > self.remembered:
             self.words.forget()
         if not self.marks.search(text):
             return self.between(text)
@@ -119,18 +121,18 @@ class Encoder:
             return self.words.cut(text)
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """This worker process's encoder for a vocabulary file."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, remembered) not in _encoders:
+        _encoders[path, remembered] = Encoder(path, remembered)
+    return _encoders[path, remembered]
 
 
-def encoded(column: pa.Array, path: str) -> list[bytes]:
+def encoded(column: pa.Array, path: str, remembered: int = REMEMBERED) -> list[bytes]:
     """The ids of every text, each followed by the end id 0; null is empty text."""
     end = b"\0\0\0\0"
-    encode = encoder(path).encode
+    encode = encoder(path, remembered).encode
     return [encode(text or "") + end for text in column.to_pylist()]
