@@ -38,7 +38,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 ids."""
-    return packing.packed_pieces(docs, tokenizer_file())
+    # Other stages follow in the same worker processes, so few words stay in memory.
+    return packing.packed_pieces(docs, tokenizer_file(), remembered=100_000)
 
 
 STAGES = [
