@@ -6,9 +6,8 @@ Examples::
     python -m gradewise ingest-incremental --tables /data/scores --store /data/store
     python -m gradewise line-reports --tables /data/scores --out /data/reports --on-invalid drop
     python -m gradewise exam-reports --tables /data/scores --out /data/exam_reports
-    python -m gradewise stream-ingest --landing /data/landing --store /data/store --checkpoint /data/ck/ingest
-    python -m gradewise stream-report --report course_stats --landing /data/landing \\
-        --store /data/course_stats --checkpoint /data/ck/course_stats
+    python -m gradewise stream-ingest --landing /data/landing --table /data/lines --checkpoint /data/ck/ingest
+    python -m gradewise stream-report --report course_stats --table /data/lines --out /data/course_stats
     python -m gradewise query course_stats --tables /data/scores --out /data/course_stats.parquet
 
 ``--tables`` is a folder holding ``score_lines.parquet``, ``landed_files.parquet``
@@ -24,8 +23,8 @@ import sys
 
 from gradewise.plans import exam_reports, history, incremental, ingest, line_checks, score_export, text_reports
 from gradewise.session import create_session
-from gradewise.streaming.report_streams import STREAM_REPORTS
 from gradewise.sources.tables import read_exam_results, read_landed_files, read_score_lines
+from gradewise.streaming import ingest_stream
 
 #: Batch queries by name, each a function of (spark, tables_dir).
 QUERIES = {
@@ -89,10 +88,6 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
 
-    s = sub.add_parser("compact-store", help="write an incremental store's current state as a new store")
-    s.add_argument("--store", required=True)
-    s.add_argument("--into", required=True)
-
     s = sub.add_parser("line-reports", help="the six reports over the current lines or plain score files, as text folders")
     source = s.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables")
@@ -107,17 +102,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
 
-    streams = (("stream-ingest", "keep the typed table current"), ("stream-report", "keep a report current"))
-    for name, help_text in streams:
-        s = sub.add_parser(name, help=help_text)
-        if name == "stream-report":
-            s.add_argument("--report", required=True, choices=sorted(STREAM_REPORTS))
-        s.add_argument("--landing", required=True)
-        s.add_argument("--store", required=True)
-        s.add_argument("--checkpoint", required=True)
-        s.add_argument("--available-now", action="store_true")
-        s.add_argument("--processing-time")
-        s.add_argument("--max-files-per-trigger", type=int)
+    s = sub.add_parser("stream-ingest", help="append score lines to a table as they land")
+    s.add_argument("--landing", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--available-now", action="store_true")
+    s.add_argument("--processing-time")
+    s.add_argument("--max-files-per-trigger", type=int)
+
+    s = sub.add_parser("stream-report", help="a report over what a stream has appended so far, as Parquet")
+    s.add_argument("--report", required=True, choices=sorted(ingest_stream.STREAM_REPORTS))
+    s.add_argument("--table", required=True)
+    s.add_argument("--out", required=True)
 
     s = sub.add_parser("query", help="run one batch query and write it as Parquet")
     s.add_argument("name", choices=sorted(QUERIES))
@@ -146,9 +142,6 @@ def main(argv: list[str] | None = None) -> int:
             spark, read_landed_files(spark, args.tables), read_score_lines(spark, args.tables), args.store
         )
         result = counts.__dict__
-    elif args.command == "compact-store":
-        incremental.ScoreTableStore(spark, args.store).compact_into(args.into)
-        result = {"written": args.into}
     elif args.command == "line-reports":
         run = text_reports.write_line_reports(
             spark,
@@ -165,18 +158,12 @@ def main(argv: list[str] | None = None) -> int:
         result = text_reports.write_tagged_reports(
             exam_reports.exam_results_reports_text(spark, args.tables), args.out, spark
         )
-    elif args.command in ("stream-ingest", "stream-report"):
-        from gradewise.streaming.ingest_stream import score_line_stream, start_ingest_stream
-        from gradewise.streaming.report_streams import start_report_stream
-
-        stream = score_line_stream(spark, args.landing, args.max_files_per_trigger)
-        if args.command == "stream-ingest":
-            query = start_ingest_stream(stream, args.store, args.checkpoint, args.available_now, args.processing_time)
-        else:
-            query = start_report_stream(
-                stream, args.report, args.store, args.checkpoint, args.available_now, args.processing_time
-            )
-        query.awaitTermination()
+    elif args.command == "stream-ingest":
+        stream = ingest_stream.score_line_stream(spark, args.landing, args.max_files_per_trigger)
+        ingest_stream.start_ingest_stream(stream, args.table, args.checkpoint, args.available_now, args.processing_time).awaitTermination()
+    elif args.command == "stream-report":
+        ingest_stream.report_result(spark, args.report, args.table).write.mode("errorifexists").parquet(args.out)
+        result = {"written": args.out}
     elif args.command == "query":
         QUERIES[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         result = {"written": args.out}

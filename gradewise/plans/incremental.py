@@ -1,241 +1,94 @@
-"""Incremental ingest into a landing-keyed store on plain Parquet folders.
-
-A store keeps, under one root folder:
-
-``landings/``
-    the ledger: one row ``(file, landed_at, batch)`` per ingested landing.
-    Appending a batch's rows to it is the commit point of that batch.
-``rows/batch=<id>/``
-    what each batch derived from its lines (typed rows, or partial
-    aggregates for the streaming reports), with ``file`` and ``landed_at``.
-``lines/batch=<id>/``
-    ``(file, landed_at, offset)`` of every line the batch took.
-``quarantine/batch=<id>/``
-    invalid-score lines of the batch (typed score table only).
-
-The current state is read, never rewritten in place: for every file the
-newest landing in the ledger wins, and the rows of that landing are visible in
-every batch that committed lines of it. So:
-
-- a file that lands again replaces its older rows, whichever order the
-  landings arrive in;
-- a batch stopped before its ledger append leaves rows nobody reads, and
-  the next run ingests those landings again under a new batch id;
-- a run over complete landings skips those already in the ledger; a stream,
-  whose batches may hold any part of a landing, skips the lines already
-  taken. Reruns, empty runs and redeliveries never double a row, and the
-  rest of a landing is never lost.
-
-Compaction of superseded batches is a separate maintenance step; the store
-never deletes anything itself.
+"""Incremental ingest: each run takes the landings that earlier runs have not.
+
+The folder of a store holds two Parquet tables that are only appended to:
+``lines``, every ingested line split and typed, with the invalid ones in a
+partition of their own; and ``landings``, the record of ingested landings,
+which is written last.
+
+What is current is a query: the lines of each file's newest recorded landing,
+one per offset. So a file that lands again replaces its older rows, even with
+an empty copy. A run that stopped before it recorded its landings leaves lines
+that nobody sees; the next run takes those landings again, and no row doubles.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.plans.ingest import IngestCounts, is_quarantined, quarantined_rows, typed_rows
-from gradewise.plans.storage import job_stages, join_path, list_children, refuse_existing
-from gradewise.sources.lines import typed_fields
-
-LINES_SCHEMA = "file STRING, landed_at TIMESTAMP, offset BIGINT, batch STRING"
-LEDGER_SCHEMA = "file STRING, landed_at TIMESTAMP, batch STRING"
-TYPED_SCHEMA = (
-    "file STRING, landed_at TIMESTAMP, offset BIGINT, course STRING, name STRING, score INT, gender STRING, "
-    "age STRING, batch STRING"
+from gradewise.plans.storage import job_stages, join_path, path_exists
+from gradewise.sources.lines import current_rows, typed_fields
+
+LANDINGS_SCHEMA = "file STRING, landed_at TIMESTAMP"
+STORED_SCHEMA = (
+    "file STRING, landed_at TIMESTAMP, offset BIGINT, line STRING, n_fields INT, course STRING, name STRING, "
+    "score STRING, gender STRING, age STRING, score_value INT, quarantined BOOLEAN"
 )
-QUARANTINE_SCHEMA = "file STRING, landed_at TIMESTAMP, offset BIGINT, line STRING, score_text STRING, batch STRING"
-
-
-def new_batch_id(epoch: int | None = None) -> str:
-    """A unique, time-ordered batch id; streaming batches carry their epoch."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    prefix = f"e{epoch:012d}-" if epoch is not None else ""
-    return f"b{prefix}{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-@dataclass
-class LandingStore:
-    """Ledger and batch folders shared by the incremental and streaming stores."""
-
-    spark: SparkSession
-    root: str
-    rows_schema: str = TYPED_SCHEMA
-
-    @property
-    def ledger_path(self) -> str:
-        return join_path(self.root, "landings")
-
-    @property
-    def rows_path(self) -> str:
-        return join_path(self.root, "rows")
-
-    @property
-    def lines_path(self) -> str:
-        return join_path(self.root, "lines")
-
-    def ledger(self) -> DataFrame:
-        """Ingested landings: file, landed_at, batch (empty before the first commit)."""
-        if not list_children(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-
-    def pending(self, landings: DataFrame) -> DataFrame:
-        """Landings ``(file, landed_at)`` not in the ledger yet."""
-        offered = landings.select("file", "landed_at").distinct()
-        return offered.join(self.ledger().select("file", "landed_at"), ["file", "landed_at"], "left_anti")
-
-    def lines_of(self, pending: DataFrame, lines: DataFrame) -> DataFrame:
-        """The distinct lines ``(file, landed_at, offset, line)`` of the ``pending`` landings.
-
-        ``pending`` should be materialised: its landing-time range is read
-        first, as exact microseconds (no time-zone conversion on the way),
-        and becomes a filter on ``lines`` that reaches the Parquet scan,
-        so a run over a table ordered or partitioned by landing time reads
-        the new part only. The semi join then keeps exactly the pending
-        landings' lines.
-        """
-        return (
-            self._within(pending, lines).join(pending, ["file", "landed_at"], "left_semi")
-            .select("file", "landed_at", "offset", "line")
-            .distinct()
-        )
-
-    @staticmethod
-    def _within(landings: DataFrame, rows: DataFrame) -> DataFrame:
-        """``rows`` in the range of landing times of ``landings``."""
-        micros = F.unix_micros("landed_at")
-        first, last = landings.agg(F.min(micros), F.max(micros)).first()
-        return rows.where(F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-
-    def new_lines(self, lines: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The distinct lines of a stream batch that no committed batch has taken, written down once."""
-        offered = stage(lines.select("file", "landed_at", "offset", "line").distinct())
-        if offered.isEmpty():
-            return offered
-        taken = self._within(offered, self.batch_rows(self.lines_path, LINES_SCHEMA))
-        taken = taken.join(self.ledger(), ["file", "landed_at", "batch"], "left_semi")
-        return stage(offered.join(taken, ["file", "landed_at", "offset"], "left_anti"))
-
-    def record_lines(self, lines: DataFrame, batch: str) -> None:
-        """Note which lines ``batch`` takes; they count as taken once the batch is committed."""
-        path = join_path(self.lines_path, f"batch={batch}")
-        lines.select("file", "landed_at", "offset").write.mode("errorifexists").parquet(path)
-
-    def commit(self, landings: DataFrame, batch: str) -> None:
-        """Record ``landings`` as ingested by ``batch``: the batch becomes visible.
-
-        The ledger rows are written in the landings' own partitions, so a
-        backfill of many landings is not funnelled through one task. A
-        commit cut short may leave only some of its ledger files: each
-        landing listed there is complete, because all of the batch's rows
-        were written before, and the landings left out are taken again by
-        the next run under a new batch id.
-        """
-        landings.select("file", "landed_at", F.lit(batch).alias("batch")).write.mode("append").parquet(
-            self.ledger_path
-        )
-
-    def current_landings(self) -> DataFrame:
-        """The visible landing of every file: newest landed_at, with each batch that committed lines of it."""
-        ledger = self.ledger().distinct()
-        latest = ledger.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
-        return ledger.join(latest, ["file", "landed_at"], "left_semi")
-
-    def batch_rows(self, path: str, schema: str) -> DataFrame:
-        """All rows written under ``path/batch=<id>``, with the batch column."""
-        if not [c for c in list_children(self.spark, path) if c.startswith("batch=")]:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def visible(self, path: str, schema: str) -> DataFrame:
-        """Rows of ``path`` that belong to each file's current landing and batch."""
-        return self.batch_rows(path, schema).join(self.current_landings(), ["file", "landed_at", "batch"], "left_semi")
-
-
-class ScoreTableStore(LandingStore):
-    """The typed score table, kept current landing by landing."""
-
-    @property
-    def quarantine_path(self) -> str:
-        return join_path(self.root, "quarantine")
-
-    def ingest(self, landings: DataFrame, lines: DataFrame, batch: str | None = None) -> IngestCounts:
-        """Ingest the lines of every offered landing that is not ingested yet.
-
-        ``landings`` lists the landings to take (for example the landing log,
-        or the landings present in a stream batch); ``lines`` holds their
-        score lines. Redelivered lines count once per (file, landed_at,
-        offset). Returns the counts of this run; a run with nothing new
-        writes nothing.
-        """
-        with job_stages(self.spark) as stage:
-            pending = stage(self.pending(landings))
-            if pending.isEmpty():
-                return IngestCounts(read=0, written=0, quarantined=0)
-            return self._store(pending, self.lines_of(pending, lines), batch or new_batch_id(), stage)
-
-    def ingest_part(self, lines: DataFrame, batch: str) -> IngestCounts:
-        """Ingest the lines of a stream batch that are not ingested yet, whatever part of their landings they are."""
-        with job_stages(self.spark) as stage:
-            new = self.new_lines(lines, stage)
-            if new.isEmpty():
-                return IngestCounts(read=0, written=0, quarantined=0)
-            return self._store(new.select("file", "landed_at").distinct(), new, batch, stage)
-
-    def _store(self, landings: DataFrame, lines: DataFrame, batch: str, stage: Callable[[DataFrame], DataFrame]) -> IngestCounts:
-        split = stage(typed_fields(lines).withColumn("line", F.when(is_quarantined(), F.col("line"))))
-        counts = split.agg(F.count(F.lit(1)).alias("read"), F.count_if(is_quarantined()).alias("quarantined")).first()
-        typed_rows(split).write.mode("errorifexists").parquet(join_path(self.rows_path, f"batch={batch}"))
-        quarantined_rows(split).write.mode("errorifexists").parquet(join_path(self.quarantine_path, f"batch={batch}"))
-        self.record_lines(split, batch)
-        self.commit(landings, batch)
-        return IngestCounts(
-            read=counts["read"], written=counts["read"] - counts["quarantined"], quarantined=counts["quarantined"]
-        )
-
-    def compact_into(self, target_root: str) -> ScoreTableStore:
-        """Write this store's current state as a new store at ``target_root``.
-
-        The new store holds one batch: the visible typed rows and quarantine,
-        and a ledger of every landing this store has ingested, superseded
-        ones included, so they are still skipped when offered again.
-        Superseded rows are left behind, so reads no longer filter them. This
-        store is not changed; once readers use the new root, the old one can
-        be removed by whoever owns it. An existing ``target_root`` is refused.
-        """
-        refuse_existing(self.spark, [target_root])
-        target = ScoreTableStore(self.spark, target_root)
-        batch = new_batch_id()
-        self.table().write.mode("errorifexists").parquet(join_path(target.rows_path, f"batch={batch}"))
-        self.quarantine().write.mode("errorifexists").parquet(join_path(target.quarantine_path, f"batch={batch}"))
-        taken = self.batch_rows(self.lines_path, LINES_SCHEMA).join(self.ledger(), ["file", "landed_at", "batch"], "left_semi")
-        target.record_lines(taken, batch)
-        target.commit(self.ledger().select("file", "landed_at").distinct(), batch)
-        return target
-
-    def table(self) -> DataFrame:
-        """The current typed score table (no batch column)."""
-        return self.visible(self.rows_path, TYPED_SCHEMA).drop("batch")
-
-    def quarantine(self) -> DataFrame:
-        """The current quarantine: file, landed_at, offset, line, score_text."""
-        return self.visible(self.quarantine_path, QUARANTINE_SCHEMA).drop("batch")
-
-
-def ingest_new_landings(
-    spark: SparkSession, landings: DataFrame, lines: DataFrame, store_root: str
-) -> IngestCounts:
-    """One incremental run: ingest the landings of ``landings`` not in the store yet."""
-    return ScoreTableStore(spark, store_root).ingest(landings, lines)
-
-
-def current_table(spark: SparkSession, store_root: str) -> DataFrame:
-    """The typed score table as the store at ``store_root`` currently holds it."""
-    return ScoreTableStore(spark, store_root).table()
+
+
+def stored_lines(lines: DataFrame) -> DataFrame:
+    """Lines split and typed, as the tables of current lines keep them; only invalid ones keep their whole text."""
+    split = typed_fields(lines.select("file", "landed_at", "offset", "line"))
+    return split.withColumn("quarantined", is_quarantined()).withColumn("line", F.when(F.col("quarantined"), F.col("line")))
+
+
+def score_table(current: DataFrame) -> DataFrame:
+    """The typed score table over current stored lines."""
+    return typed_rows(current.where("not quarantined"))
+
+
+def quarantine(current: DataFrame) -> DataFrame:
+    """The current lines whose score is present but invalid."""
+    return quarantined_rows(current.where("quarantined"))
+
+
+def _recorded(spark: SparkSession, store: str) -> DataFrame:
+    path = join_path(store, "landings")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LANDINGS_SCHEMA)
+    return spark.read.schema(LANDINGS_SCHEMA).parquet(path)
+
+
+def current_store_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The current lines of a store, for :func:`score_table`, :func:`quarantine` and the reports."""
+    path = join_path(store, "lines")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return current_rows(spark.read.schema(STORED_SCHEMA).parquet(path), _recorded(spark, store))
+
+
+def pending_landings(spark: SparkSession, landings: DataFrame, lines: DataFrame, store: str) -> DataFrame:
+    """The landings in the log or among the lines that the store has not recorded."""
+    offered = landings.select("file", "landed_at").unionByName(lines.select("file", "landed_at")).distinct()
+    return offered.join(_recorded(spark, store), ["file", "landed_at"], "left_anti")
+
+
+def lines_of(pending: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the ``pending`` landings, which should be written down already.
+
+    Their range of landing times, as exact microseconds, becomes a filter that
+    reaches the scan of ``lines``, so a run over a table in the order of
+    landings reads its new part only.
+    """
+    micros = F.unix_micros("landed_at")
+    first, last = pending.agg(F.min(micros), F.max(micros)).first()
+    within = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return lines.where(within).join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line").distinct()
+
+
+def ingest_new_landings(spark: SparkSession, landings: DataFrame, lines: DataFrame, store: str) -> IngestCounts:
+    """One run: append the lines of all landings that the store lacks, then record these landings.
+
+    ``landings`` is the landing log and ``lines`` the score lines; a landing
+    may be in either. A run with nothing new writes nothing.
+    """
+    with job_stages(spark) as stage:
+        pending = stage(pending_landings(spark, landings, lines, store))
+        if pending.isEmpty():
+            return IngestCounts(read=0, written=0, quarantined=0)
+        new = stage(stored_lines(lines_of(pending, lines)))
+        counts = new.agg(F.count(F.lit(1)).alias("read"), F.count_if("quarantined").alias("quarantined")).first()
+        new.write.mode("append").partitionBy("quarantined").parquet(join_path(store, "lines"))
+        pending.write.mode("append").parquet(join_path(store, "landings"))
+    return IngestCounts(read=counts["read"], written=counts["read"] - counts["quarantined"], quarantined=counts["quarantined"])

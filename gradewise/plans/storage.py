@@ -35,14 +35,6 @@ def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileExistsError(f"output already exists: {', '.join(taken)}")
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, hadoop_path = _fs_path(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
-
-
 def join_path(base: str, *parts: str) -> str:
     """``base/part/...`` without doubled slashes."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])

@@ -28,13 +28,18 @@ def latest_landings(landings: DataFrame) -> DataFrame:
 
 
 def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFrame:
-    """Lines of each file's latest landing, one row per ``(file, landed_at, offset)``.
+    """Lines of each file's latest landing, one row per ``(file, landed_at, offset)``; see :func:`current_rows`."""
+    return current_rows(lines.select("file", "landed_at", "offset", "line"), landings)
+
+
+def current_rows(lines: DataFrame, landings: DataFrame | None = None) -> DataFrame:
+    """The rows of each file's latest landing, raw lines or split ones, each once.
 
     The latest landing comes from ``landings`` when given (so a newest landing
     without lines empties its file), else from ``lines``.
 
     Rows equal in ``(file, landed_at, offset)`` are copies of one line, so a
-    plain ``distinct`` over the four columns removes redeliveries: a hash
+    plain ``distinct`` over the columns removes redeliveries: a hash
     aggregate on keys alone, combined map-side, shuffled on the whole line
     key so even a file holding a large share of all lines spreads over every
     task. The semi join with the per-file latest landing comes after it:
@@ -43,8 +48,7 @@ def current_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFr
     split, since nothing downstream relies on the join's partitioning.
     """
     latest = latest_landings(landings if landings is not None else lines)
-    unique = lines.select("file", "landed_at", "offset", "line").distinct()
-    return unique.join(latest, ["file", "landed_at"], "left_semi")
+    return lines.distinct().join(latest, ["file", "landed_at"], "left_semi")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

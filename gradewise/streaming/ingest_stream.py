@@ -1,24 +1,23 @@
-"""Structured Streaming ingest: keep the typed score table current as files land.
-
-Score lines arrive as Parquet files in a landing folder (one or more per
-landing, in one micro-batch or several, redeliveries possible). Each micro-batch
-goes through ``foreachBatch`` into a :class:`~gradewise.plans.incremental.ScoreTableStore`:
-
-- the stream's checkpoint records which input files each epoch read, so a
-  restarted query resumes where it stopped;
-- the store's ledger makes the sink idempotent: an epoch that is replayed
-  after a failure finds its lines already committed and writes nothing,
-  and a line delivered twice is ingested once;
-- a newer landing of a file supersedes the older one in the visible table
-  (an upsert by file), whatever the arrival order.
+"""Structured Streaming: keep the typed score table and the reports current as files land.
+
+Score lines arrive as Parquet files in a landing folder, in any order and more
+than once. The stream splits and types them and appends them to a Parquet table
+with Spark's file sink; its checkpoint lets a stopped stream go on without lost
+or doubled batches. The score table, its quarantine and the reports are queries
+over each file's newest landing in that table, so a file that lands again
+replaces its older rows, and a line delivered twice counts once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradewise.plans.incremental import ScoreTableStore, new_batch_id
+from gradewise.operators import reports
+from gradewise.plans.incremental import STORED_SCHEMA, stored_lines
+from gradewise.plans.text_reports import report_rows
+from gradewise.sources.lines import current_rows
 from gradewise.sources.tables import SCORE_LINES_COLUMNS, SCORE_LINES_SCHEMA
 
 
@@ -30,32 +29,44 @@ def score_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return reader.parquet(landing_dir).select(*SCORE_LINES_COLUMNS)
 
 
-def ingest_batch(store: ScoreTableStore, batch: DataFrame, epoch: int) -> None:
-    """Ingest one micro-batch of score lines into the store."""
-    store.ingest_part(batch, new_batch_id(epoch))
-
-
 def start_ingest_stream(
-    lines: DataFrame,
-    store_root: str,
-    checkpoint_location: str,
-    available_now: bool = False,
-    processing_time: str | None = None,
+    lines: DataFrame, table: str, checkpoint_location: str, available_now: bool = False, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start the streaming ingest of ``lines`` into the store at ``store_root``.
+    """Start appending ``lines``, split and typed, to the Parquet table ``table``.
 
     ``available_now`` processes what has landed and stops (a scheduled
     catch-up run); otherwise the query keeps running, triggered every
     ``processing_time`` when given.
     """
-    store = ScoreTableStore(lines.sparkSession, store_root)
-    writer = (
-        lines.writeStream.foreachBatch(lambda df, epoch: ingest_batch(store, df, epoch))
-        .option("checkpointLocation", checkpoint_location)
-        .queryName(f"ingest_grades_{abs(hash(store_root)) % 10**8}")
-    )
+    writer = stored_lines(lines).writeStream.format("parquet").partitionBy("quarantined")
+    writer = writer.option("path", table).option("checkpointLocation", checkpoint_location)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def current_stream_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The current lines of a stream's table, as :mod:`gradewise.plans.incremental` reads them."""
+    return current_rows(spark.read.schema(STORED_SCHEMA).parquet(table))
+
+
+def gender_counts(g: DataFrame) -> DataFrame:
+    """Per gender: the number of distinct student names."""
+    names = reports.complete_rows(g, reports.REPORT_COLUMNS["gender_roster"]).select("gender", "name").distinct()
+    return names.groupBy("gender").agg(F.count(F.lit(1)).alias("n_students"))
+
+
+#: What is kept current per report. Lists of names, which grow with the table, are left to the batch reports.
+STREAM_REPORTS = {
+    "course_stats": reports.course_stats,
+    "student_totals": reports.student_totals,
+    "score_ties": lambda g: reports.score_ties(g).drop("names"),
+    "gender_roster": gender_counts,
+}
+
+
+def report_result(spark: SparkSession, report: str, table: str) -> DataFrame:
+    """A report over the current lines of a stream's table, invalid scores left out."""
+    return STREAM_REPORTS[report](report_rows(current_stream_lines(spark, table), report, "drop"))

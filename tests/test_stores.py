@@ -1,13 +1,15 @@
-"""The landing-keyed stores fed by streams whose batches cut landings anywhere."""
+"""Tables fed by streams whose batches cut landings anywhere."""
 
 import datetime as dt
 
 import pytest
 
-from gradewise.plans.incremental import current_table, new_batch_id
+from gradewise.operators import reports
+from gradewise.plans.incremental import quarantine, score_table
+from gradewise.plans.text_reports import report_rows
+from gradewise.sources.lines import current_lines, typed_fields
 from gradewise.sources.tables import SCORE_LINES_SCHEMA
-from gradewise.streaming.ingest_stream import score_line_stream, start_ingest_stream
-from gradewise.streaming.report_streams import STREAM_REPORTS, ReportStore, report_result, start_report_stream
+from gradewise.streaming.ingest_stream import STREAM_REPORTS, current_stream_lines, report_result, score_line_stream, start_ingest_stream
 
 DAY = dt.datetime(2026, 9, 1)
 
@@ -19,32 +21,36 @@ def landing(spark, scores, day=0, start=0, file="incoming/a.csv"):
     return spark.createDataFrame(lines, SCORE_LINES_SCHEMA)
 
 
-def test_a_landing_in_several_files_arrives_whole(spark, tmp_path):
-    feed = str(tmp_path / "feed")
-    landing(spark, [i % 90 for i in range(200)]).repartition(4).write.parquet(feed)
-    for _ in range(2):  # the second time everything is delivered again
-        query = start_ingest_stream(score_line_stream(spark, feed, 1), str(tmp_path / "s"), str(tmp_path / "c"), available_now=True)
+@pytest.fixture()
+def stream(spark, tmp_path):
+    """Deliver lines to a feed and run the stream until it has taken them; returns the feed so far and the table."""
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+
+    def deliver(lines, files=1):
+        lines.repartition(files).write.mode("append").parquet(feed)
+        query = start_ingest_stream(score_line_stream(spark, feed, 1), table, str(tmp_path / "checkpoint"), available_now=True)
         query.awaitTermination()
-        assert current_table(spark, str(tmp_path / "s")).count() == 200
-        landing(spark, [i % 90 for i in range(200)]).repartition(2).write.mode("append").parquet(feed)
-
-
-@pytest.mark.parametrize("report", sorted(STREAM_REPORTS))
-def test_reports_count_every_part_of_a_landing(spark, tmp_path, report):
-    feed = str(tmp_path / "feed")
-    whole = landing(spark, [i % 7 for i in range(30)])
-    whole.repartition(3).write.parquet(feed)
-    query = start_report_stream(score_line_stream(spark, feed, 1), report, str(tmp_path / "parts"), str(tmp_path / "c"), available_now=True)
-    query.awaitTermination()
-    once = ReportStore(spark, str(tmp_path / "once"), STREAM_REPORTS[report])
-    once.apply(whole, new_batch_id(0))
-    assert sorted(map(str, report_result(spark, report, str(tmp_path / "parts")).collect())) == sorted(map(str, once.result().collect()))
-
-
-def test_results_stay_current_when_epochs_restart(spark, tmp_path):
-    store = ReportStore(spark, str(tmp_path / "store"), STREAM_REPORTS["course_stats"])
-    store.apply(landing(spark, [50, 60]), new_batch_id(7))
-    store.apply(landing(spark, [99], file="incoming/b.csv"), new_batch_id(0))
-    assert store.result().first().max_score == 99
-    store.apply(landing(spark, [10], day=1, file="incoming/b.csv"), new_batch_id(1))
-    assert store.result().first().max_score == 60
+        return spark.read.parquet(feed), table
+
+    return deliver
+
+
+def test_a_landing_in_several_files_arrives_whole(spark, stream):
+    lines = landing(spark, [*range(90), "x"] * 2)
+    for files in (4, 2):  # the second time everything is delivered again
+        current = current_stream_lines(spark, stream(lines, files)[1])
+        assert (score_table(current).count(), quarantine(current).count()) == (180, 2)
+        assert quarantine(current).where("line like 'math,s%,x,%'").count() == 2
+
+
+def test_reports_follow_every_delivery(spark, stream):
+    deliveries = [
+        landing(spark, [i % 7 for i in range(30)]), landing(spark, [99, 5, "x"], file="incoming/b.csv"),
+        landing(spark, [10], day=1, file="incoming/b.csv"), landing(spark, [77], day=-1, file="incoming/b.csv"),  # a correction, then an old copy
+    ]
+    for lines in deliveries:
+        so_far, table = stream(lines)
+        for report in STREAM_REPORTS:
+            want = getattr(reports, report)(report_rows(typed_fields(current_lines(so_far)), report, "drop"))
+            want = want.drop("names") if report in ("score_ties", "gender_roster") else want
+            assert sorted(map(str, report_result(spark, report, table).collect())) == sorted(map(str, want.collect()))

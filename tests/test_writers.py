@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from gradewise.plans import exam_reports, ingest, text_reports
-from gradewise.plans.incremental import ScoreTableStore
+from gradewise.plans.incremental import current_store_lines, ingest_new_landings, lines_of, pending_landings, quarantine, score_table
 
 T0 = dt.datetime(2026, 11, 1, 8, 0, 0)
 
@@ -123,25 +123,32 @@ def test_ingest_job_counts(spark, scratch, tables_dir):
 
 
 def test_incremental_store_reruns(spark, scratch, tables_dir):
-    store = ScoreTableStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}"))
+    store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
-    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
-    late = landings.where("landed_at > timestamp'2026-11-02'")
-    assert store.ingest(late, lines).read == 2
-    assert store.ingest(landings, lines).read == 9
-    assert store.ingest(landings, lines).read == 0
-    got = sorted((r["file"], r["offset"], r["score"]) for r in store.table().collect())
+    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet")).where("file <> 'incoming/math.csv'")  # not logged
+    late = "landed_at > timestamp'2026-11-02'"
+    assert score_table(current_store_lines(spark, store)).count() == 0
+    assert ingest_new_landings(spark, landings.where(late), lines.where(late), store).read == 2
+    assert ingest_new_landings(spark, landings, lines, store).read == 9
+    assert ingest_new_landings(spark, landings, lines, store).read == 0
+    # A run that stopped before it recorded its landing, and an empty landing that replaces a file.
+    spark.read.parquet(f"{store}/lines").where("file = 'incoming/art.csv'").coalesce(1).write.mode("append").partitionBy("quarantined").parquet(f"{store}/lines")
+    current = current_store_lines(spark, store)
+    got = sorted((r["file"], r["offset"], r["score"]) for r in score_table(current).collect())
     expected = sorted((r["file"], r["offset"], r["score"]) for r in ingest.ingest_grades(spark, tables_dir).collect())
     assert got == expected
-    assert sorted(r["score_text"] for r in store.quarantine().collect()) == ["score", "缺考"]
+    assert sorted(r["score_text"] for r in quarantine(current).collect()) == ["score", "缺考"]
+    empty = spark.createDataFrame([("incoming/art.csv", T0 + dt.timedelta(days=9))], "file STRING, landed_at TIMESTAMP")
+    assert ingest_new_landings(spark, empty, lines.limit(0), store).read == 0
+    assert score_table(current_store_lines(spark, store)).where("file = 'incoming/art.csv'").count() == 0
 
 
 def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
-    store = ScoreTableStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}"))
+    store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
     landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
-    pending = store.pending(landings.where("landed_at > timestamp'2026-11-02'")).checkpoint(eager=True)
-    taken = store.lines_of(pending, lines)
+    late = "landed_at > timestamp'2026-11-02'"
+    taken = lines_of(pending_landings(spark, landings.where(late), lines.where(late), store).checkpoint(eager=True), lines)
     saved = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
@@ -154,27 +161,7 @@ def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
     assert sorted((r["file"], r["offset"]) for r in taken.collect()) == [("incoming/re.csv", 0), ("incoming/re.csv", 17)]
 
 
-def test_compacted_store_keeps_the_current_state(spark, scratch, tables_dir):
-    store = ScoreTableStore(spark, os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}"))
-    lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
-    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
-    store.ingest(landings.where("landed_at < timestamp'2026-11-02'"), lines)
-    store.ingest(landings, lines)
-    target_root = os.path.join(scratch, f"compact-{uuid.uuid4().hex[:8]}")
-    compacted = store.compact_into(target_root)
-
-    def rows(df):
-        return sorted(tuple(r) for r in df.collect())
-
-    assert rows(compacted.table()) == rows(store.table())
-    assert rows(compacted.quarantine()) == rows(store.quarantine())
-    assert compacted.table().count() < store.batch_rows(store.rows_path, "file STRING, landed_at TIMESTAMP").count()
-    assert compacted.ingest(landings, lines).read == 0
-    with pytest.raises(FileExistsError):
-        store.compact_into(target_root)
-
-
-def test_command_line_runs_a_query_an_ingest_and_a_compaction(spark, scratch, tables_dir):
+def test_command_line_runs_a_query_and_an_ingest(spark, scratch, tables_dir):
     from gradewise.__main__ import main
     from gradewise.plans import line_checks
     from gradewise.session import recommended_conf
@@ -186,10 +173,9 @@ def test_command_line_runs_a_query_an_ingest_and_a_compaction(spark, scratch, ta
         assert main(["query", "relanding_summary", "--tables", tables_dir, "--out", out]) == 0
         expected = sorted(tuple(r) for r in line_checks.relanding_summary(spark, tables_dir).collect())
         assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == expected
-        store, compact = os.path.join(run, "store"), os.path.join(run, "compact")
+        store = os.path.join(run, "store")
         assert main(["ingest-incremental", "--tables", tables_dir, "--store", store]) == 0
-        assert main(["compact-store", "--store", store, "--into", compact]) == 0
-        assert ScoreTableStore(spark, compact).table().count() == ingest.ingest_grades(spark, tables_dir).count()
+        assert score_table(current_store_lines(spark, store)).count() == ingest.ingest_grades(spark, tables_dir).count()
     finally:
         for k, v in saved.items():
             if v is None:
