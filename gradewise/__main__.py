@@ -36,6 +36,7 @@ QUERIES = {
             "gender_roster_long", "course_roster", "course_roster_long", "course_score_counts",
             "course_score_percentiles_approx", "gender_distinct_names_approx", "course_distinct_students_approx",
             "ambiguous_names", "duplicate_results", "exam_results_reports_text", "course_difficulty", "unify_spellings",
+            "public_results",
         )
     },
     **{
@@ -79,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True)
     s.add_argument("--replaced", required=True, help="folder for the list of replaced spellings")
 
+    s = sub.add_parser("publish", help="exam results in which nobody can be recognised")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--names", type=int, default=5, help="fewest names that must share a published course, gender and age")
+
     s = sub.add_parser("export-files", help="exam results as plain score files")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -134,6 +140,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "unify-spellings":
         exam_reports.write_unified_spellings(spark, args.tables, args.table, args.replaced)
         result = {"written": args.table}
+    elif args.command == "publish":
+        result = exam_reports.write_public_results(spark, args.tables, args.out, args.names)
     elif args.command == "export-files":
         score_export.write_score_files(read_exam_results(spark, args.tables), args.out, args.quarantine)
         result = {"written": args.out}

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.operators import profiles, render, reports, spellings
-from gradewise.plans.storage import refuse_existing
+from gradewise.operators import profiles, publication, render, reports, spellings
+from gradewise.plans.storage import job_stages, refuse_existing
 from gradewise.sources.tables import read_exam_results
 
 
@@ -146,6 +146,28 @@ def write_unified_spellings(spark: SparkSession, tables_dir: str, table_path: st
     unified.write.mode("errorifexists").parquet(table_path)
 
 
+def public_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results that can be published: no names, and rare genders and ages blanked."""
+    results = read_exam_results(spark, tables_dir)
+    return publication.published(results, publication.publication_levels(results))
+
+
+def write_public_results(spark: SparkSession, tables_dir: str, path: str, k: int = 5) -> dict[str, int]:
+    """Write the publishable results; return how many rows are unchanged, blanked and withheld.
+
+    An existing output folder is refused before anything is read.
+    """
+    refuse_existing(spark, [path])
+    results = read_exam_results(spark, tables_dir)
+    with job_stages(spark) as stage:
+        levels = stage(publication.publication_levels(results, k))
+        publication.published(results, levels).write.mode("errorifexists").parquet(path)
+        sizes = results.groupBy(F.struct("course", "gender", "age").alias("group")).agg(F.count(F.lit(1)).alias("n"))
+        fate = F.when(F.col("blanked") == 0, "unchanged").when(F.col("blanked") > 0, "blanked").otherwise("withheld")
+        counts = sizes.join(levels, "group").groupBy(fate.alias("fate")).agg(F.sum("n").alias("n")).collect()
+    return {"unchanged": 0, "blanked": 0, "withheld": 0} | {r["fate"]: r["n"] for r in counts}
+
+
 # --- reference SQL -------------------------------------------------------------
 # Plain SQL statements of what each exact query returns, over a table named
 # exam_results. The tests run them in DuckDB and compare the results.
@@ -313,3 +335,22 @@ names AS (
 SELECT c.new AS course, n.new AS name, e.score, e.gender, e.age
 FROM exam_results e LEFT JOIN courses c ON e.course = c.old LEFT JOIN names n ON e.name = n.old
 """
+
+PUBLIC_RESULTS_SQL = """
+WITH one AS (
+  SELECT course, gender, age FROM exam_results WHERE gender IS NOT NULL AND age IS NOT NULL
+  GROUP BY ALL HAVING count(DISTINCT name) >= 5),
+left1 AS (
+  SELECT e.* FROM exam_results e LEFT JOIN (SELECT *, 1 AS hit FROM one) o
+    ON e.course IS NOT DISTINCT FROM o.course AND e.gender = o.gender AND e.age = o.age WHERE hit IS NULL),
+two AS (SELECT course, gender FROM left1 WHERE gender IS NOT NULL GROUP BY ALL HAVING count(DISTINCT name) >= 5),
+left2 AS (
+  SELECT e.* FROM left1 e LEFT JOIN (SELECT *, 1 AS hit FROM two) o
+    ON e.course IS NOT DISTINCT FROM o.course AND e.gender = o.gender WHERE hit IS NULL),
+three AS (SELECT course FROM left2 GROUP BY ALL HAVING count(DISTINCT name) >= 5)
+SELECT e.course, e.gender, e.age, e.score FROM exam_results e JOIN one o
+  ON e.course IS NOT DISTINCT FROM o.course AND e.gender = o.gender AND e.age = o.age
+UNION ALL SELECT e.course, e.gender, NULL, e.score FROM left1 e JOIN two o
+  ON e.course IS NOT DISTINCT FROM o.course AND e.gender = o.gender
+UNION ALL SELECT e.course, NULL, NULL, e.score FROM left2 e JOIN three o ON e.course IS NOT DISTINCT FROM o.course
+"""

@@ -49,6 +49,7 @@ CASES = [
     (line_checks, "copied_uploads"),
     (exam_reports, "course_difficulty"),
     (exam_reports, "unify_spellings"),
+    (exam_reports, "public_results"),
     (score_export, "export_score_files"),
 ]
 
