@@ -92,6 +92,19 @@ def test_nearest_against_every_distance(spark):
     assert permutation_index.nearest(table.limit(0), table).count() == 0
 
 
+def test_few_exact_comparisons_find_most_neighbours():
+    rng = np.random.default_rng(9)
+    v = rng.normal(size=(4000, 32))
+    pivots, hits = v[:512], 0
+    files = permutation_index.InvertedFiles(v, pivots)
+    for q in range(600, 700):
+        visited = np.argsort(((pivots - v[q]) ** 2).sum(axis=1))[: permutation_index.VISITED]
+        best = files.best(visited, 400)
+        assert len(best) == 400 and best[0] == q
+        hits += len(set(np.argsort(((v - v[q]) ** 2).sum(axis=1))[1:11]) & set(best))
+    assert hits >= 900
+
+
 def test_article_text_without_what_surrounds_it(spark):
     page = """<html><head><title>T</title></head><body><header><p>Site, of news.</p></header><div class="side menu"><a href=x>Home</a></div>
     <div id=content><h2>Head</h2><p>Some long text, with a <a href="a>b">link</a>&nbsp;in it &amp;
