@@ -36,7 +36,7 @@ QUERIES = {
             "gender_roster_long", "course_roster", "course_roster_long", "course_score_counts",
             "course_score_percentiles_approx", "gender_distinct_names_approx", "course_distinct_students_approx",
             "ambiguous_names", "duplicate_results", "exam_results_reports_text", "course_difficulty", "unify_spellings",
-            "public_results",
+            "public_results", "comparable_student_scores",
         )
     },
     **{
@@ -85,6 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True)
     s.add_argument("--names", type=int, default=5, help="fewest names that must share a published course, gender and age")
 
+    s = sub.add_parser("comparable-scores", help="students' scores made comparable across courses, and the courses' offsets")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--offsets", required=True, help="folder for how generously each course is graded")
+
     s = sub.add_parser("export-files", help="exam results as plain score files")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -142,6 +147,9 @@ def main(argv: list[str] | None = None) -> int:
         result = {"written": args.table}
     elif args.command == "publish":
         result = exam_reports.write_public_results(spark, args.tables, args.out, args.names)
+    elif args.command == "comparable-scores":
+        exam_reports.write_comparable_scores(spark, args.tables, args.out, args.offsets)
+        result = {"written": args.out}
     elif args.command == "export-files":
         score_export.write_score_files(read_exam_results(spark, args.tables), args.out, args.quarantine)
         result = {"written": args.out}

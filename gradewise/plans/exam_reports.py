@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.operators import profiles, publication, render, reports, spellings
+from gradewise.operators import adjusted_scores, profiles, publication, render, reports, spellings
 from gradewise.plans.storage import job_stages, refuse_existing
+from gradewise.session import staged
 from gradewise.sources.tables import read_exam_results
 
 
@@ -168,6 +169,27 @@ def write_public_results(spark: SparkSession, tables_dir: str, path: str, k: int
     return {"unchanged": 0, "blanked": 0, "withheld": 0} | {r["fate"]: r["n"] for r in counts}
 
 
+def comparable_student_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student: the mean score, and the score without what the courses taken add or take away; best first."""
+    taken = adjusted_scores.taken_courses(read_exam_results(spark, tables_dir))
+    with job_stages(spark) as stage:
+        offsets = staged(adjusted_scores.course_offsets(taken, stage))
+    return adjusted_scores.adjusted_scores(taken, offsets).orderBy(F.desc("adjusted_score"))
+
+
+def write_comparable_scores(spark: SparkSession, tables_dir: str, scores_path: str, offsets_path: str) -> None:
+    """Write the comparable scores of all students, best first, and the offset of each course.
+
+    Existing output folders are refused before anything is read.
+    """
+    refuse_existing(spark, [scores_path, offsets_path])
+    with job_stages(spark) as stage:
+        taken = stage(adjusted_scores.taken_courses(read_exam_results(spark, tables_dir)))
+        adjusted_scores.course_offsets(taken, stage).write.mode("errorifexists").parquet(offsets_path)
+        scores = adjusted_scores.adjusted_scores(taken, spark.read.parquet(offsets_path))
+        scores.orderBy(F.desc("adjusted_score")).write.mode("errorifexists").parquet(scores_path)
+
+
 # --- reference SQL -------------------------------------------------------------
 # Plain SQL statements of what each exact query returns, over a table named
 # exam_results. The tests run them in DuckDB and compare the results.
