@@ -18,7 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.links import groups, links_in_buckets
@@ -196,14 +196,41 @@ def _alike(codes: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> np.
     return (codes[i] == codes[j]).mean(axis=1) >= least if len(i) else np.zeros(0, bool)
 
 
-def alike_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, width: int = 6) -> DataFrame:
-    """``doc_id`` and ``group``: documents whose fingerprints are alike share a group, named by a hash.
+def alike_groups(prints: DataFrame, least: float = 0.8, bands: int = 24, width: int = 6, walks: int = 1) -> DataFrame:
+    """``code`` and ``group`` for each different fingerprint: the smallest id among those it is linked to.
 
-    Each text has a fingerprint from each of several independent walks.
-    Candidates agree, in one walk, on all samples of one of ``bands`` random
-    bands of ``width`` samples; each is verified on that walk's whole
-    fingerprint. Pairs just at ``least`` are missed with a chance of
-    (1 - least**width)**bands, below 0.1 % by default.
+    ``prints`` has ``id`` (long) and ``code`` (binary, the fingerprints of
+    ``walks`` walks end to end). Candidates agree, in one walk, on all samples
+    of one of ``bands`` random bands of ``width`` samples; each is verified on
+    that walk's whole fingerprint. Pairs just at ``least`` are missed with a
+    chance of (1 - least**width)**bands, below 0.1 % by default. Only keys of
+    bands are shuffled for all fingerprints; the fingerprints themselves
+    follow where a key is shared.
+    """
+    distinct = staged(prints.groupBy("code").agg(F.min("id").alias("id")))
+    rng = np.random.default_rng(3)
+    chosen = [sorted((rng.permutation(SAMPLES)[:width] + 1).tolist()) for _ in range(bands)]
+    keys = [F.xxhash64(*(F.substring("code", w * SAMPLES + p, 1) for p in band)) for w in range(walks) for band in chosen]
+    keyed = distinct.select("id", F.posexplode(F.array(*keys)).alias("part", "key"))
+    shared = keyed.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own_walk = F.substring("code", F.floor(F.col("part") / bands).cast("int") * SAMPLES + 1, F.lit(SAMPLES))
+    rows = keyed.join(shared, ["part", "key"], "left_semi").join(distinct, "id").select("id", own_walk.alias("code"), F.lit(True).alias("own"), "part", "key")
+    roots = groups(links_in_buckets(staged(rows), partial(_alike, least=least))).withColumnRenamed("id", "linked")
+    return distinct.join(roots, distinct["id"] == roots["linked"], "left").select("code", F.coalesce("root", "id").alias("group"))
+
+
+def _grouped(rows: DataFrame, code: Column, walks: int) -> DataFrame:
+    """``rows`` with the ``group`` of their fingerprints; rows without doc_id count as one document."""
+    found = alike_groups(rows.select(F.coalesce("doc_id", F.lit(FIRST)).alias("id"), code.alias("code")), walks=walks)
+    named = found.select(F.col("code").alias("found"), F.nullif("group", F.lit(FIRST)).alias("group"))
+    return rows.join(named, code == F.col("found")).drop("found")
+
+
+def alike_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group``: documents whose fingerprints are alike share a group, named by its smallest doc_id.
+
+    Each text has a fingerprint from each of several independent walks, and
+    one walk on which two texts are alike is enough.
     """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,16 +238,15 @@ def alike_documents(docs: DataFrame, least: float = 0.8, bands: int = 24, width:
             found = [b"".join(p) for texts in _sliced([t or "" for t in batch.column("text").to_pylist()]) for p in zip(*(fingerprints(texts, w) for w in range(WALKS)), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "code"])
 
-    coded = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(prints, "doc_id long, code binary").withColumn("id", F.xxhash64("code")))
-    rng = np.random.default_rng(3)
-    chosen = [sorted((rng.permutation(SAMPLES)[:width] + 1).tolist()) for _ in range(bands)]
-    bits = [F.struct(F.substring("code", w * SAMPLES + 1, SAMPLES).alias("code"), F.xxhash64(*(F.substring("code", w * SAMPLES + p, 1) for p in band)).alias("key")) for w in range(WALKS) for band in chosen]
-    banded = coded.dropDuplicates(["id"]).select("id", F.posexplode(F.array(*bits)).alias("part", "band"))
-    rows = banded.select("id", "band.code", F.lit(True).alias("own"), "part", "band.key")
-    roots = groups(links_in_buckets(rows, partial(_alike, least=least))).withColumnRenamed("id", "linked")
-    return coded.join(roots, coded["id"] == roots["linked"], "left").select("doc_id", F.coalesce("root", "id").alias("group"))
+    coded = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(prints, "doc_id long, code binary"))
+    return _grouped(coded, F.col("code"), WALKS).select("doc_id", "group")
+
+
+def grouped_fingerprints(docs: DataFrame) -> DataFrame:
+    """:func:`edited_fingerprints` with ``group``: the smallest doc_id among the documents of like fingerprints."""
+    return _grouped(staged(edited_fingerprints(docs)), F.unhex("fingerprint"), 1)
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited copies."""
-    return edited_fingerprints(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Fingerprints of all documents and of their edited copies, and the groups of alike documents."""
+    return grouped_fingerprints(spark.read.parquet(f"{tables}/documents.parquet"))
