@@ -65,6 +65,24 @@ def test_lines_are_split_once_and_file_filters_reach_the_scan(spark, tables_dir,
     assert text.count("split(") == 1 and not re.search(r"Filter .*split\(", text)
 
 
+def test_tasks_of_the_scan_hold_no_lines(spark, tables_dir):
+    """Copies are removed after the lines are dealt, so no task keeps its whole piece of the scan."""
+    plan = executed_plan(line_checks.current_score_lines(spark, tables_dir))
+    dealt = re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+", plan)
+    assert "HashAggregate(keys=[file" in plan[: dealt.start()]
+    assert "HashAggregate(keys=[file" not in plan[dealt.end() :]
+
+
+def test_the_audit_deals_lines_before_it_counts_copies(spark, tables_dir):
+    plan = executed_plan(line_checks.landing_audit(spark, tables_dir))
+    assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_all_reports_split_the_lines_once(spark, tables_dir):
+    plan = executed_plan(text_reports.all_reports(spark, tables_dir))
+    assert len(re.findall(r"Generate explode\(array\(struct\(fields", plan)) == 1
+
+
 def test_line_reports_share_one_scan_and_exchange(spark, tables_dir):
     plan = executed_plan(text_reports.all_reports(spark, tables_dir))
     assert plan.count("ReusedExchange") >= 5
