@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.scores import truncated_mean
-from gradewise.sources.lines import typed_fields
+from gradewise.sources.lines import typed_fields, unique_rows
 
 
 def landing_days(landings: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def course_stats_by_landing_day(lines: DataFrame, landings: DataFrame | None = N
     Building the DataFrame runs one small job: counting the landing days
     (a scan of ``file`` and ``landed_at``) fixes the number of block levels.
     """
-    unique = lines.select("file", "landed_at", "offset", "line").distinct()
+    unique = unique_rows(lines.select("file", "landed_at", "offset", "line"))
     landings = (landings if landings is not None else lines).select("file", "landed_at").distinct()
     days = landing_days(landings)
     n_days = days.count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradewise.operators import history
 from gradewise.plans.ingest import IngestCounts, is_quarantined, write_ingest
 from gradewise.plans.storage import refuse_existing
-from gradewise.sources.lines import typed_fields
+from gradewise.sources.lines import typed_fields, unique_rows
 from gradewise.sources.tables import read_landed_files, read_score_lines
 
 
@@ -32,7 +32,7 @@ def landing_periods(landings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lines_with_periods(landings: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of every landing once, split and typed, with its landing's ``valid_to``."""
-    unique = lines.select("file", "landed_at", "offset", "line").distinct()
+    unique = unique_rows(lines.select("file", "landed_at", "offset", "line"))
     return typed_fields(unique.join(landing_periods(landings, lines), ["file", "landed_at"]))
 
 

@@ -73,6 +73,11 @@ def test_tasks_of_the_scan_hold_no_lines(spark, tables_dir):
     assert "HashAggregate(keys=[file" not in plan[dealt.end() :]
 
 
+@pytest.mark.parametrize("query", [history.grade_history, history.course_stats_by_landing_day])
+def test_histories_deal_lines_before_they_remove_copies(spark, tables_dir, query):
+    assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+, \d+\), REPARTITION_BY_NUM", executed_plan(query(spark, tables_dir)))
+
+
 def test_the_audit_deals_lines_before_it_counts_copies(spark, tables_dir):
     plan = executed_plan(line_checks.landing_audit(spark, tables_dir))
     assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
