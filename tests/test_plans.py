@@ -78,6 +78,11 @@ def test_histories_deal_lines_before_they_remove_copies(spark, tables_dir, query
     assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+, \d+\), REPARTITION_BY_NUM", executed_plan(query(spark, tables_dir)))
 
 
+def test_copied_uploads_compare_results_and_never_whole_lines(spark, tables_dir):
+    plan = executed_plan(line_checks.copied_uploads(spark, tables_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*line#", plan)
+
+
 def test_the_audit_deals_lines_before_it_counts_copies(spark, tables_dir):
     plan = executed_plan(line_checks.landing_audit(spark, tables_dir))
     assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
