@@ -83,6 +83,12 @@ def test_copied_uploads_compare_results_and_never_whole_lines(spark, tables_dir)
     assert not re.search(r"Exchange hashpartitioning\([^)]*line#", plan)
 
 
+@pytest.mark.parametrize("report", [text_reports.course_roster_report, text_reports.gender_roster_report])
+def test_rosters_are_sorted_and_written_in_parts(spark, tables_dir, report):
+    """No task sorts all names of a large course or gender."""
+    assert re.search(r"Exchange hashpartitioning\((course|gender)#\d+, initial#\d+", executed_plan(report(spark, tables_dir)))
+
+
 def test_the_audit_deals_lines_before_it_counts_copies(spark, tables_dir):
     plan = executed_plan(line_checks.landing_audit(spark, tables_dir))
     assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
