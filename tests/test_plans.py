@@ -86,7 +86,7 @@ def test_copied_uploads_compare_results_and_never_whole_lines(spark, tables_dir)
 @pytest.mark.parametrize("report", [text_reports.course_roster_report, text_reports.gender_roster_report])
 def test_rosters_are_sorted_and_written_in_parts(spark, tables_dir, report):
     """No task sorts all names of a large course or gender."""
-    assert re.search(r"Exchange hashpartitioning\((course|gender)#\d+, initial#\d+", executed_plan(report(spark, tables_dir)))
+    assert re.search(r"Exchange hashpartitioning\((course|gender)#\d+, _groupingexpression#\d+", executed_plan(report(spark, tables_dir)))
 
 
 def test_the_audit_deals_lines_before_it_counts_copies(spark, tables_dir):
