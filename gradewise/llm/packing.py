@@ -53,7 +53,7 @@ def curve_keys(documents: list[bytes]) -> np.ndarray:
     """The Hilbert keys of documents given as 32-bit ids."""
     rows = np.repeat(np.arange(len(documents)), [len(d) // 4 for d in documents])
     ids = np.frombuffer(b"".join(documents), "<u4").astype(np.int64)
-    counts = np.bincount(rows * HASHED + (ids * 2654435761 >> 12) % HASHED, minlength=len(documents) * HASHED).reshape(-1, HASHED)
+    counts = np.bincount(rows * HASHED + (ids * 2654435761 >> 12 & (HASHED - 1)), minlength=len(documents) * HASHED).reshape(-1, HASHED)
     vectors = np.log1p(counts)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     places = vectors @ np.random.default_rng(0).normal(size=(HASHED, AXES))

@@ -32,6 +32,8 @@ def byte_letters() -> dict[int, str]:
 
 
 SPACE = byte_letters()[32]
+#: Marks that can end a word without being part of it.
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 #: Write so many ids as little-endian 32-bit numbers.
 PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
 
@@ -44,11 +46,14 @@ class Words(dict):
         self.merges = merges
         self.letters = byte_letters()
         self.earlier: dict[str, bytes] = {}
+        #: The ids of parts without a space before them, such as a word's comma.
+        self.inner: dict[str, bytes] = {}
 
     def forget(self) -> None:
         """Keep what was met since this was last called, and let the rest go."""
         self.earlier = dict(self)
         self.clear()
+        self.inner.clear()
 
     def __missing__(self, word: str) -> bytes:
         if word in self.earlier:
@@ -57,6 +62,8 @@ class Words(dict):
             ids = self.packed(self.merges(SPACE + (word if word.isascii() else self.spelled(word))))
         elif not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)  # white space beside the space: it has to be cut with the rest of the text
+        elif (stem := word.rstrip(MARKS)).isalpha():
+            ids = self[stem] + self.merged(word[len(stem) :])  # the marks behind a word are one part
         else:
             ids = self.cut(" " + word)
         self[word] = ids
@@ -70,7 +77,9 @@ class Words(dict):
         return PACKERS[len(tokens)](*[token.id for token in tokens]) if len(tokens) < len(PACKERS) else b"".join([PACKERS[1](token.id) for token in tokens])
 
     def merged(self, part: str) -> bytes:
-        return self.packed(self.merges(self.spelled(part)))
+        if part not in self.inner:
+            self.inner[part] = self.packed(self.merges(self.spelled(part)))
+        return self.inner[part]
 
     def cut(self, text: str) -> bytes:
         return b"".join([self[part[1:]] if part[0] == " " and part[1:].isalpha() else self.merged(part) for part in PARTS.findall(text)])

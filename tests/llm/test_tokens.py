@@ -32,6 +32,14 @@ def test_words_encode_like_whole_texts(plain):
         assert [*np.frombuffer(encode(text or ""), "<u4"), 0] == plain(text)
 
 
+def test_the_marks_behind_words_are_merged_once(plain):
+    merge, merged = Tokenizer.from_file(tokens.tokenizer_file()).model.tokenize, []
+    words = tokens.Words(lambda part: merged.append(part) or merge(part))
+    for word in ("one,", "two,", "one?!", "two?!", "é_", "one"):
+        assert [*np.frombuffer(words[word], "<u4"), 0] == plain(" " + word)
+    assert len(merged) == len(set(merged)) == 6
+
+
 def test_added_tokens_have_their_own_ids(scratch):
     encode = tokens.Encoder(tokens.tokenizer_file()).encode
     assert np.frombuffer(encode("the end <|endoftext|> next"), "<u4").tolist() == [1169, 886, 220, 50256, 1306]
