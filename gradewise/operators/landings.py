@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradewise.sources.lines import dealt
+from gradewise.sources.lines import task_count
 
 #: Bytes of a file that one group of the audit covers. It bounds how many lines are sorted together.
 BLOCK = 1 << 22
@@ -29,7 +29,7 @@ def landing_audit(landings: DataFrame, lines: DataFrame, block: int = BLOCK) ->
     landing = ("file", "landed_at")
     length = F.octet_length("line") + 1
     # Few lines are copies: dealt first, a task holds its share of them and not a whole piece of the scan.
-    lengths = dealt(lines.select(*landing, "offset", length.alias("length")), *landing, "offset")
+    lengths = lines.select(*landing, "offset", length.alias("length")).repartition(task_count(lines), *landing, "offset")
     unique = lengths.groupBy(*landing, "offset").agg(F.max("length").alias("length"), F.count(F.lit(1)).alias("copies"))
     start = F.greatest("offset", F.lit(0))
     end = F.greatest(F.col("offset") + F.col("length"), F.lit(0))

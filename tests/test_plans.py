@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 
 from gradewise.plans import exam_reports, history, ingest, line_checks, text_reports
+from gradewise.sources import lines as line_sources
+from gradewise.sources.tables import read_score_lines
 from tests.oracle import normalise
 
 BATCH = [
@@ -73,6 +75,16 @@ def test_tasks_of_the_scan_hold_no_lines(spark, tables_dir):
     assert "HashAggregate(keys=[file" not in plan[dealt.end() :]
 
 
+@pytest.mark.parametrize("query", [line_checks.current_score_lines, history.grade_history])
+def test_larger_tables_are_dealt_to_more_tasks(spark, tables_dir, query, monkeypatch):
+    """What a task holds while it removes copies does not grow with the table."""
+    monkeypatch.setattr(line_sources, "HELD", 100)
+    tasks = -(-read_score_lines(spark, tables_dir).count() // 100)
+    assert tasks > 8
+    plan = executed_plan(query(spark, tables_dir))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("query", [history.grade_history, history.course_stats_by_landing_day])
 def test_histories_deal_lines_before_they_remove_copies(spark, tables_dir, query):
     assert re.search(r"Exchange hashpartitioning\(file#\d+, landed_at#\d+, offset#\d+L?, line#\d+, \d+\), REPARTITION_BY_NUM", executed_plan(query(spark, tables_dir)))
