@@ -29,7 +29,8 @@ def landing_audit(landings: DataFrame, lines: DataFrame, block: int = BLOCK) ->
     landing = ("file", "landed_at")
     length = F.octet_length("line") + 1
     # Few lines are copies: dealt first, a task holds its share of them and not a whole piece of the scan.
-    lengths = lines.select(*landing, "offset", length.alias("length")).repartition(task_count(lines), *landing, "offset")
+    tasks = task_count(lines)
+    lengths = lines.select(*landing, "offset", length.alias("length")).repartition(tasks, *landing, "offset")
     unique = lengths.groupBy(*landing, "offset").agg(F.max("length").alias("length"), F.count(F.lit(1)).alias("copies"))
     start = F.greatest("offset", F.lit(0))
     end = F.greatest(F.col("offset") + F.col("length"), F.lit(0))
@@ -59,7 +60,7 @@ def landing_audit(landings: DataFrame, lines: DataFrame, block: int = BLOCK) ->
     )
     in_block = Window.partitionBy(*landing, "block")
     before = in_block.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    gaps = covered.unionByName(marks).select(
+    gaps = covered.unionByName(marks).repartition(tasks, *landing, "block").select(
         *landing,
         "copies",
         "start",

@@ -75,7 +75,7 @@ def test_tasks_of_the_scan_hold_no_lines(spark, tables_dir):
     assert "HashAggregate(keys=[file" not in plan[dealt.end() :]
 
 
-@pytest.mark.parametrize("query", [line_checks.current_score_lines, history.grade_history])
+@pytest.mark.parametrize("query", [line_checks.current_score_lines, history.grade_history, line_checks.landing_audit])
 def test_larger_tables_are_dealt_to_more_tasks(spark, tables_dir, query, monkeypatch):
     """What a task holds while it removes copies does not grow with the table."""
     monkeypatch.setattr(line_sources, "HELD", 100)
@@ -83,6 +83,8 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, tables_dir, query, monkeyp
     assert tasks > 8
     plan = executed_plan(query(spark, tables_dir))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+    # The audit's lines are dealt a second time, by blocks of bytes.
+    assert query is not line_checks.landing_audit or re.search(rf"block#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan)
 
 
 @pytest.mark.parametrize("query", [history.grade_history, history.course_stats_by_landing_day])
