@@ -59,6 +59,12 @@ def test_list_reports_need_one_exchange(spark, tables_dir, query):
     assert executed_plan(query(spark, tables_dir)).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("query", [exam_reports.student_totals, exam_reports.student_transcripts, exam_reports.score_ties])
+def test_lists_are_built_once_and_behind_the_exchange(spark, tables_dir, query):
+    plan = executed_plan(query(spark, tables_dir))
+    assert "ObjectHashAggregate" in plan and "ObjectHashAggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
 @pytest.mark.parametrize("query", [ingest.ingest_grades, line_checks.split_score_lines])
 def test_lines_are_split_once_and_file_filters_reach_the_scan(spark, tables_dir, query):
     plan = query(spark, tables_dir).where("file = 'x' and score is not null")._jdf.queryExecution()
@@ -113,6 +119,13 @@ def test_all_reports_split_the_lines_once(spark, tables_dir):
     assert len(re.findall(r"Generate explode\(array\(struct\(fields", plan)) == 1
 
 
+def test_reports_on_students_use_the_shared_exchange(spark, tables_dir):
+    """Totals, transcripts and the names of a gender need no shuffle of their own behind the shared one."""
+    plan = executed_plan(text_reports.all_reports(spark, tables_dir))
+    own = [line for line in plan.split("\n") if "ReusedExchange" not in line]
+    assert len(re.findall(r"Exchange hashpartitioning\((?:gender#\d+, )?name#", "\n".join(own))) == 1
+
+
 def test_line_reports_share_one_scan_and_exchange(spark, tables_dir):
     plan = executed_plan(text_reports.all_reports(spark, tables_dir))
     assert plan.count("ReusedExchange") >= 5
