@@ -43,6 +43,11 @@ def test_a_landing_in_several_files_arrives_whole(spark, stream):
         assert quarantine(current).where("line like 'math,s%,x,%'").count() == 2
 
 
+def test_the_table_is_packed_tightly(spark, stream):
+    files = spark.read.parquet(stream(landing(spark, range(30)))[1]).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
 def test_reports_follow_every_delivery(spark, stream):
     deliveries = [
         landing(spark, [i % 7 for i in range(30)]), landing(spark, [99, 5, "x"], file="incoming/b.csv"),
