ingest_grades_incremental: read the lines twice in a run, not three times, and write them once

Symptom: On 5.8 million lines, four runs and an empty one read 99.2 million rows.
Evidence: Event log: each run scanned the lines for new landings, again only to count the new ones, and a third time to take them. It then wrote the typed lines to a temporary table, read that for the counts and read it again to copy it to the store.
Fix: The scan for new landings also counts their lines. The typed lines go straight to the store, and the write itself yields the counts. The number of tasks follows the number of new lines, so a small run leaves few files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1680 -> 1484 s, shuffle 6.13 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.43 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 7956 -> 5823 s, shuffle 37.07 -> 38.02 GB, spill 37.20 -> 0.00 GB, read 34.52 -> 27.72 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1208 -> 948 MB; with hot keys, at 1 GB of input CPU 1479 -> 1403 s, shuffle 6.13 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.43 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -13,18 +13,20 @@ that nobody sees; the next run takes those landings again, and no row doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.plans.ingest import IngestCounts, is_quarantined, quarantined_rows, typed_rows
 from gradewise.plans.storage import job_stages, join_path, path_exists
-from gradewise.sources.lines import current_rows, typed_fields, unique_rows
+from gradewise.sources.lines import current_rows, task_count, typed_fields, unique_rows
 
 LANDINGS_SCHEMA = "file STRING, landed_at TIMESTAMP"
 STORED_SCHEMA = (
     "file STRING, landed_at TIMESTAMP, offset BIGINT, line STRING, n_fields INT, course STRING, name STRING, "
     "score STRING, gender STRING, age STRING, score_value INT, quarantined BOOLEAN"
 )
+#: Lines that are worth a file of their own, about: a small run leaves few files in the store.
+LINES_PER_FILE = 100_000
 
 
 def stored_lines(lines: DataFrame) -> DataFrame:
@@ -59,8 +61,10 @@ def current_store_lines(spark: SparkSession, store: str) -> DataFrame:
 
 
 def pending_landings(spark: SparkSession, landings: DataFrame, lines: DataFrame, store: str) -> DataFrame:
-    """The landings in the log or among the lines that the store has not recorded."""
-    offered = landings.select("file", "landed_at").unionByName(lines.select("file", "landed_at")).distinct()
+    """The landings in the log or among the lines that the store has not recorded, with ``n_lines``, copies included."""
+    logged = landings.select("file", "landed_at", F.lit(0).alias("n_lines"))
+    loaded = lines.select("file", "landed_at", F.lit(1).alias("n_lines"))
+    offered = logged.unionByName(loaded).groupBy("file", "landed_at").agg(F.sum("n_lines").alias("n_lines"))
     return offered.join(_recorded(spark, store), ["file", "landed_at"], "left_anti")
 
 
@@ -69,12 +73,15 @@ def lines_of(pending: DataFrame, lines: DataFrame) -> DataFrame:
 
     Their range of landing times, as exact microseconds, becomes a filter that
     reaches the scan of ``lines``, so a run over a table in the order of
-    landings reads its new part only.
+    landings reads its new part only. Their ``n_lines`` give the number of
+    tasks, so the lines need not be counted first.
     """
     micros = F.unix_micros("landed_at")
-    first, last = pending.agg(F.min(micros), F.max(micros)).first()
+    first, last, n_lines = pending.agg(F.min(micros), F.max(micros), F.sum("n_lines")).first()
     within = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    return unique_rows(lines.where(within).join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line"))
+    new = lines.where(within).join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line")
+    files = max(1, -(-n_lines // LINES_PER_FILE))
+    return unique_rows(new, min(files, task_count(new, n_lines)))
 
 
 def ingest_new_landings(spark: SparkSession, landings: DataFrame, lines: DataFrame, store: str) -> IngestCounts:
@@ -87,8 +94,11 @@ def ingest_new_landings(spark: SparkSession, landings: DataFrame, lines: DataFra
         pending = stage(pending_landings(spark, landings, lines, store))
         if pending.isEmpty():
             return IngestCounts(read=0, written=0, quarantined=0)
-        new = stage(stored_lines(lines_of(pending, lines)))
-        counts = new.agg(F.count(F.lit(1)).alias("read"), F.count_if("quarantined").alias("quarantined")).first()
+        observed = Observation()
+        new = stored_lines(lines_of(pending, lines)).observe(
+            observed, F.count(F.lit(1)).alias("read"), F.count_if("quarantined").alias("quarantined")
+        )
         new.write.mode("append").partitionBy("quarantined").parquet(join_path(store, "lines"))
-        pending.write.mode("append").parquet(join_path(store, "landings"))
+        pending.select("file", "landed_at").write.mode("append").parquet(join_path(store, "landings"))
+        counts = observed.get
     return IngestCounts(read=counts["read"], written=counts["read"] - counts["quarantined"], quarantined=counts["quarantined"])

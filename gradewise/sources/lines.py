@@ -50,8 +50,8 @@ def current_rows(lines: DataFrame, landings: DataFrame | None = None) -> DataFra
     return unique_rows(lines).join(latest, ["file", "landed_at"], "left_semi")
 
 
-def unique_rows(lines: DataFrame) -> DataFrame:
-    """Every row once, redeliveries removed.
+def unique_rows(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Every row once, redeliveries removed; by :func:`task_count` tasks unless ``tasks`` is given.
 
     Rows equal in ``(file, landed_at, offset)`` are copies of one line, so a
     plain ``distinct`` over the columns removes redeliveries. Few lines are
@@ -60,16 +60,19 @@ def unique_rows(lines: DataFrame) -> DataFrame:
     They are dealt by all columns, so even a file holding a large share of all
     lines spreads over every task.
     """
-    return lines.repartition(task_count(lines), *lines.columns).distinct()
+    return lines.repartition(tasks or task_count(lines), *lines.columns).distinct()
 
 
-def task_count(lines: DataFrame) -> int:
+def task_count(lines: DataFrame, n_lines: int | None = None) -> int:
     """The number of tasks that hold about ``HELD`` of the lines each, and at least as many as a shuffle has.
 
-    The lines are counted, which reads no column of a Parquet table. With the
-    number given, adaptive execution does not merge the partitions.
+    Unless their number ``n_lines`` is known, the lines are counted, which reads
+    no column of a Parquet table. With the number of tasks given, adaptive
+    execution does not merge the partitions.
     """
-    return max(part_count(lines), -(-lines.count() // HELD))
+    if n_lines is None:
+        n_lines = lines.count()
+    return max(part_count(lines), -(-n_lines // HELD))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -33,3 +33,19 @@ def spark(scratch):
 def data_root():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture()
+def counted(spark):
+    """A function that gives a table's rows again, with an accumulator of the rows read from it."""
+
+    def copy(df):
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def count(row):
+            rows_read.add(1)
+            return row
+
+        return spark.createDataFrame(df.rdd.map(count), df.schema), rows_read
+
+    return copy

@@ -143,6 +143,19 @@ def test_incremental_store_reruns(spark, scratch, tables_dir):
     assert score_table(current_store_lines(spark, store)).where("file = 'incoming/art.csv'").count() == 0
 
 
+def test_a_run_reads_its_lines_twice(spark, scratch, tables_dir, counted):
+    """Once to find the new landings and once to take their lines; the counts come from the write itself."""
+    store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    table = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
+    landings = spark.read.parquet(os.path.join(tables_dir, "landed_files.parquet"))
+    lines, rows_read = counted(table)
+    counts = ingest_new_landings(spark, landings, lines, store)
+    assert (counts.read, counts.written, counts.quarantined) == (11, 9, 2)
+    assert rows_read.value == 2 * table.count()
+    assert spark.read.parquet(f"{store}/lines").count() == 11
+    assert len(glob.glob(f"{store}/lines/*/part-*")) == 2  # a small run leaves few files
+
+
 def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
     store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
