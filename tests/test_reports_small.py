@@ -189,6 +189,17 @@ def test_current_lines_take_latest_landing_and_drop_redeliveries(spark):
     assert split_score_lines(old.unionByName(new)).count() == 4
 
 
+def test_current_lines_are_read_twice(spark, counted):
+    """Once for the newest landings and the number of lines, once for the lines."""
+    lines, rows_read = counted(lines_df(spark, ["m,a,50,男,1", "m,b,60,女,1", "", "m,a,50,男,1"]))
+    assert current_lines(lines).count() == 4
+    assert rows_read.value == 2 * 4
+
+
+def test_current_lines_of_nothing(spark):
+    assert current_lines(lines_df(spark, ["m,a,50,男,1"]).limit(0)).collect() == []
+
+
 def test_ranking_positions_and_order(spark):
     g = spark.createDataFrame(
         [(f"n{i:03d}", i % 7, "男", "1", "c") for i in range(300)] + [("n000", 6, "男", "1", "c")],
