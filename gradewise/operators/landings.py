copied_uploads: deal results to bounded tasks and compare them once

Symptom: On 46.8 million lines (390 MB of Parquet, local session of 8 cores with 4 GB) the query spilled 5,157 MB to disk.
Evidence: Event log: tasks of the scan held every distinct result of their piece (765 MB spilled), the shuffle's tasks held 1.9 million results each (845 MB), and the same results were sorted three times to find their holders (3,547 MB), once for each later use.
Fix: Results are dealt out before any task holds them, to tasks of at most about 250,000, whose number grows with the table. What the landings share is written down once and read by all later steps. Counting the lines for this reads no column but shows as a second scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 998 s, shuffle 7.73 -> 5.97 GB, spill 0.37 -> 0.00 GB, read 0.66 -> 1.01 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 973 -> 839 MB; at 6 GB of input CPU 8189 -> 5459 s, shuffle 66.34 -> 51.62 GB, spill 2.00 -> 0.00 GB, read 3.93 -> 8.01 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1416 -> 997 s, shuffle 7.73 -> 5.97 GB, spill 0.37 -> 0.00 GB, read 0.66 -> 1.01 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 973 -> 839 MB.

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewise.operators.ranges import part_count
+from gradewise.session import staged
 from gradewise.sources.lines import task_count
 
+#: Results that one task compares at most, about: some 90 MB.
+COMPARED = 250_000
 #: Bytes of a file that one group of the audit covers. It bounds how many lines are sorted together.
 BLOCK = 1 << 22
 
@@ -125,25 +129,22 @@ def unusual_landings(typed: DataFrame) -> DataFrame:
     )
 
 
-def copied_uploads(typed: DataFrame, min_likeness: float = 0.8) -> DataFrame:
-    """Pairs of landings whose results are nearly the same, under one file name or two.
-
-    ``typed`` has the typed lines of all landings. A landing's results are its
-    distinct (course, name, score); the likeness of two landings is the share
-    of results in both among those in at least one. Columns: file and
-    landed_at of the later landing, source_file and source_landed_at of the
-    earlier one, n_shared and likeness.
+def shared_results(typed: DataFrame, tasks: int) -> DataFrame:
+    """Per landing: its results that other landings hold too, those with the same holders as one row with a weight.
 
-    Results that occur in exactly the same landings count as one with a
-    weight. This leaves one row of a file that shares nothing, and few of
-    copies, however long the lists are. Each landing is then looked up by its
-    rarest results only: a pair that shares none of these cannot reach
-    ``min_likeness``. Every pair found is compared in full.
+    Columns: landing, n_holders, holders (a hash of these landings), weight,
+    size (all results of the landing) and rarer (its results with fewer
+    holders). Results are dealt to ``tasks`` before anything is held, so that a
+    task neither keeps its whole piece of the scan nor sorts more than its
+    share. They are dealt with their landing first: a result repeated on very
+    many lines then reaches its own task once for each landing.
     """
     # Ordered like the landings themselves: by time, then by file name.
     landing = F.struct("landed_at", "file").alias("landing")
-    results = typed.where(F.col("score").isNotNull()).select(landing, "course", "name", "score").distinct()
-    holders = Window.partitionBy("course", "name", "score")
+    result = ("course", "name", "score")
+    results = typed.where(F.col("score").isNotNull()).select(landing, *result)
+    results = results.repartition(tasks, "landing", *result).distinct().repartition(tasks, *result)
+    holders = Window.partitionBy(*result)
     weights = (
         results.select("landing", F.bit_xor(F.xxhash64("landing")).over(holders).alias("holders"), F.count(F.lit(1)).over(holders).alias("n_holders"))
         .groupBy("landing", "n_holders", "holders")
@@ -151,9 +152,31 @@ def copied_uploads(typed: DataFrame, min_likeness: float = 0.8) -> DataFrame:
     )
     whole = Window.partitionBy("landing")
     rarer = whole.orderBy("n_holders", "holders").rowsBetween(Window.unboundedPreceding, -1)
-    weights = weights.select(
+    return weights.select(
         "*", F.sum("weight").over(whole).alias("size"), F.coalesce(F.sum("weight").over(rarer), F.lit(0)).alias("rarer")
     ).where("n_holders > 1")
+
+
+def copied_uploads(typed: DataFrame, min_likeness: float = 0.8, n_lines: int | None = None) -> DataFrame:
+    """Pairs of landings whose results are nearly the same, under one file name or two.
+
+    ``typed`` has the typed lines of all landings, about ``n_lines``; they are
+    counted if that is not given. A landing's results are its
+    distinct (course, name, score); the likeness of two landings is the share
+    of results in both among those in at least one. Columns: file and
+    landed_at of the later landing, source_file and source_landed_at of the
+    earlier one, n_shared and likeness.
+
+    Results that occur in exactly the same landings count as one with a
+    weight. This leaves one row of a file that shares nothing, and few of
+    copies, however long the lists are. These rows are written down once, as
+    they are looked up several times. Each landing is then looked up by its
+    rarest results only: a pair that shares none of these cannot reach
+    ``min_likeness``. Every pair found is compared in full.
+    """
+    if n_lines is None:
+        n_lines = typed.count()
+    weights = staged(shared_results(typed, max(part_count(typed), -(-n_lines // COMPARED))))
     group = F.struct("n_holders", "holders").alias("group")
     shared = weights.select("landing", group, "weight", "size", "rarer")
     keys = shared.where(F.col("rarer") <= (1 - min_likeness) * F.col("size") + 1e-6).select("landing", "group", "size")

@@ -82,7 +82,8 @@ def unusual_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copied_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of landings, old ones included, that hold nearly the same results."""
-    return landings.copied_uploads(ingest_lines(read_score_lines(spark, tables_dir)))
+    lines = read_score_lines(spark, tables_dir)
+    return landings.copied_uploads(ingest_lines(lines), n_lines=lines.count())
 
 
 # --- reference SQL -------------------------------------------------------------

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import random
+import re
 import uuid
 
 import pytest
@@ -111,6 +112,40 @@ def test_copies_with_a_few_changed_lines_are_found(spark):
     assert want.keys() == {("changed", "first"), ("again", "first"), ("again", "changed"), ("small too", "small")}
 
 
+RESULTS_SCHEMA = "file STRING, landed_at TIMESTAMP, course STRING, name STRING, score INT"
+
+
+def test_copies_of_lists_with_missing_names_and_repeated_results(spark):
+    """Made-up lists: missing fields are equal to each other, repeats count once, and no lines give no pairs."""
+    lists = {"a": [(None, None, 1), ("c", None, 2), ("c", "", 3)] * 3, "b": [(None, None, 1), ("c", None, 2), ("c", "", 3)], "c": [("c", "", 3), ("c", None, None)]}
+    typed = spark.createDataFrame([(name, day(0), *r) for name, results in lists.items() for r in results], RESULTS_SCHEMA)
+    assert [(r.file, r.source_file, r.n_shared, r.likeness) for r in landings.copied_uploads(typed).collect()] == [("b", "a", 3, 1.0)]
+    assert landings.copied_uploads(typed.limit(0)).collect() == []
+
+
+def test_results_are_dealt_before_tasks_hold_them_and_compared_once(spark, monkeypatch):
+    typed = spark.range(100).selectExpr(
+        "concat('f', id % 2) AS file", "timestamp'2026-11-01' AS landed_at", "'math' AS course", "concat('s', id div 2) AS name", "int(id div 2) AS score"
+    )
+    dealt = []
+
+    def kept(results, tasks, original=landings.shared_results):
+        dealt.append((tasks, original(results, tasks)))
+        return dealt[0][1]
+
+    monkeypatch.setattr(landings, "shared_results", kept)
+    monkeypatch.setattr(landings, "COMPARED", 5)
+    found = landings.copied_uploads(typed)
+    assert [(r.file, r.source_file, r.n_shared) for r in found.collect()] == [("f1", "f0", 50)]
+    # What follows reads the compared results and does not sort them again.
+    assert "course#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    [(tasks, results)] = dealt
+    plan = results._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks == 20 and [int(n) for _, n in exchanges] == [20, 20]
+    assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]
+
+
 def test_a_file_on_another_scale_stands_out(spark):
     rng = random.Random(1)
     rows = [(f"f{i}", day(i), "math", min(100, round(rng.gauss(70, 10))) // (20 if i == 3 else 1)) for i in range(8) for _ in range(200)]
