ingest_grades_incremental: bound what a writing task holds in large runs

Symptom: With 11 million new lines in a run, a task that writes to the store needed up to 302 MB.
Evidence: Event log of a local session (8 cores, 4 GB, 24 shuffle partitions) on 46.8 million lines: 24 tasks held some 480,000 lines each. With the separate copying step of before, tasks were at their limit of 268 MB and spilled 355 MB to disk in each run.
Fix: A task gets at most about 250,000 lines, so their number grows with the run; small runs still leave few files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1680 -> 1484 s, shuffle 6.13 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.43 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 7956 -> 5823 s, shuffle 37.07 -> 38.02 GB, spill 37.20 -> 0.00 GB, read 34.52 -> 27.72 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1208 -> 948 MB; with hot keys, at 1 GB of input CPU 1479 -> 1403 s, shuffle 6.13 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.43 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -16,17 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.operators.ranges import part_count
 from gradewise.plans.ingest import IngestCounts, is_quarantined, quarantined_rows, typed_rows
 from gradewise.plans.storage import job_stages, join_path, path_exists
-from gradewise.sources.lines import current_rows, task_count, typed_fields, unique_rows
+from gradewise.sources.lines import current_rows, typed_fields, unique_rows
 
 LANDINGS_SCHEMA = "file STRING, landed_at TIMESTAMP"
 STORED_SCHEMA = (
     "file STRING, landed_at TIMESTAMP, offset BIGINT, line STRING, n_fields INT, course STRING, name STRING, "
     "score STRING, gender STRING, age STRING, score_value INT, quarantined BOOLEAN"
 )
-#: Lines that are worth a file of their own, about: a small run leaves few files in the store.
-LINES_PER_FILE = 100_000
+#: Fewest and most lines that one task sorts and writes, about: small runs leave few files, large ones need no more memory.
+LINES_PER_TASK = (100_000, 250_000)
 
 
 def stored_lines(lines: DataFrame) -> DataFrame:
@@ -80,8 +81,8 @@ def lines_of(pending: DataFrame, lines: DataFrame) -> DataFrame:
     first, last, n_lines = pending.agg(F.min(micros), F.max(micros), F.sum("n_lines")).first()
     within = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
     new = lines.where(within).join(pending, ["file", "landed_at"], "left_semi").select("file", "landed_at", "offset", "line")
-    files = max(1, -(-n_lines // LINES_PER_FILE))
-    return unique_rows(new, min(files, task_count(new, n_lines)))
+    fewest, most = LINES_PER_TASK
+    return unique_rows(new, max(1, min(part_count(new), n_lines // fewest), -(-n_lines // most)))
 
 
 def ingest_new_landings(spark: SparkSession, landings: DataFrame, lines: DataFrame, store: str) -> IngestCounts:

@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from gradewise.plans import exam_reports, ingest, text_reports
+from gradewise.plans import exam_reports, incremental, ingest, text_reports
 from gradewise.plans.incremental import current_store_lines, ingest_new_landings, lines_of, pending_landings, quarantine, score_table
 
 T0 = dt.datetime(2026, 11, 1, 8, 0, 0)
@@ -156,6 +156,14 @@ def test_a_run_reads_its_lines_twice(spark, scratch, tables_dir, counted):
     assert len(glob.glob(f"{store}/lines/*/part-*")) == 2  # a small run leaves few files
 
 
+def test_large_runs_are_dealt_to_more_tasks(spark, scratch, tables_dir, monkeypatch):
+    """What a task holds while it writes does not grow with the run."""
+    monkeypatch.setattr(incremental, "LINES_PER_TASK", (1, 1))
+    store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
+    assert lines_of(pending_landings(spark, lines, lines, store), lines).rdd.getNumPartitions() == 12
+
+
 def test_store_reads_only_the_pending_landing_times(spark, scratch, tables_dir):
     store = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     lines = spark.read.parquet(os.path.join(tables_dir, "score_lines.parquet"))
